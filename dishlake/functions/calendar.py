@@ -62,8 +62,3 @@ def daypart(time: str) -> Column:
 
 def second_of_day(time: str) -> Column:
     return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
-
-
-def microseconds(time: str) -> Column:
-    """Microseconds on the wall clock since 1970."""
-    return (F.col(time) - instant(date(1970, 1, 1))).cast("decimal(18,6)") * 1_000_000

@@ -5,8 +5,10 @@ Parquet enforces none of these rules. They drive the load checks, the audits and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import StrEnum, auto
+from graphlib import TopologicalSorter
 
 from pyspark.sql import types as T
 
@@ -25,13 +27,6 @@ class Kind(StrEnum):
     BINARY = auto()
 
 
-class OnDelete(StrEnum):
-    """What happens to a row when the parent it names is deleted."""
-
-    CASCADE = auto()
-    SET_NULL = auto()
-
-
 SPARK_TYPES = {
     Kind.TEXT: T.StringType(),
     Kind.JSON: T.StringType(),
@@ -47,7 +42,12 @@ SPARK_TYPES = {
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``loadable`` says whether a raw record may set it."""
+    """One column.
+
+    A foreign key has a ``parent`` table. When the parent row is deleted, the key either
+    ``cascades`` and takes its own row along, or is set to null. ``loadable`` says whether a raw
+    record may set the column.
+    """
 
     name: str
     kind: Kind = Kind.TEXT
@@ -55,7 +55,7 @@ class Field:
     max_length: int | None = None
     unique: bool = False
     parent: str | None = None
-    on_delete: OnDelete | None = None
+    cascades: bool = False
     loadable: bool = True
 
     @property
@@ -98,12 +98,12 @@ def _table(name: str, *fields: Field) -> Table:
 
 def _owner(name: str, parent: str, required: bool = False) -> Field:
     """A foreign key whose row is deleted with its parent."""
-    return Field(name, Kind.BIGINT, required, parent=parent, on_delete=OnDelete.CASCADE)
+    return Field(name, Kind.BIGINT, required, parent=parent, cascades=True)
 
 
 def _mention(name: str, parent: str, loadable: bool = True) -> Field:
     """A foreign key that is cleared when its parent is deleted."""
-    return Field(name, Kind.BIGINT, parent=parent, on_delete=OnDelete.SET_NULL, loadable=loadable)
+    return Field(name, Kind.BIGINT, parent=parent, loadable=loadable)
 
 
 _NAME = Field("name", required=True, max_length=255)
@@ -212,6 +212,16 @@ TABLES: dict[str, Table] = {
     )
 }
 
+
+def table_waves() -> Iterator[list[str]]:
+    """The table names in groups, each depending only on the groups before it."""
+    order = TopologicalSorter({name: table.parents for name, table in TABLES.items()})
+    order.prepare()
+    while wave := sorted(order.get_ready()):
+        yield wave
+        order.done(*wave)
+
+
 # Raw input waiting to be loaded. Delivery is at least once: rows with one record_id are copies.
 LOAD_RECORDS = "load_records"
 LOAD_RECORD_STRUCT = T.StructType(

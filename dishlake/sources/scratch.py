@@ -6,8 +6,8 @@ They are ordinary Parquet files that any executor can read, so losing an executo
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,9 @@ from dishlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+_lock = threading.Lock()
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     master = spark.conf.get("spark.master")
@@ -31,14 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return files.create_temporary_folder(spark, parent, "dishlake")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused location that lasts as long as the Spark application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    parent = shared_folder(spark)
+    with _lock:
+        if parent not in _own_folders:
+            _own_folders[parent] = files.create_temporary_folder(spark, parent, "dishlake")
+    return f"{_own_folders[parent]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +55,27 @@ class Store(TableSet):
             noted |= dict(ids.groupBy("table_name").agg(F.max("id") + 1).collect())
         return {name: 1 if next_id is None else next_id for name, next_id in noted.items()}
 
-    def commit(self, *, replace: Iterable[Staged] = (), notes=None, **changes) -> None:
-        replace = list(replace)
-        replaced = {f"replaced:{staged.table}": True for staged in replace}
-        super().commit(replace=replace, notes={**replaced, **(notes or {})}, **changes)
+    def commit(self, *, replace: Collection[Staged] = (), notes=None, **changes) -> None:
+        """Commit as usual. A replaced table lets go of the export and forgets its additions."""
+        fresh = {}
+        for staged in replace:
+            fresh |= {f"replaced:{staged.table}": True, f"additions:{staged.table}": None}
+        super().commit(replace=replace, notes={**fresh, **(notes or {})}, **changes)
+
+    def add(self, staged: Staged, first_id: int, job: str | None = None) -> None:
+        """Append rows whose ids count from ``first_id``, and remember which ``job`` added them."""
+        notes = sequence_notes({staged.table: first_id + staged.row_count})
+        if job:
+            key = f"additions:{staged.table}"
+            notes[key] = self.note(key, {}) | {job: [first_id, staged.row_count]}
+        self.commit(append=[staged], notes=notes)
+
+    def added_by(self, job: str, table: str) -> range | None:
+        """The ids that a job added to a table; ``None`` if it has not got there."""
+        if addition := self.note(f"additions:{table}", {}).get(job):
+            first_id, row_count = addition
+            return range(first_id, first_id + row_count)
+        return None
 
     def copy_from(self, source: str) -> None:
         """Let the next commit build on an export or another store, whose files stay as they are.

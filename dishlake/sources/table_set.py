@@ -13,11 +13,10 @@ at a time is expected, and a writer that finds a newer manifest than its own fai
 
 from __future__ import annotations
 
-import copy
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -108,9 +107,9 @@ class TableSet:
     def commit(
         self,
         *,
-        append: Iterable[Staged] = (),
-        replace: Iterable[Staged] = (),
-        replace_partitions: Iterable[Staged] = (),
+        append: Collection[Staged] = (),
+        replace: Collection[Staged] = (),
+        replace_partitions: Collection[Staged] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make staged rows and notes visible, all in one step.
@@ -119,22 +118,20 @@ class TableSet:
         ``None`` is removed.
         """
         with self._lock:
-            tables = copy.deepcopy(self._manifest["tables"])
+            tables = dict(self._manifest["tables"])
 
-            def folders(staged: Staged) -> list[str]:
-                return tables.get(staged.table, {}).get("folders", [])
-
-            def put(staged: Staged, kept: list[str]) -> None:
+            def add(staged: Staged, dropped: Collection[str] = ()) -> None:
+                folders = tables.get(staged.table, {}).get("folders", [])
+                kept = [folder for folder in folders if partition_of(folder) not in dropped]
                 schema = staged.struct.jsonValue()
                 tables[staged.table] = {"schema": schema, "folders": kept + staged.folders}
 
             for staged in replace:
-                put(staged, [])
+                tables.pop(staged.table, None)
+            for staged in (*replace, *append):
+                add(staged)
             for staged in replace_partitions:
-                rewritten = {partition_of(folder) for folder in staged.folders}
-                put(staged, [f for f in folders(staged) if partition_of(f) not in rewritten])
-            for staged in append:
-                put(staged, folders(staged))
+                add(staged, dropped={partition_of(folder) for folder in staged.folders})
             merged = {**self._manifest["notes"], **(notes or {})}
             self._write_manifest(tables, {k: v for k, v in merged.items() if v is not None})
 
@@ -151,15 +148,21 @@ class TableSet:
         self._manifest = {"version": self.version, "tables": {}, "notes": dict(notes or {})}
 
     def unlisted_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, which the newest manifest does not need."""
-        entries = self._manifest["tables"].values()
-        in_use = {tuple(folder.split("/")[:2]) for entry in entries for folder in entry["folders"]}
-        return [
+        """Folders of replaced or abandoned writes, which the newest manifest does not need.
+
+        A running writer, or a copy that was started from an older version, may still need them.
+        """
+        in_use = {
+            self._path(folder).removesuffix(f"/{_PARTITION}={partition_of(folder)}")
+            for entry in self._manifest["tables"].values()
+            for folder in entry["folders"]
+        }
+        written = (
             self._path(f"{table}/{write}")
             for table in self._manifest["tables"]
             for write in files.list_names(self.spark, self._path(table))
-            if (table, write) not in in_use
-        ]
+        )
+        return [folder for folder in written if folder not in in_use]
 
     def _write_manifest(self, tables: dict, notes: dict) -> None:
         manifest = {"version": self.version + 1, "tables": tables, "notes": notes}
