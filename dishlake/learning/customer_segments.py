@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,19 +42,23 @@ def user_clusters(
         .join(t["users"].selectExpr("id AS user_id"), "user_id", "left_semi")
     )
     customers = materialize(customers, "customers")
-    if customers.isEmpty():
+    points = _standardised(customers)
+    if points is None:
         return customers.withColumn("cluster", F.lit(0))
 
-    spend = F.greatest("total_spent", F.lit(0))
-    figures = array_to_vector(F.array("recency_days", F.log1p("order_count"), F.log1p(spend)))
-    points = customers.withColumn("figures", figures)
-    scaler = StandardScaler(inputCol="figures", outputCol="features", withMean=True)
-    points = scaler.fit(points).transform(points)
-
-    def fit(start: int):
+    def fit(start: int) -> KMeansModel:
         settings = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "predictionCol": "cluster"}
         return KMeans(k=k, seed=seed + start, **settings).fit(points)
 
     models = run_each(spark, fit, range(STARTS)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*customers.columns, "cluster")
+
+
+def _standardised(customers: DataFrame) -> DataFrame | None:
+    """The customers with their point as ``features``; ``None`` if no two points differ."""
+    spend = F.greatest("total_spent", F.lit(0))
+    axes = (F.col("recency_days"), F.log1p("order_count"), F.log1p(spend))
+    moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    varying = [(axis - mean) / sd for axis, (mean, sd) in zip(axes, moments, strict=True) if sd]
+    return customers.withColumn("features", array_to_vector(F.array(*varying))) if varying else None

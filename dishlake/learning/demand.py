@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.defaults import FORECAST_START
@@ -41,21 +41,20 @@ def order_demand_forecast(
     # From here on there are four rows per calendar day, whatever the number of orders.
     counts = materialize(counts, "demand")
     past = counts.where(F.col("day") < 0)
-    weekday = F.pmod("day", F.lit(7)).alias("weekday")
-    profile = past.groupBy(weekday, "daypart").agg(F.sum("count").alias("past_orders"))
-
-    history_days, total, latest, earlier = past.agg(
+    history_days, latest, earlier = past.agg(
         F.coalesce(-F.min("day"), F.lit(1)),
-        F.coalesce(F.sum("count"), F.lit(1)),
         _orders_between(-LEVEL_DAYS, -1),
         _orders_between(-2 * LEVEL_DAYS, -LEVEL_DAYS - 1),
     ).first()
     level = latest / min(history_days, LEVEL_DAYS)
     growth = (latest - earlier) / LEVEL_DAYS**2 if history_days >= 2 * LEVEL_DAYS else 0.0
-    daily = level + TREND_DAMPING * growth * (F.col("day") + (LEVEL_DAYS + 1) / 2)
+    weekly = 7 * (level + TREND_DAMPING * growth * (F.col("day") + (LEVEL_DAYS + 1) / 2))
+
+    weekday = F.pmod("day", F.lit(7)).alias("weekday")
     # The history need not be whole weeks, so some weekdays occur once more in it than others.
-    occurrences = F.floor((F.col("weekday") + history_days) / 7)
-    share = F.try_divide("past_orders", occurrences) / (total / history_days)
+    per_week = F.col("count") / F.floor((weekday + history_days) / 7)
+    profile = past.groupBy(weekday, "daypart").agg(F.sum(per_week).alias("usual"))
+    share = F.col("usual") / profile.agg(F.sum("usual")).scalar()
 
     dayparts = F.explode(F.lit(list(calendar.DAYPARTS))).alias("daypart")
     return (
@@ -68,10 +67,10 @@ def order_demand_forecast(
             F.date_add(first_day, "day").alias("order_day"),
             "daypart",
             F.zeroifnull("count").alias("actual_orders"),
-            F.greatest(daily * share, F.lit(0.0)).alias("forecast_orders"),
+            F.greatest(weekly * share, F.lit(0.0)).alias("forecast_orders"),
         )
     )
 
 
-def _orders_between(first: int, last: int):
+def _orders_between(first: int, last: int) -> Column:
     return F.zeroifnull(F.sum(F.when(F.col("day").between(first, last), F.col("count"))))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,9 @@ from dishlake.operators.serial_ids import assign_serial_ids
 from dishlake.plans.items import ITEM_KEY, all_items, item_kind, linked_items
 from dishlake.sources.tables import Source, open_tables
 
-# Words are hashed into this many features, which bounds the model at 256 kB per category.
-FEATURES = 1 << 15
-SMOOTHING = 0.05
+# The model knows the most frequent words, which bounds it at 256 kB per category.
+VOCABULARY = 1 << 15
+SMOOTHING = 0.5
 HELD_OUT_ONE_IN = 5
 
 
@@ -24,18 +25,16 @@ def item_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     are ``held_out`` to measure the accuracy, and the rest ``train`` the model.
     """
     t, key = open_tables(spark, source), list(ITEM_KEY)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    items = hashing.transform(all_items(t, "name", "ingredients").withColumn("words", _words()))
-
+    items = all_items(t, "name", "ingredients").select(*key, _words().alias("words"))
     links = linked_items(t["categories_to_targets"], "category_id")
     held_out = F.col("item_id") % HELD_OUT_ONE_IN == 0
     training = links.where(~held_out)
     categories = training.select("category_id").distinct()
     labels, label_count = assign_serial_ids(categories, ["category_id"], 0, "label")
     if label_count:
-        model = NaiveBayes(smoothing=SMOOTHING).fit(items.join(training.join(labels, "category_id"), key))
-        predicted = model.transform(items).select(*key, F.col("prediction").cast("long").alias("label"))
-        predicted = predicted.join(labels, "label", "left")
+        model = _classifier().fit(items.join(training.join(labels, "category_id"), key))
+        scored = model.transform(items).withColumn("label", F.col("prediction").cast("long"))
+        predicted = scored.join(labels, "label", "left")
     else:
         predicted = items.withColumn("category_id", F.lit(None).cast("long"))
 
@@ -47,6 +46,13 @@ def item_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _classifier() -> Pipeline:
+    words = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True
+    )
+    return Pipeline(stages=[words, NaiveBayes(smoothing=SMOOTHING)])
+
+
 def _words() -> Column:
     """The kind, and the lower-case words of the name and the ingredients, told apart by a tag."""
 

@@ -92,7 +92,7 @@ def discounted_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     that named it.
     """
     t = open_tables(spark, source)
-    terms = discount_terms(spark, t).where("complete").withColumnRenamed("id", "discount_id")
+    terms = discount_terms(spark, t).withColumnRenamed("id", "discount_id")
     per_item = (
         _discounted_sales(t)
         .groupBy("order_id", "discount_id", *ITEM_KEY, "cost")
@@ -101,13 +101,14 @@ def discounted_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     users_of = t["delivery_orders"].where(F.col("discount_id").isNotNull())
     kind, eligible = F.col("discount_type"), F.col("eligible_total")
     amount = (
-        F.when(kind == "percentage", F.expr("eligible_total * least(percentage, 100) DIV 100"))
+        F.when(~F.col("complete"), 0)
+        .when(kind == "percentage", F.expr("eligible_total * least(percentage, 100) DIV 100"))
         .when(kind == "const", F.col("value"))
         .otherwise(F.col("waived"))
     )
     reductions = (
         lookup(per_item, terms, "discount_id", spread_by="order_id", key_source=users_of)
-        .groupBy("order_id", "discount_type", "percentage", "value")
+        .groupBy("order_id", "discount_type", "complete", "percentage", "value")
         .agg(
             F.sum(F.col("units") * F.col("cost")).alias("eligible_total"),
             F.sum(_free_units() * F.col("cost")).alias("waived"),

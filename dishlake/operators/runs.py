@@ -19,8 +19,9 @@ def merge_runs(runs: DataFrame, key: str, gap: timedelta) -> DataFrame:
     however many events the key has.
     """
     slot_length = max(gap // timedelta(microseconds=1), 1)
-    since_1970 = "(first_at - TIMESTAMP_NTZ '1970-01-01')"
-    slots = _combined(runs, key, F.expr(f"{since_1970} DIV INTERVAL {slot_length} MICROSECOND"))
+    # DIV rounds towards zero, so the slots are counted from before any event.
+    elapsed = "(first_at - TIMESTAMP_NTZ '0001-01-01')"
+    slots = _combined(runs, key, F.expr(f"{elapsed} DIV INTERVAL {slot_length} MICROSECOND"))
 
     in_time = Window.partitionBy(key).orderBy("first_at")
     reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)

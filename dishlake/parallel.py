@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 
@@ -23,8 +24,8 @@ class JobsFailed(RuntimeError):
 
 
 def run_each(
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
+    spark: SparkSession, job: Callable[[Name], Result], names: Iterable[Name]
+) -> dict[Name, Result]:
     """Run ``job`` for every name. All get their turn before any failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
