@@ -50,14 +50,18 @@ def unordered_dishes_intent(
     return without_matches(menu, ordered, method)
 
 
-def unordered_dishes_except(spark: SparkSession, source: Source, **parameters) -> DataFrame:
+def unordered_dishes_except(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, supplier_id: int = 1, days: int = 7
+) -> DataFrame:
     """The supplier's menu minus the dishes ordered lately."""
-    return unordered_dishes_intent(spark, source, method="except", **parameters)
+    return unordered_dishes_intent(spark, source, as_of, supplier_id, days, "except")
 
 
-def unordered_dishes_count(spark: SparkSession, source: Source, **parameters) -> DataFrame:
+def unordered_dishes_count(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, supplier_id: int = 1, days: int = 7
+) -> DataFrame:
     """The supplier's dishes whose count of recent lines is 0."""
-    return unordered_dishes_intent(spark, source, method="count", **parameters)
+    return unordered_dishes_intent(spark, source, as_of, supplier_id, days, "count")
 
 
 def _recent(t: Tables, lines: DataFrame, as_of: date, days: int) -> DataFrame:
