@@ -40,7 +40,6 @@ _READERS: dict[str, Callable[[str], object]] = {
     "Iterable[int]": lambda text: [int(part) for part in text.split(",")],
     "Iterable[str]": lambda text: text.split(","),
     "Pace": lambda interval: Pace(every=interval),
-    "Database": Database,
 }
 
 

@@ -43,15 +43,13 @@ def in_month(time: str, year: int, month: int) -> Column:
     return in_range(time, instant(first), months_before(first, -1))
 
 
-def month_start(time: str) -> Column:
-    """The first instant of the month. ``date_trunc`` would pass through the session's zone."""
-    return F.trunc(F.col(time).cast("date"), "month").cast("timestamp_ntz")
+def first_of_month(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "month")
 
 
-def month_label(time: str) -> Column:
-    """A partition name such as ``2024-03``, or ``undated``."""
-    label = F.substring_index(F.col(time).cast("date").cast("string"), "-", 2)
-    return F.coalesce(label, F.lit("undated"))
+def month_start(time: str) -> Column:
+    """The first instant of the month. ``date_trunc`` would pass through the session's zone."""
+    return first_of_month(time).cast("timestamp_ntz")
 
 
 def daypart(time: str) -> Column:

@@ -33,29 +33,31 @@ _MEMBER = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_STRING}|{_nested(_MAX_DEPTH)}|[^\s,
 _RESPELT = r'"\s*:\s*(?:[\[{]|-0|-?\d+[.eE])'
 
 
-def parse_strictly(text: Column, ddl: str) -> Column:
-    """A struct with the field ``value``, if the text is exactly one JSON value of type ``ddl``.
+def parse_object(text: Column, fields: str | None = None) -> Column:
+    """The text as a struct of the DDL ``fields``, or else as a map of strings.
 
-    The text is parsed between two keys made from its own hash. It cannot contain those, so finding
-    just these two keys proves that the parser read one whole value and nothing else.
+    The result is null unless the text is exactly one JSON object of that shape. The text is parsed
+    in a list between two seals that hold its own hash. It cannot contain those, so finding just
+    these three elements proves that the parser read one whole object and nothing else.
     """
-    seal = F.xxhash64(text).cast("string")
-    opening, closing = seal, F.concat(seal, F.lit("."))
-    framed = F.concat(
-        F.lit('{"frame":{"'), opening, F.lit('":'), text, F.lit(',"'), closing, F.lit('":null}}')
-    )
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    framed = F.concat(F.lit('{"frame":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
     def unframe(parsed: Column) -> Column:
-        sealed = F.map_keys(parsed["frame"]) == F.array(opening, closing)
-        value = F.get(F.map_values(parsed["frame"]), 0)
-        return F.when(parsed["error"].isNull() & sealed, F.struct(value.alias("value")))
+        opening, value, closing = (F.get(parsed["frame"], index) for index in range(3))
+        sealed = (opening["_seal"] == digest) & (closing["_seal"] == opening["_seal"])
+        return F.when(parsed["error"].isNull() & (F.size(parsed["frame"]) == 3) & sealed, value)
 
-    schema = f"frame map<string, {ddl}>, error string"
+    element = f"struct<_seal string, {fields}>" if fields else "map<string, string>"
+    schema = f"frame array<{element}>, error string"
     return let(F.from_json(framed, schema, _STANDARD_JSON), unframe)
 
 
 def is_json(text: Column) -> Column:
-    return parse_strictly(text, "string").isNotNull()
+    """Whether the text is exactly one JSON value of any kind."""
+    holder = parse_object(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.size(holder).eqNullSafe(1)
 
 
 def object_members(text: Column, keep_quotes: bool = False) -> Column:
@@ -79,7 +81,7 @@ def object_members(text: Column, keep_quotes: bool = False) -> Column:
         names = F.reverse(F.map_keys(parsed)).alias("names")
         return F.when(parsed.isNotNull(), F.struct(names, F.reverse(texts).alias("texts")))
 
-    return let(parse_strictly(text, "map<string, string>")["value"], members)
+    return let(parse_object(text), members)
 
 
 def member(members: Column, name: str | Column) -> Column:

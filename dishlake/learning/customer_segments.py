@@ -19,6 +19,9 @@ from dishlake.sources.tables import Source, open_tables
 STARTS = 4
 MAX_ITERATIONS = 40
 TOLERANCE = 0.005
+# k-means runs on the cells of a grid this fine, in standard deviations, each weighted by its
+# customers. Its many passes then cost the same for any number of customers.
+CELL_WIDTH = 0.05
 
 
 def user_clusters(
@@ -42,23 +45,27 @@ def user_clusters(
         .join(t["users"].selectExpr("id AS user_id"), "user_id", "left_semi")
     )
     customers = materialize(customers, "customers")
-    points = _standardised(customers)
-    if points is None:
+    axes = _standardised_axes(customers)
+    if not axes:
         return customers.withColumn("cluster", F.lit(0))
+    cells = customers.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in axes)).agg(
+        array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight")
+    )
+    cells = materialize(cells.select("features", "weight"), "cells")
 
     def fit(start: int) -> KMeansModel:
         settings = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "predictionCol": "cluster"}
-        return KMeans(k=k, seed=seed + start, **settings).fit(points)
+        return KMeans(k=k, seed=seed + start, weightCol="weight", **settings).fit(cells)
 
     models = run_each(spark, fit, range(STARTS)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
+    points = customers.withColumn("features", array_to_vector(F.array(*axes)))
     return best.transform(points).select(*customers.columns, "cluster")
 
 
-def _standardised(customers: DataFrame) -> DataFrame | None:
-    """The customers with their point as ``features``; ``None`` if no two points differ."""
+def _standardised_axes(customers: DataFrame) -> list[Column]:
+    """The coordinates of a customer's point, without those that are the same for everyone."""
     spend = F.greatest("total_spent", F.lit(0))
     axes = (F.col("recency_days"), F.log1p("order_count"), F.log1p(spend))
     moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    varying = [(axis - mean) / sd for axis, (mean, sd) in zip(axes, moments, strict=True) if sd]
-    return customers.withColumn("features", array_to_vector(F.array(*varying))) if varying else None
+    return [(axis - mean) / sd for axis, (mean, sd) in zip(axes, moments, strict=True) if sd]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dishlake.operators.serial_ids import assign_serial_ids
 from dishlake.plans.items import ITEM_KEY, all_items, item_kind, linked_items
+from dishlake.sources.scratch import materialize
 from dishlake.sources.tables import Source, open_tables
 
 # The model knows the most frequent words, which bounds it at 256 kB per category.
@@ -25,25 +26,25 @@ def item_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     are ``held_out`` to measure the accuracy, and the rest ``train`` the model.
     """
     t, key = open_tables(spark, source), list(ITEM_KEY)
-    items = all_items(t, "name", "ingredients").select(*key, _words().alias("words"))
     links = linked_items(t["categories_to_targets"], "category_id")
     held_out = F.col("item_id") % HELD_OUT_ONE_IN == 0
+    splits = links.select(*key, F.when(held_out, "held_out").otherwise("train").alias("split"))
+    described = all_items(t, "name", "ingredients").join(splits.distinct(), key, "left")
+    # Splitting the texts costs the most, and training and predicting would each do it again.
+    words = described.hint("rebalance").select(*key, "split", _words().alias("words"))
+    items = materialize(words.fillna("unlabelled", "split"), "words")
+
     training = links.where(~held_out)
     categories = training.select("category_id").distinct()
     labels, label_count = assign_serial_ids(categories, ["category_id"], 0, "label")
     if label_count:
-        model = _classifier().fit(items.join(training.join(labels, "category_id"), key))
+        examples = items.join(training.join(labels, "category_id"), key).select("words", "label")
+        model = _classifier().fit(materialize(examples, "examples"))
         scored = model.transform(items).withColumn("label", F.col("prediction").cast("long"))
         predicted = scored.join(labels, "label", "left")
     else:
         predicted = items.withColumn("category_id", F.lit(None).cast("long"))
-
-    split = F.when(held_out, "held_out").otherwise("train").alias("split")
-    return (
-        predicted.join(links.select(*key, split).distinct(), key, "left")
-        .fillna("unlabelled", "split")
-        .select(item_kind().alias("kind"), "item_id", "split", "category_id")
-    )
+    return predicted.select(item_kind().alias("kind"), "item_id", "split", "category_id")
 
 
 def _classifier() -> Pipeline:
@@ -54,11 +55,8 @@ def _classifier() -> Pipeline:
 
 
 def _words() -> Column:
-    """The kind, and the lower-case words of the name and the ingredients, told apart by a tag."""
-
-    def tagged(column: str) -> Column:
-        text = F.lower(F.coalesce(column, F.lit("")))
-        words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        return F.transform(words, lambda word: F.concat(F.lit(f"{column}:"), word))
-
-    return F.concat(F.array(item_kind()), tagged("name"), tagged("ingredients"))
+    """The kind, the words of the name and the whole ingredients, all in lower case."""
+    name = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Splitting at the comma leaves a space before each ingredient, which no word of a name has.
+    ingredients = F.split(F.concat_ws("", F.lit(" "), F.lower("ingredients")), ",")
+    return F.concat(F.array(F.upper(item_kind())), name, ingredients)

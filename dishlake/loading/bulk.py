@@ -35,7 +35,7 @@ from dishlake.operators.joins import lookup
 from dishlake.operators.serial_ids import assign_serial_ids
 from dishlake.parallel import run_each
 from dishlake.schema import LOAD_RECORDS, TABLES, Field
-from dishlake.sources.scratch import materialize
+from dishlake.sources.scratch import materialize, scratch_scope
 from dishlake.sources.store import Store, sequence_notes, working_copy
 from dishlake.sources.tables import Tables, open_tables
 
@@ -86,6 +86,16 @@ def load_records(
     ``load_time``, and other omitted columns null.
     """
     waiting = _not_yet_booked(store, without_copies(records_for(records, targets)))
+    with scratch_scope(store.spark):
+        outputs, next_ids = _rows_to_append(store, waiting, targets, load_time)
+        staged = run_each(store.spark, lambda table: store.stage(table, outputs[table]), outputs)
+    store.commit(append=staged.values(), notes=sequence_notes(next_ids))
+
+
+def _rows_to_append(
+    store: Store, waiting: DataFrame, targets: Collection[str], load_time: datetime
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The new rows of the target tables and the books, and where the id sequences then stand."""
     inspected = materialize(inspect_records(waiting), "inspected")
     faults = materialize(_faults_by_record(inspected, Tables(store.table), targets), "faults")
     loads = materialize(_judge_loads(store, inspected, faults, "users" in targets), "loads")
@@ -93,15 +103,14 @@ def load_records(
     reasons = loads.select(*LOAD_KEY, "reason")
     judged = lookup(inspected.drop("faults"), reasons, LOAD_KEY, spread_by="record_id")
     accepted, next_ids = _with_ids(store, judged.where(F.col("reason").isNull()))
-    rejected = judged.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
+    rejected = judged.where(F.col("reason").isNotNull()).select(*waiting.columns, "reason")
 
     outputs = {table: _typed_rows(accepted, table, load_time) for table in next_ids} | {
         LOADS: _outcomes(loads, accepted),
         LOADED: accepted.select("record_id", *LOAD_KEY, "id"),
         REJECTED: rejected.join(faults.drop(*LOAD_KEY), "record_id", "left"),
     }
-    staged = run_each(store.spark, lambda table: store.stage(table, outputs[table]), outputs)
-    store.commit(append=staged.values(), notes=sequence_notes(next_ids))
+    return outputs, next_ids
 
 
 def _not_yet_booked(store: Store, records: DataFrame) -> DataFrame:

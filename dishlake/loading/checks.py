@@ -48,7 +48,8 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     redelivered = _repeated(t[LOAD_RECORDS].select(*key))
 
     email = once(member(object_members(F.col("payload")), "email")).alias("email")
-    claims = records_for(t[LOAD_RECORDS], ["users"]).select(*key, email).dropna().distinct()
+    claims = records_for(t[LOAD_RECORDS], ["users"]).select(*key, email).dropna()
+    claims = materialize(claims.distinct(), "emails")
     shared = _repeated(claims.select("email").unionByName(t["users"].select("email")))
     clashes = lookup(claims, shared, "email", spread_by="record_id").drop("email")
 

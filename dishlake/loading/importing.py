@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishlake.loading.inventory import table_inventory
+from dishlake.loading.inventory import describe_table
 from dishlake.parallel import run_each
 from dishlake.schema import TABLES
 from dishlake.sources.export import EXPORTED_TABLES, Export
-from dishlake.sources.scratch import materialize, scratch_folder
+from dishlake.sources.literals import literal_frame
+from dishlake.sources.scratch import scratch_folder
 from dishlake.sources.store import Store, sequence_notes
 from dishlake.sources.tables import Tables
 
@@ -29,10 +30,14 @@ def import_tables(source: Tables, store: Store) -> DataFrame:
 
     Each id sequence continues after the largest id written.
     """
-    staged = run_each(store.spark, lambda name: store.stage(name, source[name]), TABLES)
-    written = Tables(lambda name: store.read_staged(staged[name]))
-    inventory = materialize(table_inventory(store.spark, written), "inventory")
-    next_ids = {row.table_name: (row.max_id or 0) + 1 for row in inventory.collect()}
+    spark = store.spark
+    staged = run_each(spark, lambda name: store.stage(name, source[name]), TABLES)
+    written = run_each(spark, lambda name: describe_table(store.read_staged(staged[name])), TABLES)
+    next_ids = {name: (table.max_id or 0) + 1 for name, table in written.items()}
     store.start_empty()
     store.commit(replace=staged.values(), notes=sequence_notes(next_ids))
-    return inventory
+    return literal_frame(
+        spark,
+        [(name, *table) for name, table in written.items()],
+        "table_name string, row_count bigint, min_id bigint, max_id bigint, null_cells bigint",
+    )

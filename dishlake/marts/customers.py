@@ -14,7 +14,6 @@ from dishlake.operators.joins import lookup
 from dishlake.operators.unions import stack
 from dishlake.plans import sales
 from dishlake.plans.entities import count_by
-from dishlake.plans.items import all_items
 from dishlake.reports.segments import activity_class
 from dishlake.sources.table_set import publish
 from dishlake.sources.tables import Source, Tables, open_tables
@@ -99,9 +98,9 @@ def _purchases(t: Tables) -> DataFrame:
     preference = F.struct(-F.col("dish_lines"), "supplier_id")
     favourite = F.min(F.when(F.col("dish_lines") > 0, preference))["supplier_id"]
     return (
-        sales.sales(t, all_items(t, "supplier_id", "cost"), buyers)
+        sales.supplier_orders(t, buyers)
         .groupBy("user_id", "supplier_id")
-        .agg(F.sum("cost").alias("spent"), F.count_if("is_dish").alias("dish_lines"))
+        .agg(F.sum("worth").alias("spent"), F.sum("dish_units").alias("dish_lines"))
         .groupBy("user_id")
         .agg(F.sum("spent").alias("total_spent"), favourite.alias("favourite_supplier_id"))
     )

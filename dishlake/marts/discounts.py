@@ -16,6 +16,7 @@ from dishlake.plans import sales
 from dishlake.plans.entities import count_by
 from dishlake.plans.items import ITEM_KEY, all_items, by_named_item, linked_items
 from dishlake.schema import Kind
+from dishlake.sources.scratch import materialize
 from dishlake.sources.tables import Source, Tables, open_tables
 
 # The keys of the JSON terms that each type of discount needs. "must_by" is spelt as it is stored.
@@ -54,13 +55,9 @@ def active_discount_reach(spark: SparkSession, source: Source) -> DataFrame:
     """
     t = open_tables(spark, source)
     active = t["discounts"].where("active").selectExpr("id AS discount_id")
-    # Sales are summed per item before they meet the discounts, so a popular item that many
-    # discounts target does not multiply its lines.
-    order_ids = sales.orders(t).select("order_id")
-    sold = by_named_item(sales.join_orders(t, sales.lines(t), order_ids, "left_semi"))
-    units = sold.groupBy(*ITEM_KEY).agg(F.count("*").alias("units"))
+    targets = _priced_targets(t)
     coverage = (
-        lookup(_priced_targets(t), units, ITEM_KEY, "left", spread_by="discount_id")
+        lookup(targets, _units_sold(t), ITEM_KEY, "left", spread_by="discount_id")
         .groupBy("discount_id")
         .agg(
             F.count("*").alias("item_count"),
@@ -68,7 +65,7 @@ def active_discount_reach(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.col("units") * F.col("cost")).alias("sales"),
         )
     )
-    on_target = _discounted_sales(t).select("discount_id", "order_id").distinct()
+    on_target = _discounted_sales(t, targets).select("discount_id", "order_id").distinct()
     return (
         active.join(coverage, "discount_id", "left")
         .join(count_by(t["delivery_orders"], "discount_id", "orders_using"), "discount_id", "left")
@@ -94,7 +91,7 @@ def discounted_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     t = open_tables(spark, source)
     terms = discount_terms(spark, t).withColumnRenamed("id", "discount_id")
     per_item = (
-        _discounted_sales(t)
+        _discounted_sales(t, _priced_targets(t))
         .groupBy("order_id", "discount_id", *ITEM_KEY, "cost")
         .agg(F.count("*").alias("units"))
     )
@@ -134,12 +131,25 @@ def _free_units() -> Column:
 
 def _priced_targets(t: Tables) -> DataFrame:
     """Each discount's distinct existing items, with their ``cost``."""
-    targets = linked_items(t["discount_to_targets"], "discount_id")
-    return lookup(targets, all_items(t, "cost"), ITEM_KEY, spread_by="discount_id")
+    links = linked_items(t["discount_to_targets"], "discount_id")
+    priced = lookup(links, all_items(t, "cost"), ITEM_KEY, spread_by="discount_id")
+    return materialize(priced, "targets")
 
 
-def _discounted_sales(t: Tables) -> DataFrame:
+def _units_sold(t: Tables) -> DataFrame:
+    """The ``units`` of each item on lines of existing orders.
+
+    They are summed before they meet the discounts, so an item that many discounts target does not
+    multiply its lines. Unknown orders are few, and excluding them needs no shuffle of the lines.
+    """
+    named = sales.lines(t).select("order_id").distinct()
+    unknown = materialize(named.join(sales.orders(t), "order_id", "left_anti"), "unknown")
+    sold = sales.join_orders(t, sales.lines(t), unknown, "left_anti")
+    return by_named_item(sold).groupBy(*ITEM_KEY).agg(F.count("*").alias("units"))
+
+
+def _discounted_sales(t: Tables, targets: DataFrame) -> DataFrame:
     """The sales whose item is a target of the discount that their order names."""
     orders = sales.orders(t).select("order_id", "discount_id").where("discount_id IS NOT NULL")
-    named = by_named_item(sales.join_orders(t, sales.lines(t), orders))
-    return lookup(named, _priced_targets(t), ["discount_id", *ITEM_KEY], spread_by="line_id")
+    named = by_named_item(materialize(sales.join_some_orders(t, sales.lines(t), orders), "lines"))
+    return lookup(named, targets, [*ITEM_KEY, "discount_id"], spread_by="line_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dishlake.functions.calendar import month_start
 from dishlake.plans import sales
-from dishlake.plans.items import all_items
 from dishlake.sources.tables import Source, open_tables
 
 # A sketch keeps 2^13 hashes: counts up to that are exact, larger ones have a 1.1% standard error.
@@ -30,7 +29,7 @@ def approx_supplier_customers(spark: SparkSession, source: Source) -> DataFrame:
         .select("order_id", "user_id", month_start("ordered_at").alias("month"))
     )
     return (
-        sales.sales(t, all_items(t, "supplier_id"), orders)
+        sales.supplier_orders(t, orders)
         .groupBy("supplier_id", "month")
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
         .withColumn("month", F.explode(F.array("month", F.lit(None))))

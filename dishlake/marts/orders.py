@@ -18,8 +18,8 @@ from dishlake.sources.tables import Source, open_tables
 def order_facts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish every order with its time of day, payment, line counts, suppliers and total.
 
-    The table is split by month, so ``TableSet.read("order_facts", ["2024-03"])`` opens only that
-    month's files. Orders without a time are in the partition ``undated``.
+    The table is split by month, so ``TableSet.read("order_facts", ["2024-03-01"])`` opens only
+    the files of March. Orders without a time are in the partition ``null``.
     """
     t = open_tables(spark, source)
     known = F.col("cost").isNotNull()
@@ -46,7 +46,7 @@ def order_facts(spark: SparkSession, source: Source, output: str | None = None)
             *(F.zeroifnull(name).alias(name) for name in sums),
         )
     )
-    return publish(facts, output, "order_facts", calendar.month_label("ordered_at"))
+    return publish(facts, output, "order_facts", calendar.first_of_month("ordered_at"))
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

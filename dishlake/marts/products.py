@@ -9,6 +9,7 @@ from dishlake.functions.calendar import month_start
 from dishlake.operators.itemsets import frequent_sets
 from dishlake.plans import sales
 from dishlake.plans.items import ITEM_KEY, all_items, linked_items
+from dishlake.sources.scratch import materialize
 from dishlake.sources.tables import Source, open_tables
 
 
@@ -20,15 +21,21 @@ def category_monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     """
     t = open_tables(spark, source)
     links = linked_items(t["categories_to_targets"], "category_id")
-    items = all_items(t, "cost").join(links, list(ITEM_KEY), "left")
+    # Written down, the items have a known size, and may spare the lines a shuffle.
+    items = materialize(all_items(t, "cost").join(links, list(ITEM_KEY), "left"), "items")
+    per_order = (
+        sales.item_lines(t, items)
+        .groupBy("order_id", "category_id")
+        .agg(F.count("*").alias("units"), F.sum("cost").alias("sales"))
+    )
     months = sales.orders(t).select("order_id", month_start("ordered_at").alias("month"))
     return (
-        sales.sales(t, items, months)
+        sales.join_orders(t, per_order, months, spread_by="category_id")
         .groupBy("category_id", "month")
         .agg(
-            F.count("*").alias("units"),
-            F.sum("cost").alias("sales"),
-            F.countDistinct("order_id").alias("order_count"),
+            F.sum("units").alias("units"),
+            F.sum("sales").alias("sales"),
+            F.count("*").alias("order_count"),
         )
         .join(t["categories"].withColumnRenamed("id", "category_id"), "category_id", "left")
         .select("category_id", "name", "month", "units", "sales", "order_count")

@@ -13,6 +13,7 @@ from dishlake.operators.joins import lookup
 from dishlake.operators.serial_ids import rank_descending
 from dishlake.plans import sales
 from dishlake.plans.items import all_items
+from dishlake.sources.scratch import materialize
 from dishlake.sources.tables import Source, open_tables
 
 
@@ -22,8 +23,7 @@ def supplier_scorecard(spark: SparkSession, source: Source, as_of: date = AS_OF)
     A sale is a line of an existing order with an existing item that it names, at the item's cost.
     """
     t = open_tables(spark, source)
-    items = all_items(t, "supplier_id", "cost", "rating")
-    menus = items.groupBy("supplier_id").agg(
+    menus = all_items(t, "supplier_id", "rating").groupBy("supplier_id").agg(
         F.count_if("is_dish").alias("dish_count"),
         F.count_if(~F.col("is_dish")).alias("commodity_count"),
         means.as_double(means.mean_rating()).alias("avg_item_rating"),
@@ -31,12 +31,12 @@ def supplier_scorecard(spark: SparkSession, source: Source, as_of: date = AS_OF)
     is_recent = F.col("ordered_at") >= calendar.months_before(as_of, 1)
     orders = sales.orders(t).select("order_id", "user_id", is_recent.alias("is_recent"))
     sold = (
-        sales.sales(t, items.drop("rating"), orders)
+        sales.supplier_orders(t, orders)
         .groupBy("supplier_id")
         .agg(
-            F.count("*").alias("units_sold"),
-            F.sum("cost").alias("total_sales"),
-            F.sum(F.when(F.col("is_recent"), F.col("cost"))).alias("sales_last_month"),
+            F.sum("units").alias("units_sold"),
+            F.sum("worth").alias("total_sales"),
+            F.sum(F.when(F.col("is_recent"), F.col("worth"))).alias("sales_last_month"),
             F.countDistinct("user_id").alias("customers"),
         )
     )
@@ -58,8 +58,9 @@ def orders_outside_opening_hours(spark: SparkSession, source: Source) -> DataFra
     """
     t = open_tables(spark, source)
     hours = t["suppliers"].selectExpr("id AS supplier_id", "work_time_start", "work_time_end")
-    # The hours are attached to the items, of which there are far fewer than lines.
+    # The hours are attached to the items, of which there are far fewer than orders.
     items = lookup(all_items(t, "supplier_id"), hours, "supplier_id", spread_by="item_id")
+    visits = sales.item_lines(t, materialize(items, "items")).select("order_id", *hours.columns)
     dated = sales.orders(t).where(F.col("ordered_at").isNotNull())
     orders = dated.select("order_id", calendar.second_of_day("ordered_at").alias("second"))
 
@@ -67,10 +68,8 @@ def orders_outside_opening_hours(spark: SparkSession, source: Source) -> DataFra
     too_early, too_late = second < opens, second >= closes
     closed = F.when(opens < closes, too_early | too_late).otherwise(too_early & too_late)
     counts = (
-        sales.sales(t, items, orders)
-        .select("supplier_id", "order_id", closed.alias("closed"))
-        .distinct()
+        sales.join_orders(t, visits.distinct(), orders, spread_by="supplier_id")
         .groupBy("supplier_id")
-        .agg(F.count("*").alias("order_count"), F.count_if("closed").alias("closed_orders"))
+        .agg(F.count("*").alias("order_count"), F.count_if(closed).alias("closed_orders"))
     )
     return hours.select("supplier_id").join(counts, "supplier_id", "left").fillna(0)

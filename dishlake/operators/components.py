@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while edges.count() > edges_per_task:
         leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
-        edges = _simple_graph(_relabelled(_relabelled(edges, leaders, "a"), leaders, "b"))
+        edges = _simple_graph(_between_leaders(edges, leaders))
 
     components = _finish(edges)
     for leaders in reversed(merges):
@@ -51,7 +51,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
@@ -59,9 +59,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
-def _relabelled(edges: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
-    led = lookup(edges, leaders.withColumnRenamed("node", end), end, spread_by=("a", "b"))
-    return led.drop(end).withColumnRenamed("leader", end)
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = edges
+    for end in ("a", "b"):
+        of_end = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
+        led = lookup(led, of_end, end, spread_by=("a", "b"), key_source=edges)
+    return led.selectExpr("leader_a AS a", "leader_b AS b")
 
 
 def _finish(edges: DataFrame) -> DataFrame:

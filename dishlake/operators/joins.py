@@ -19,6 +19,7 @@ MIN_HOT_SAMPLES = 10
 MAX_SALTS = 4096
 
 _SALT = "_salt"
+_BYTES_PER_KEY = 16
 
 
 def lookup(
@@ -48,7 +49,7 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = min(4 * shuffle_partitions(rows), MAX_SALTS)
+    salts = min(4 * _shuffle_partitions(rows), MAX_SALTS)
     typed_keys = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in source.select(*keys).dtypes)
     is_hot = F.expr(f"xxhash64({typed_keys}) IN ({', '.join(f'{value}L' for value in hot)})")
     salt = F.pmod(F.hash(*_names(spread_by)), F.lit(salts))
@@ -58,9 +59,26 @@ def lookup(
     return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def prefilter(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
+    """Drop, before any shuffle, many of the rows whose bigint ``key`` is not in ``selection``.
+
+    Spark plans a filtered table as if it were whole, and so shuffles all of its join partner.
+    This measures the selection first. The range of its keys becomes a filter on the scan, which
+    skips most files when ids grow with time, and keys that are counted to be few are broadcast.
+    """
+    if _reads_little(rows):
+        return rows
+    keys = selection.select(key)
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    if count * _BYTES_PER_KEY <= _broadcast_threshold(rows) and not _fits_broadcast(selection):
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+    return in_range
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that alone would fill half a shuffle partition, null included."""
-    share = max(MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows))
+    share = max(MIN_HOT_SHARE, 0.5 / _shuffle_partitions(rows))
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     sampled = counts.agg(F.sum("count")).scalar()
@@ -68,7 +86,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return sorted(row.key_hash for row in hot.collect())
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

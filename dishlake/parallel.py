@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,11 @@ def run_each(
 ) -> dict[Name, Result]:
     """Run ``job`` for every name. All get their turn before any failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        # Each thread keeps the caller's job group and scratch scope.
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), name)
+            for name in names
+        }
     if failures := {name: f.exception() for name, f in futures.items() if f.exception()}:
         raise JobsFailed(failures) from next(iter(failures.values()))
     return {name: future.result() for name, future in futures.items()}

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dishlake.sources.tables import Tables
 
-ITEM_KEY = ("is_dish", "item_id")
+# The id comes first because Spark sorts fastest when the first column tells rows apart.
+ITEM_KEY = ("item_id", "is_dish")
 
 
 def all_items(t: Tables, *columns: str | Column) -> DataFrame:
@@ -21,35 +22,18 @@ def all_items(t: Tables, *columns: str | Column) -> DataFrame:
 
 
 def by_named_item(rows: DataFrame) -> DataFrame:
-    """Replace ``dish_id`` and ``commodity_id`` by the item key, with one row per item named.
-
-    Joining on that key shuffles the rows once, where joining the two item tables in turn would
-    shuffle them twice. A row that names nothing stays, with a null ``item_id``. ``is_first`` is
-    true on exactly one output row of each input row.
-    """
-    has_dish, has_commodity = F.col("dish_id").isNotNull(), F.col("commodity_id").isNotNull()
-    kinds = (
-        F.when(has_dish & has_commodity, F.lit([True, False]))
-        .when(has_dish, F.lit([True]))
-        .otherwise(F.lit([False]))
-    )
-    is_dish = F.col("is_dish")
-    return (
-        rows.withColumn("is_dish", F.explode(kinds))
-        .withColumns(
-            {
-                "item_id": F.when(is_dish, F.col("dish_id")).otherwise(F.col("commodity_id")),
-                "is_first": is_dish | ~has_dish,
-            }
-        )
-        .drop("dish_id", "commodity_id")
-    )
+    """Replace ``dish_id`` and ``commodity_id`` by the item key, with one row per item named."""
+
+    def naming(key: str) -> DataFrame:
+        item = {"item_id": F.col(key), "is_dish": F.lit(key == "dish_id")}
+        return rows.where(F.col(key).isNotNull()).withColumns(item).drop("dish_id", "commodity_id")
+
+    return naming("dish_id").unionByName(naming("commodity_id"))
 
 
 def linked_items(links: DataFrame, owner: str) -> DataFrame:
     """The distinct pairs of item and ``owner`` (a category or discount id) in a link table."""
-    named = by_named_item(links).where(F.col("item_id").isNotNull())
-    return named.select(*ITEM_KEY, owner).distinct()
+    return by_named_item(links).select(*ITEM_KEY, owner).distinct()
 
 
 def item_kind() -> Column:

@@ -8,11 +8,11 @@ key or goes through ``lookup``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.operators.joins import lookup
-from dishlake.plans.items import ITEM_KEY, all_items, by_named_item
+from dishlake.operators.joins import lookup, prefilter
+from dishlake.plans.items import all_items
 from dishlake.sources.tables import Tables
 
 
@@ -32,14 +32,24 @@ def lines_naming_dish(t: Tables) -> DataFrame:
     return lines(t).where(F.col("dish_id").isNotNull())
 
 
-def join_orders(t: Tables, rows: DataFrame, order_rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows derived from lines to rows keyed by ``order_id``."""
-    return lookup(rows, order_rows, "order_id", how, spread_by="line_id", key_source=lines(t))
+def join_orders(
+    t: Tables, rows: DataFrame, chosen: DataFrame, how: str = "inner", spread_by: str = "line_id"
+) -> DataFrame:
+    """Join rows derived from lines to ``chosen`` orders. ``spread_by`` varies within an order."""
+    return lookup(rows, chosen, "order_id", how, spread_by=spread_by, key_source=lines(t))
+
+
+def join_some_orders(
+    t: Tables, rows: DataFrame, chosen: DataFrame, how: str = "inner", spread_by: str = "line_id"
+) -> DataFrame:
+    """An inner or semi ``join_orders`` with only a share of the orders, such as one month's."""
+    return join_orders(t, prefilter(rows, chosen, "order_id"), chosen, how, spread_by)
 
 
 def join_dishes(t: Tables, rows: DataFrame, dish_rows: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows derived from lines to rows keyed by ``dish_id``."""
-    return lookup(rows, dish_rows, "dish_id", how, spread_by="line_id", key_source=lines(t))
+    source = lines_naming_dish(t) if how == "inner" else lines(t)
+    return lookup(rows, dish_rows, "dish_id", how, spread_by="line_id", key_source=source)
 
 
 def dish_lines(t: Tables, *dish_columns: str) -> DataFrame:
@@ -53,13 +63,41 @@ def units_per_dish(t: Tables) -> DataFrame:
 
 
 def item_lines(t: Tables, items: DataFrame, how: str = "inner") -> DataFrame:
-    """One row for each line and item that it names, with the columns of ``items``."""
-    return lookup(by_named_item(lines(t)), items, ITEM_KEY, how, spread_by="line_id")
+    """One row for each line and item that it names, with the columns of ``items``.
+
+    Each kind of item is joined to the lines that name it. Joining both to all lines in turn would
+    shuffle those twice. A left join also keeps the lines that name nothing, and ``is_first`` is
+    then true on exactly one row of every line.
+    """
+    has_dish, has_commodity = F.col("dish_id").isNotNull(), F.col("commodity_id").isNotNull()
+
+    def of_kind(is_dish: bool, key: str, chosen: Column, is_first: Column) -> DataFrame:
+        columns = ("line_id", "order_id", F.col(key).alias("item_id"), is_first.alias("is_first"))
+        named = lines(t).where(chosen).select(*columns, F.lit(is_dish).alias("is_dish"))
+        offered = items.where(F.col("is_dish") == is_dish).drop("is_dish")
+        return lookup(named, offered, "item_id", how, spread_by="line_id")
+
+    return of_kind(True, "dish_id", has_dish, has_dish).unionByName(
+        of_kind(False, "commodity_id", has_commodity | ~has_dish, ~has_dish)
+    )
+
 
+def supplier_orders(t: Tables, order_rows: DataFrame) -> DataFrame:
+    """One row per order in ``order_rows`` and supplier of its items, with the order's columns.
 
-def sales(t: Tables, items: DataFrame, order_rows: DataFrame) -> DataFrame:
-    """One row per sale: a line of one of ``order_rows`` with one of ``items`` that it names."""
-    return join_orders(t, item_lines(t, items), order_rows)
+    ``units``, ``dish_units`` and ``worth`` sum up the order's sales at that supplier. Most orders
+    have several lines and a single supplier, so this leaves few rows to join.
+    """
+    sums = (
+        item_lines(t, all_items(t, "supplier_id", "cost"))
+        .groupBy("order_id", "supplier_id")
+        .agg(
+            F.count("*").alias("units"),
+            F.count_if("is_dish").alias("dish_units"),
+            F.sum("cost").alias("worth"),
+        )
+    )
+    return join_orders(t, sums, order_rows, spread_by="supplier_id")
 
 
 def order_totals(t: Tables) -> DataFrame:

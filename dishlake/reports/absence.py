@@ -66,7 +66,7 @@ def unordered_dishes_count(
 
 def _recent(t: Tables, lines: DataFrame, as_of: date, days: int) -> DataFrame:
     orders = sales.orders(t).where(F.col("ordered_at") >= days_before(as_of, days))
-    return sales.join_orders(t, lines, orders.select("order_id"), "left_semi")
+    return sales.join_some_orders(t, lines, orders.select("order_id"), "left_semi")
 
 
 def users_without_dish_orders(

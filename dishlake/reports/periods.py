@@ -77,7 +77,7 @@ def _dishes_ordered(t: Tables, period: Column) -> DataFrame:
         .select("order_id", *details)
     )
     dishes = shown(t, "dishes")
-    ordered = sales.join_orders(t, sales.lines_naming_dish(t), orders)
+    ordered = sales.join_some_orders(t, sales.lines_naming_dish(t), orders)
     described = sales.join_dishes(t, ordered, dishes.withColumn("dish_id", F.col("id")))
     return described.select(*dishes.columns, *details)
 
@@ -104,29 +104,12 @@ def users_active_every_month(spark: SparkSession, source: Source, year: int = YE
 
 def supplier_peak_month(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Each supplier's month with the most dish lines, as ``order_count``. Tied months all stay."""
-    t = open_tables(spark, source)
-    months = _orders_by_month(t, year).select("order_id", "month")
-    monthly = (
-        sales.join_orders(t, sales.lines_naming_dish(t), months)
-        .groupBy("dish_id", "month")
-        .count()
-        .join(sales.dishes(t).select("dish_id", "supplier_id"), "dish_id")
-        .groupBy("supplier_id", "month")
-        .agg(F.sum("count").alias("order_count"))
-    )
-    return _peaks(t, monthly)
+    return _peaks(open_tables(spark, source), year, F.sum("units"))
 
 
 def supplier_peak_month_intent(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Each supplier's month with the most distinct orders for its dishes. Tied months all stay."""
-    t = open_tables(spark, source)
-    months = _orders_by_month(t, year).select("order_id", "month")
-    monthly = (
-        sales.join_orders(t, sales.dish_lines(t, "supplier_id"), months)
-        .groupBy("supplier_id", "month")
-        .agg(F.countDistinct("order_id").alias("order_count"))
-    )
-    return _peaks(t, monthly)
+    return _peaks(open_tables(spark, source), year, F.count("*"))
 
 
 def _orders_by_month(t: Tables, year: int) -> DataFrame:
@@ -134,7 +117,19 @@ def _orders_by_month(t: Tables, year: int) -> DataFrame:
     return orders.withColumn("month", calendar.month_start("ordered_at"))
 
 
-def _peaks(t: Tables, monthly: DataFrame) -> DataFrame:
+def _peaks(t: Tables, year: int, measure: Column) -> DataFrame:
+    """``measure`` aggregates one row per order and supplier, which has the order's ``units``."""
+    visits = (
+        sales.dish_lines(t, "supplier_id")
+        .groupBy("order_id", "supplier_id")
+        .agg(F.count("*").alias("units"))
+    )
+    months = _orders_by_month(t, year).select("order_id", "month")
+    monthly = (
+        sales.join_some_orders(t, visits, months, spread_by="supplier_id")
+        .groupBy("supplier_id", "month")
+        .agg(measure.alias("order_count"))
+    )
     # A supplier has at most twelve rows here, however much it sells.
     highest = F.max("order_count").over(Window.partitionBy("supplier_id"))
     peaks = monthly.withColumn("highest", highest).where("order_count = highest").drop("highest")

@@ -9,6 +9,18 @@ SETTINGS = {
     # Backstop for keys that are heavy, but too light for the salted join to single out.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sort when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs over many tables repeat the same stages, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Streams that take rows however late keep their state for good, so it must not be on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,10 +55,22 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a name of its own under ``parent``, removed when Spark exits."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     fs, target = _resolve(spark, path)
     fs.mkdirs(target)
     fs.deleteOnExit(target)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a name of its own under ``parent``, removed when the block ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    fs, target = _resolve(spark, path)
+    fs.mkdirs(target)
+    try:
+        yield path
+    finally:
+        fs.delete(target, True)

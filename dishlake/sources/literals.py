@@ -6,15 +6,14 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def empty_frame(spark: SparkSession, struct: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in struct]
-    return spark.range(1).select(*columns).limit(0)
+    columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in struct)
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:

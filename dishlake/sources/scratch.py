@@ -8,6 +8,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -35,12 +39,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts as long as the Spark application."""
+    """An unused location. It lasts as long as the Spark application, or the ``scratch_scope``."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block as soon as it ends."""
+    with files.temporary_folder(spark, _application_folder(spark), "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     with _lock:
         if parent not in _own_folders:
-            _own_folders[parent] = files.create_temporary_folder(spark, parent, "dishlake")
-    return f"{_own_folders[parent]}/{label}-{uuid.uuid4().hex}"
+            _own_folders[parent] = files.folder_until_exit(spark, parent, "dishlake")
+        return _own_folders[parent]
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.operators.unions import stack
+from dishlake.parallel import run_each
 from dishlake.schema import TABLES
 from dishlake.sources import files
 from dishlake.sources.export import Export
@@ -51,10 +51,13 @@ class Store(TableSet):
         unknown = [name for name, next_id in noted.items() if next_id is None]
         if unknown and self.note(_EXPORT):
             export = Export(self.spark, self.note(_EXPORT))
-            ids = stack({name: export.table(name).select("id") for name in unknown}, "table_name")
-            noted |= dict(ids.groupBy("table_name").agg(F.max("id") + 1).collect())
+            noted |= run_each(self.spark, lambda name: _after_last(export.table(name)), unknown)
         return {name: 1 if next_id is None else next_id for name, next_id in noted.items()}
 
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows in each of the fourteen tables, counted in their files."""
+        return run_each(self.spark, lambda name: self.table(name).count(), TABLES)
+
     def commit(self, *, replace: Collection[Staged] = (), notes=None, **changes) -> None:
         """Commit as usual. A replaced table lets go of the export and forgets its additions."""
         fresh = {}
@@ -91,6 +94,10 @@ class Store(TableSet):
         return bool(self.note(_EXPORT)) and not self.note(f"replaced:{name}")
 
 
+def _after_last(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("id") + 1).first()[0]
+
+
 def working_copy(spark: SparkSession, source: str, location: str | None = None) -> Store:
     """The store at ``location``, begun as a copy of ``source`` unless an earlier run did that."""
     store = Store(spark, location or scratch_folder(spark, "store"))

@@ -48,7 +48,8 @@ class Staged:
 
 def partition_of(folder: str) -> str:
     """The partition that a folder holds; empty for a table without partitions."""
-    return folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]
+    label = folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]
+    return "null" if label == "__HIVE_DEFAULT_PARTITION__" else label
 
 
 class TableSet:
@@ -90,7 +91,7 @@ class TableSet:
         return self._scan(staged.struct, staged.folders)
 
     def stage(self, table: str, rows: DataFrame, partition: Column | None = None) -> Staged:
-        """Write rows to a new folder, split by the short non-null label ``partition``."""
+        """Write rows to a new folder, split by ``partition``: a number, a date or a plain word."""
         folder = f"{table}/{uuid.uuid4().hex}"
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))

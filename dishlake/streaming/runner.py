@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dishlake.sources.literals import empty_frame
-from dishlake.sources.scratch import materialize
+from dishlake.sources.scratch import materialize, scratch_scope
 from dishlake.sources.table_set import TableSet
 
 _LAST_BATCH, _BUCKETS = "last_micro_batch", "buckets"
@@ -79,9 +79,14 @@ def run_stream(
     mode: str = "append",
 ) -> None:
     """Feed a stream to ``sink``, going on from where the last run into ``tables`` stopped."""
+
+    def apply(rows: DataFrame, number: int) -> None:
+        with scratch_scope(tables.spark):
+            sink(rows, MicroBatch(tables, number))
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: sink(rows, MicroBatch(tables, number)))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{tables.root}/_checkpoint")
         .outputMode(mode)
         .trigger(**trigger)

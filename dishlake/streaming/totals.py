@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.functions.calendar import month_label, month_start
+from dishlake.functions.calendar import first_of_month, month_start
 from dishlake.plans.sales import spend_per_user
 from dishlake.sources.export import Export
 from dishlake.sources.table_set import output_tables
@@ -38,7 +38,7 @@ def stream_courier_monthly_orders(
 
     def sink(changed: DataFrame, batch: MicroBatch) -> None:
         named = changed.join(names, "courier_id")
-        batch.upsert(COURIER_MONTHS, named, month_label("month"), revised)
+        batch.upsert(COURIER_MONTHS, named, first_of_month("month"), revised)
 
     run_stream(counts, tables, sink, pace, mode="update")
     columns = "courier_id bigint, courier_name string, month timestamp_ntz, total_orders bigint"
