@@ -13,6 +13,6 @@ PERIOD_END = datetime(2025, 1, 1)
 
 SEED = 2024
 
-# Models learn from what happened before these days, so that the rest of the period can judge them.
+# Models learn from what happened before these days, so that the rest of the period can test them.
 TRAINING_END = date(2024, 10, 1)
 FORECAST_START = date(2024, 12, 1)

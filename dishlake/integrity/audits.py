@@ -1,4 +1,4 @@
-"""Audits of whole stored tables. Files enforce no rules, and exports are not taken at one moment."""
+"""Audits of whole stored tables, whose files enforce none of the declared rules."""
 
 from __future__ import annotations
 

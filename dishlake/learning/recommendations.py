@@ -95,4 +95,5 @@ def _from_market(history: DataFrame, dishes: DataFrame, k: int) -> DataFrame:
 
 def _leading_positions(first: Column, last: Column, k: int) -> Column:
     """One row for each position of a ranking that can hold one of the user's ``k`` new dishes."""
-    return F.explode(F.sequence(first, F.least(last, first + F.col("had") + k - 1))).alias("position")
+    deepest = F.least(last, first + F.col("had") + k - 1)
+    return F.explode(F.sequence(first, deepest)).alias("position")

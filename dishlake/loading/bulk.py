@@ -80,7 +80,7 @@ def load_records(
     targets: Collection[str] = TABLES,
     load_time: datetime = PERIOD_END,
 ) -> None:
-    """Judge the new records for ``targets``, and append the accepted loads in one commit.
+    """Check the new records for ``targets``, and append the accepted loads in one commit.
 
     Foreign keys must name rows that the store held before this call. Omitted timestamps become
     ``load_time``, and other omitted columns null.

@@ -1,9 +1,9 @@
 """Exact frequent pairs and triples, level by level.
 
 A set can only be frequent if all its subsets are, so rare items are dropped before pairs are
-counted, and rare pairs before triples are. Ordinary baskets list their remaining sets. A wide
-basket would have far too many, so it is never gathered into one row: it stays one row per item,
-and is only asked whether it contains sets that have support elsewhere.
+counted, and rare pairs before triples are. Baskets up to a fixed size list their remaining sets.
+A wider basket would have far too many, so it is never gathered into one row: it stays one row per
+item, and is only asked whether it contains the sets that can still become frequent.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dishlake.sources.scratch import materialize
 
 # A basket with more frequent items than this is wide.
 MAX_LISTED_ITEMS = 256
-_BLOCKS = 32
+_BLOCKS = 16
 _PAIR, _TRIPLE = ["a", "b"], ["a", "b", "c"]
 
 
@@ -30,45 +30,55 @@ def frequent_sets(
     they meet than independent items would.
     """
     members = materialize(memberships.distinct(), "members")
-    supports = members.groupBy("item").agg(F.count("*").alias("support"))
-    items = materialize(supports.where(F.col("support") >= min_support), "items")
-    kept = lookup(members, items, "item", spread_by="basket")
-    sizes = kept.groupBy("basket").count()
-    wide_baskets = materialize(sizes.where(F.col("count") > max_listed_items), "wide")
-
-    def in_wide_baskets(how: str) -> DataFrame:
-        return lookup(kept, wide_baskets, "basket", how, spread_by="item", key_source=members)
-
-    wide = None if wide_baskets.isEmpty() else materialize(in_wide_baskets("left_semi"), "wide")
-    baskets = materialize(_listed(in_wide_baskets("left_anti"), "basket"), "baskets")
+    is_frequent = F.col("support") >= min_support
+    items = materialize(_support(members, ["item"]).where(is_frequent), "items")
+    baskets, wide = _split_by_width(members, items, max_listed_items)
 
     listed_pairs = _pairs_of(baskets, "a", "b")
-    pairs = listed_pairs.groupBy(*_PAIR).agg(F.count("*").alias("support"))
+    pairs = _support(listed_pairs, _PAIR)
     if wide is not None:
-        pairs = _with_wide_support(pairs, _pairs_common_in(wide, min_support), wide, _PAIR)
-    pairs = materialize(pairs.where(F.col("support") >= min_support), "pairs")
+        unlisted = _pairs_common_in(wide, min_support)
+        pairs = _with_wide_support(pairs, unlisted, wide, min_support)
+    pairs = materialize(pairs.where(is_frequent), "pairs")
 
+    # Triples start from an item and two later ones that each form a frequent pair with it.
     partners = lookup(listed_pairs, pairs, _PAIR, "left_semi", spread_by="basket")
-    fans = _listed(partners.selectExpr("basket", "a", "b AS item", "place AS support"), "basket", "a")
-    triples = _pairs_of(fans, "b", "c").groupBy(*_TRIPLE).agg(F.count("*").alias("support"))
+    fans = _listed(partners.withColumnRenamed("b", "item"), ["basket", "a"], order="place")
+    triples = _support(_pairs_of(fans, "b", "c"), _TRIPLE)
     if wide is not None:
-        common = pairs.where(F.col("wide_support") >= min_support)
-        triples = _with_wide_support(triples, _triangles(common), wide, _TRIPLE)
+        unlisted = _triangles(pairs.where(F.col("wide_support") >= min_support))
+        triples = _with_wide_support(triples, unlisted, wide, min_support)
+    triples = materialize(triples.where(is_frequent), "triples")
 
-    frequent = pairs.select(*_PAIR, "support").unionByName(
-        triples.where(F.col("support") >= min_support), allowMissingColumns=True
-    )
-    return _with_lift(frequent, items, members.agg(F.countDistinct("basket")).scalar())
+    basket_count = members.agg(F.countDistinct("basket")).scalar()
+    return _with_lift(pairs.unionByName(triples, allowMissingColumns=True), items, basket_count)
+
+
+def _support(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("support"))
 
 
-def _rarest_first() -> Column:
-    """The order of items within a set. A very common item comes last, and so starts no set."""
-    return F.struct("support", "item")
+def _split_by_width(
+    members: DataFrame, items: DataFrame, max_listed_items: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The frequent items of ordinary baskets as lists, and those of any wide baskets as rows.
 
+    Items are ordered rarest first. A very common item then comes last, and so starts no set.
+    """
+    kept = lookup(members, items, "item", spread_by="basket")
+    sizes = kept.groupBy("basket").count()
+    wide = materialize(sizes.where(F.col("count") > max_listed_items), "sizes")
+
+    def of_wide_baskets(how: str) -> DataFrame:
+        return lookup(kept, wide, "basket", how, spread_by="item", key_source=members)
 
-def _listed(rows: DataFrame, *key: str) -> DataFrame:
+    lists = materialize(_listed(of_wide_baskets("left_anti"), ["basket"], "support"), "baskets")
+    return lists, None if wide.isEmpty() else materialize(of_wide_baskets("left_semi"), "wide")
+
+
+def _listed(rows: DataFrame, key: list[str], order: str) -> DataFrame:
     """The ordered ``items`` of each group with several. No group here exceeds the listing limit."""
-    items = F.sort_array(F.collect_list(_rarest_first()))["item"].alias("items")
+    items = F.sort_array(F.collect_list(F.struct(order, "item")))["item"].alias("items")
     return rows.groupBy(*key).agg(items).where(F.size("items") > 1)
 
 
@@ -80,19 +90,26 @@ def _pairs_of(lists: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def _with_wide_support(
-    counted: DataFrame, unseen: DataFrame, wide: DataFrame, key: list[str]
+    listed: DataFrame, unlisted: DataFrame, wide: DataFrame, min_support: int
 ) -> DataFrame:
-    """Add the wide baskets to the support of the ``counted`` sets and of further candidates."""
+    """Add the wide baskets to the support of the ``listed`` sets and of further candidates."""
+    key, listed = unlisted.columns, materialize(listed, "listed")
+
+    def holding(member: str) -> DataFrame:
+        return wide.select("basket", F.col("item").alias(member))
 
-    def holding(item: str) -> DataFrame:
-        return wide.select("basket", F.col("item").alias(item))
+    # A set gains at most one from each wide basket that holds its rarest item.
+    with_room = lookup(listed, holding("a").groupBy("a").count(), "a", spread_by=key)
+    hopeful = with_room.where(F.col("support") + F.col("count") >= min_support).select(*key)
+    found = _blocked_join(hopeful.union(unlisted).distinct(), holding("a"), "a", key)
+    found = probes = materialize(found, "probes")
+    for member in key[1:]:
+        on = ["basket", member]
+        found = lookup(found, holding(member), on, "left_semi", spread_by=key, key_source=probes)
 
-    found = _blocked_join(counted.select(*key).union(unseen).distinct(), holding("a"), "a", key)
-    for item in key[1:]:
-        found = lookup(found, holding(item), ["basket", item], "left_semi", spread_by=key)
     hits = found.select(*key, F.lit(1).alias("support"), F.lit(1).alias("wide_support"))
     return (
-        counted.unionByName(hits, allowMissingColumns=True)
+        listed.unionByName(hits, allowMissingColumns=True)
         .groupBy(*key)
         .agg(F.sum("support").alias("support"), F.sum("wide_support").alias("wide_support"))
     )
@@ -102,7 +119,7 @@ def _pairs_common_in(wide: DataFrame, min_support: int) -> DataFrame:
     """The pairs that wide baskets alone might make frequent: both items are in enough of them."""
     common = wide.groupBy("item").count().where(F.col("count") >= min_support)
     members = lookup(wide, common, "item", "left_semi", spread_by="basket")
-    left, right = (members.select("basket", _rarest_first().alias(side)) for side in _PAIR)
+    left, right = (members.select("basket", F.struct("support", "item").alias(m)) for m in _PAIR)
     meeting = _blocked_join(left, right, "basket", ["a"]).where("a < b")
     return meeting.selectExpr("a.item AS a", "b.item AS b")
 
@@ -122,11 +139,11 @@ def _blocked_join(left: DataFrame, right: DataFrame, key: str, spread_by: list[s
 
 
 def _with_lift(sets: DataFrame, items: DataFrame, basket_count: Column) -> DataFrame:
-    sets = sets.withColumn("chance", F.lit(1.0))
+    rated = sets.withColumn("product", F.lit(1.0))
     for member in _TRIPLE:
         own = items.select(F.col("item").alias(member), F.col("support").alias("own"))
-        sets = lookup(sets, own, member, "left", spread_by=_TRIPLE)
-        sets = sets.withColumn("chance", F.col("chance") * F.coalesce("own", F.lit(1))).drop("own")
+        rated = lookup(rated, own, member, "left", spread_by=_TRIPLE, key_source=sets)
+        rated = rated.withColumn("product", F.expr("product * coalesce(own, 1)")).drop("own")
     members = F.sort_array(F.array_compact(F.array(*_TRIPLE)))
-    lift = F.col("support") * F.pow(basket_count, F.size(members) - 1) / F.col("chance")
-    return sets.select(members.alias("items"), "support", lift.alias("lift"))
+    lift = F.col("support") * F.pow(basket_count, F.size(members) - 1) / F.col("product")
+    return rated.select(members.alias("items"), "support", lift.alias("lift"))

@@ -19,7 +19,7 @@ def merge_runs(runs: DataFrame, key: str, gap: timedelta) -> DataFrame:
     however many events the key has.
     """
     slot_length = max(gap // timedelta(microseconds=1), 1)
-    # DIV rounds towards zero, so the slots are counted from before any event.
+    # DIV truncates towards zero, so the slots are counted from before any event.
     elapsed = "(first_at - TIMESTAMP_NTZ '0001-01-01')"
     slots = _combined(runs, key, F.expr(f"{elapsed} DIV INTERVAL {slot_length} MICROSECOND"))
 

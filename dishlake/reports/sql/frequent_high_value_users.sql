@@ -2,7 +2,8 @@ WITH prices AS (
     -- The price is null unless the line names an existing dish.
     SELECT order_id,
            (SELECT cost FROM dishes WHERE dishes.id = dish_id)
-           + coalesce((SELECT cost FROM commodities WHERE commodities.id = commodity_id), 0) AS price
+           + coalesce((SELECT cost FROM commodities WHERE commodities.id = commodity_id), 0)
+               AS price
     FROM orders_composition
 ),
 habits AS (

@@ -1,7 +1,8 @@
 WITH prices AS (
     SELECT order_id,
            coalesce((SELECT cost FROM dishes WHERE dishes.id = dish_id), 0)
-           + coalesce((SELECT cost FROM commodities WHERE commodities.id = commodity_id), 0) AS price
+           + coalesce((SELECT cost FROM commodities WHERE commodities.id = commodity_id), 0)
+               AS price
     FROM orders_composition
 ),
 habits AS (

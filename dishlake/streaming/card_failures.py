@@ -13,32 +13,39 @@ from dishlake.plans.payments import card_failures
 from dishlake.sources.export import Export
 from dishlake.sources.scratch import materialize
 from dishlake.sources.table_set import output_tables
-from dishlake.streaming.runner import MicroBatch, Pace, hash_bucket, read_or_empty, run_stream
+from dishlake.streaming.runner import (
+    MicroBatch,
+    Pace,
+    fixed_setting,
+    hash_bucket,
+    read_or_empty,
+    run_stream,
+)
 
 FAILED_PAYMENTS, FAILURE_RUNS = "failed_card_payments", "card_failure_runs"
 
-# The orders of one payment are spread over this many state keys. It is part of the stored state,
-# and cannot change for a stream that has run.
-_SALTS = 4
-
 
 def stream_failed_card_payments(
-    spark: SparkSession, export: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, export: str, output: str | None = None, pace: Pace = Pace(), salts: int = 8
 ) -> DataFrame:
     """Append each order whose payment failed on a known card to a table, and return that.
 
     Either side may come first by any margin, so the join has no watermark. Its state is kept
     small instead: two ids per order, and of the payments only the card failures.
+
+    The orders of one payment are spread over ``salts`` state keys, and each failure is copied to
+    all of them. That number is part of the state, so the first run fixes it.
     """
     source, tables = Export(spark, export), output_tables(spark, output, FAILED_PAYMENTS)
+    salts = fixed_setting(tables, "salts", salts)
     failures = card_failures(source.stream("payments", pace.files_per_batch)).select(
         *("payment_id", "card_id", F.col("paid_at").alias("payment_time")),
-        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
     orders = (
         source.stream("delivery_orders", pace.files_per_batch)
         .where(F.col("payment_id").isNotNull())
-        .selectExpr("id AS order_id", "payment_id", f"pmod(hash(id), {_SALTS}) AS salt")
+        .selectExpr("id AS order_id", "payment_id", f"pmod(hash(id), {salts}) AS salt")
     )
     owners = source.table("user_cards").selectExpr("id AS card_id", "user_id AS card_user_id")
 
@@ -66,6 +73,8 @@ def stream_card_failure_bursts(
     connect two. A session window could not take such a failure once its watermark has passed.
     """
     tables = output_tables(spark, output, FAILURE_RUNS)
+    if fixed_setting(tables, "gap", gap.total_seconds()) != gap.total_seconds():
+        raise ValueError(f"the runs in {tables.root} were built with another gap")
     bucket = hash_bucket(tables, "card_id")
     failures = (
         card_failures(Export(spark, export).stream("payments", pace.files_per_batch))

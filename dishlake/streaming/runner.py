@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from dishlake.sources.literals import empty_frame
 from dishlake.sources.scratch import materialize, scratch_scope
 from dishlake.sources.table_set import TableSet
 
-_LAST_BATCH, _BUCKETS = "last_micro_batch", "buckets"
+_LAST_BATCH = "last_micro_batch"
+
+Setting = TypeVar("Setting")
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,17 @@ class MicroBatch:
         self.commit(replace_partitions=[self.tables.stage(table, changes, partition)])
 
 
+def fixed_setting(tables: TableSet, name: str, value: Setting) -> Setting:
+    """A setting that shapes a stream's stored state: the value that its first run gave."""
+    if tables.note(name) is None:
+        tables.commit(notes={name: value})
+    return tables.note(name)
+
+
 def hash_bucket(tables: TableSet, key: str) -> Column:
     """A partition by hash of a key. The first run fixes how many there are, to suit its cluster."""
-    if tables.note(_BUCKETS) is None:
-        tables.commit(notes={_BUCKETS: tables.spark.sparkContext.defaultParallelism})
-    return F.pmod(F.hash(key), F.lit(tables.note(_BUCKETS)))
+    buckets = fixed_setting(tables, "buckets", tables.spark.sparkContext.defaultParallelism)
+    return F.pmod(F.hash(key), F.lit(buckets))
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:

@@ -1,4 +1,4 @@
-"""The load rules in plain Python, one record and one batch at a time, to judge the Spark jobs."""
+"""The load rules in plain Python, one record and one batch at a time, to check the Spark jobs."""
 
 from __future__ import annotations
 
@@ -64,16 +64,17 @@ class LoadModel:
     def __init__(self, folder: str):
         stored = {name: read_rows(folder, name) for name in EXPORTED_TABLES}
         links = [c for item in stored["dishes"] + stored["commodities"] for c in item["categories"]]
+        targets = [link for discount in stored["discounts"] for link in discount["targets"]]
         self.ids = {name: {row["id"] for row in rows} for name, rows in stored.items()} | {
             "categories": {link["category_id"] for link in links},
             "categories_to_targets": {link["link_id"] for link in links},
-            "discount_to_targets": {t["link_id"] for d in stored["discounts"] for t in d["targets"]},
+            "discount_to_targets": {link["link_id"] for link in targets},
         }
         self.emails = {user["email"] for user in stored["users"]}
         distinct = {row["record_id"]: row for row in read_rows(folder, LOAD_RECORDS)}
         self.records = [row for _, row in sorted(distinct.items()) if row["target_table"] in TABLES]
 
-    def judge(self, record: dict) -> tuple[dict, list[tuple[str, str]]]:
+    def inspect(self, record: dict) -> tuple[dict, list[tuple[str, str]]]:
         """A record's row, and the columns and rules that it breaks."""
         texts = texts_of(record["payload"])
         if texts is None:
@@ -101,7 +102,7 @@ class LoadModel:
         return sorted(
             (record["target_table"], column, rule, record["record_id"])
             for record in self.records
-            for column, rule in self.judge(record)[1]
+            for column, rule in self.inspect(record)[1]
             if rule in rules
         )
 
@@ -112,7 +113,7 @@ class LoadModel:
             loads[record["batch_id"], record["target_table"]].append(record)
         taken = set(self.emails)
         for (batch_id, table), records in sorted(loads.items()):
-            rows, faults = zip(*map(self.judge, records), strict=True)
+            rows, faults = zip(*map(self.inspect, records), strict=True)
             bad = sum(map(bool, faults))
             emails = [row["email"] for row in rows if row.get("email") is not None]
             if bad or len(set(emails)) < len(emails) or taken.intersection(emails):

@@ -112,7 +112,8 @@ def assert_matches_sql(result: DataFrame, job: str, folder: str, ordered: bool =
     """The result has the columns, types and rows of the job's SQL equivalent."""
     connection, sql = duckdb_over(folder), sql_for(job)
     described = connection.sql(f"DESCRIBE ({sql}\n)").fetchall()
-    assert result.dtypes == [(row[0], _DUCKDB_TYPES.get(row[1], row[1].lower())) for row in described]
+    types = [(name, _DUCKDB_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+    assert result.dtypes == types
     actual = [_comparable(row) for row in result.collect()]
     expected = [_comparable(row) for row in connection.sql(sql).fetchall()]
     assert not Counter(actual) - Counter(expected), "rows that the SQL does not give"

@@ -46,9 +46,8 @@ def test_single_table_loads_return_their_rows(spark, export):
 
 
 def test_a_rejected_batch_frees_its_emails_for_later_ones(spark, tmp_path):
-    records = user_batches(
-        ["a", "b"], ["b", "c"], ["c", "d"], ["d"], ["e", "e"], ["e", None, None], ["old", "f"], ["f"]
-    )
+    chain = ["a", "b"], ["b", "c"], ["c", "d"], ["d"]
+    records = user_batches(*chain, ["e", "e"], ["e", None, None], ["old", "f"], ["f"])
     export = write_export(tmp_path, users=[{"id": 40, "email": "old"}], load_records=records)
     assert values(bulk.bulk_load_users(spark, export), "id", "email") == [
         *((41, "a"), (42, "b"), (43, "c"), (44, "d")),

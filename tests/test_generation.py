@@ -111,7 +111,8 @@ def test_order_lines(spark, large_export, ids):
     assert_uniform([len(order) for order in orders.values()], range(1, 10))
     for size in (1, 4, 9):
         chosen = [order for order in orders.values() if len(order) == size]
-        assert_uniform([sum(bool(row.dish_id) for row in order) for order in chosen], range(size + 1))
+        dish_counts = [sum(row.dish_id is not None for row in order) for order in chosen]
+        assert_uniform(dish_counts, range(size + 1))
 
 
 def test_category_links(spark, large_export, ids):
@@ -166,7 +167,8 @@ def test_scarce_parents(spark):
         commodities=[{"id": 2**50}],
         load_records=[record(1, 1, "catalog", {"dishes": [{}, {}]})],
     )
-    assert set(values(parts.gen_order_lines(spark, t), "dish_id", "commodity_id")) == {(None, 2**50)}
+    lines = parts.gen_order_lines(spark, t)
+    assert set(values(lines, "dish_id", "commodity_id")) == {(None, 2**50)}
     assert set(Counter(values(parts.gen_menus(spark, t), "supplier_id")).values()) == {2}
     assert set(Counter(values(parts.gen_discount_links(spark, t), "discount_id")).values()) == {1}
     assert parts.gen_category_links(spark, t).isEmpty()
@@ -224,7 +226,8 @@ def test_failures_skip_children_and_a_rerun_finishes(spark, small_export, tmp_pa
 
     marketplace.generate_marketplace(spark, small_export, tmp_path / "stopped")
     marketplace.generate_marketplace(spark, small_export, tmp_path / "straight")
-    assert contents(Store(spark, tmp_path / "stopped")) == contents(Store(spark, tmp_path / "straight"))
+    stopped, straight = (Store(spark, tmp_path / name) for name in ("stopped", "straight"))
+    assert contents(stopped) == contents(straight)
 
     marketplace.generate_marketplace(spark, small_export, tmp_path / "straight", reset=True)
     assert values(Store(spark, tmp_path / "straight").table("couriers"), "id") == [4, 5, 6]
@@ -244,7 +247,8 @@ def test_generating_onto_existing_rows(spark, small_export, tmp_path):
     assert {card[1] for card in new["user_cards"]} == {user[0] for user in now["users"]}
     assert {line[1] for line in new["orders_composition"]} == {o[0] for o in now["delivery_orders"]}
     assert [order[7] for order in new["delivery_orders"]] == [p[0] for p in now["payments"][:900]]
-    assert values(check_foreign_keys(spark, tmp_path)) == values(check_foreign_keys(spark, small_export))
+    old_orphans = values(check_foreign_keys(spark, small_export))
+    assert values(check_foreign_keys(spark, tmp_path)) == old_orphans
 
 
 def test_new_emails_differ_even_from_stored_look_alikes(spark):

@@ -50,7 +50,7 @@ def test_stored_values_audit_finds_exactly_the_planted_faults(spark):
 
 @pytest.fixture
 def two_customers(tmp_path):
-    """User 1 is a guest. User 2 paid order 2 with user 1's card, and order 3 has an unknown user."""
+    """User 1 is a guest. User 2 paid with user 1's card, and order 3 has an unknown user."""
     return write_export(
         tmp_path / "export",
         users=[{}, {"password_hash": "", "name": "kept"}],

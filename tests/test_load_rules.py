@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql, make_tables, record, values
 
 
 def evaluate(spark, texts, expression) -> dict:
-    return dict(literal_frame(spark, zip(texts), "text string").select("text", expression).collect())
+    rows = literal_frame(spark, zip(texts), "text string")
+    return dict(rows.select("text", expression).collect())
 
 
 def test_only_one_standard_json_object_is_well_formed(spark):
@@ -90,7 +91,8 @@ def test_any_single_json_value_is_json(spark):
 )
 def test_value_forms(spark, kind, accepted, refused):
     found = evaluate(spark, [*accepted, *refused], parse_value(F.col("text"), kind).cast("string"))
-    assert found == {text: value or text for text, value in accepted.items()} | dict.fromkeys(refused)
+    expected = {text: value or text for text, value in accepted.items()}
+    assert found == expected | dict.fromkeys(refused)
 
 
 def test_checks_agree_with_the_model(spark, large_export):
@@ -99,7 +101,7 @@ def test_checks_agree_with_the_model(spark, large_export):
     assert values(missing) == model.findings("malformed", "not_null")
     ill_formed = checks.check_domains(spark, large_export)
     assert values(ill_formed) == model.findings("too_long", "bad_value")
-    rows = {row["record_id"]: model.judge(row)[0] for row in model.records}
+    rows = {row["record_id"]: model.inspect(row)[0] for row in model.records}
     assert values(checks.check_load_references(spark, large_export)) == [
         (table, column, record_id, rows[record_id][column])
         for table, column, _, record_id in model.findings("foreign_key")
@@ -130,7 +132,8 @@ def test_every_holder_of_an_email_is_reported(spark):
         record(7, 3, "couriers", {"email": ""}),
     ]
     users = [{"email": "stored@example.com"}, {"email": ""}, {}]
-    assert values(checks.check_unique(spark, make_tables(spark, load_records=records, users=users))) == [
+    t = make_tables(spark, load_records=records, users=users)
+    assert values(checks.check_unique(spark, t)) == [
         ("users", "email", 2, 3),
         ("users", "email", 3, 3),
         ("users", "record_id", 1, 2),

@@ -68,8 +68,9 @@ def test_import_keeps_every_row_and_can_be_repeated(spark, odd_export, tmp_path)
     store, ids = Store(spark, tmp_path), LoadModel(odd_export).ids
     rows = {name: values(store.table(name)) for name in TABLES}
     assert rows == {name: values(Export(spark, odd_export).table(name)) for name in TABLES}
+    nulls = {name: sum(row.count(None) for row in rows[name]) for name in TABLES}
     assert described == [
-        (name, len(ids[name]), min(ids[name]), max(ids[name]), sum(r.count(None) for r in rows[name]))
+        (name, len(ids[name]), min(ids[name]), max(ids[name]), nulls[name])
         for name in sorted(TABLES)
     ]
     assert store.next_ids(TABLES) == {name: max(ids[name]) + 1 for name in TABLES}
@@ -85,7 +86,7 @@ def test_import_stops_on_a_missing_or_mistyped_column(spark, tmp_path):
     export = write_export(tmp_path / "export")
     cards = pa.table({"id": [1], "user_id": ["one"]})
     pq.write_table(cards, Path(export) / "user_cards.parquet" / "part-0.parquet")
-    with pytest.raises(JobsFailed, match="user_id should be bigint.*card_number.*missing") as failed:
+    with pytest.raises(JobsFailed, match="user_id.*bigint.*card_number.*missing") as failed:
         store_import(spark, export, tmp_path / "store")
     assert isinstance(failed.value.failures["user_cards"], SchemaMismatch)
     assert not (tmp_path / "store").exists()
