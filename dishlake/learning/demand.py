@@ -40,7 +40,8 @@ def order_demand_forecast(
     )
     # From here on there are four rows per calendar day, whatever the number of orders.
     counts = materialize(counts, "demand")
-    past = counts.where(F.col("day") < 0)
+    weekday = F.pmod("day", F.lit(7)).alias("weekday")
+    past = counts.where(F.col("day") < 0).select("*", weekday)
     history_days, latest, earlier = past.agg(
         F.coalesce(-F.min("day"), F.lit(1)),
         _orders_between(-LEVEL_DAYS, -1),
@@ -50,11 +51,10 @@ def order_demand_forecast(
     growth = (latest - earlier) / LEVEL_DAYS**2 if history_days >= 2 * LEVEL_DAYS else 0.0
     weekly = 7 * (level + TREND_DAMPING * growth * (F.col("day") + (LEVEL_DAYS + 1) / 2))
 
-    weekday = F.pmod("day", F.lit(7)).alias("weekday")
     # The history need not be whole weeks, so some weekdays occur once more in it than others.
-    per_week = F.col("count") / F.floor((weekday + history_days) / 7)
-    profile = past.groupBy(weekday, "daypart").agg(F.sum(per_week).alias("usual"))
-    share = F.col("usual") / profile.agg(F.sum("usual")).scalar()
+    per_week = F.sum("count") / F.floor((F.col("weekday") + history_days) / 7)
+    profile = past.groupBy("weekday", "daypart").agg(per_week.cast("decimal(24,9)").alias("usual"))
+    share = F.col("usual").cast("double") / profile.agg(F.sum("usual")).scalar()
 
     dayparts = F.explode(F.lit(list(calendar.DAYPARTS))).alias("daypart")
     return (

@@ -34,7 +34,9 @@ def payment_failure_scores(
     )
     training = online.where(F.col("paid_at") < instant(split_at))
     hour_rate = _hour_rate(training)
-    risk = (F.count_if("failed") + CARD_PRIOR) / (F.sum(hour_rate) + CARD_PRIOR)
+    # A sum of decimals, unlike one of doubles, does not depend on the order of the rows.
+    expected = F.sum(hour_rate.cast("decimal(8,7)"))
+    risk = (F.count_if("failed") + CARD_PRIOR) / (expected + CARD_PRIOR)
     cards = training.groupBy("card_id").agg(risk.alias("risk"))
 
     later = online.where(F.col("paid_at") >= instant(split_at))

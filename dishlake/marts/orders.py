@@ -10,7 +10,7 @@ from dishlake.operators.joins import lookup
 from dishlake.plans import sales
 from dishlake.plans.entities import count_by
 from dishlake.plans.items import all_items
-from dishlake.plans.payments import with_payment
+from dishlake.plans.payments import payment_outcomes
 from dishlake.sources.table_set import publish
 from dishlake.sources.tables import Source, open_tables
 
@@ -36,7 +36,7 @@ def order_facts(spark: SparkSession, source: Source, output: str | None = None)
         .agg(*(figure.alias(name) for name, figure in sums.items()))
     )
     facts = (
-        with_payment(t, sales.orders(t), "order_id")
+        lookup(sales.orders(t), payment_outcomes(t), "payment_id", "left", spread_by="order_id")
         .join(contents, "order_id", "left")
         .select(
             *("order_id", "user_id", "ordered_at", "status"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup
+from dishlake.operators.serial_ids import assign_serial_ids
 from dishlake.sources.literals import literal_frame
 from dishlake.sources.scratch import materialize
 
@@ -32,12 +33,12 @@ def refused_claimants(claims: DataFrame, step: int = STEP) -> DataFrame:
 
     refused = frame([])
     while True:
-        contested = _contested(claims)
-        earliest = contested.orderBy("claimant").select("claimant", "resource").take(step + 1)
-        if len(earliest) <= step:
-            return refused.unionByName(frame(_walk(earliest)[1]))
+        contested = materialize(_contested(claims), "claims")
+        if contested.count() <= step:
+            return refused.unionByName(frame(_walk(_in_order(contested))[1]))
 
-        contested = materialize(contested, "claims")
+        numbered = assign_serial_ids(contested, ["claimant", "resource"], 0, "position").rows
+        earliest = _in_order(numbered.where(F.col("position") <= step))
         # The last claimant may have further claims beyond the rows taken.
         walked, _ = _walk([row for row in earliest if row.claimant != earliest[-1].claimant])
         first_everywhere = (
@@ -74,6 +75,10 @@ def _decided_by(claims: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(few_claims: DataFrame) -> list[Row]:
+    return sorted(few_claims.select("claimant", "resource").collect())
+
+
 def _walk(claims: list[Row]) -> tuple[list[int], list[int]]:
     """The winners and the losers among claims sorted by claimant."""
     taken, winners, losers = set(), [], []

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.operators.joins import lookup
 from dishlake.sources.tables import Tables
 
 
@@ -15,9 +14,7 @@ def card_failures(payments: DataFrame) -> DataFrame:
     return failed.withColumnRenamed("id", "payment_id")
 
 
-def with_payment(t: Tables, order_rows: DataFrame, order_key: str) -> DataFrame:
-    """Add ``payment_method`` and ``payment_status``, null for a missing or unknown payment."""
-    payments = t["payments"].select(
-        F.col("id").alias("payment_id"), "payment_method", F.col("status").alias("payment_status")
-    )
-    return lookup(order_rows, payments, "payment_id", "left", spread_by=order_key)
+def payment_outcomes(t: Tables) -> DataFrame:
+    """``payment_method`` and ``payment_status`` by ``payment_id``, named to sit beside an order."""
+    columns = ("id AS payment_id", "payment_method", "status AS payment_status")
+    return t["payments"].selectExpr(*columns)

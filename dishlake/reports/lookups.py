@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.operators.joins import lookup
+from dishlake.operators.joins import lookup, prefilter
 from dishlake.plans.entities import shown, with_figures
 from dishlake.plans.payments import card_failures
 from dishlake.plans.sales import orders
@@ -35,9 +35,10 @@ def failed_card_payments(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order whose payment failed on a known card: the card, the time and the order."""
     t = open_tables(spark, source)
     cards = t["user_cards"].withColumn("card_id", F.col("id"))
-    failures = lookup(card_failures(t["payments"]), cards, "card_id", spread_by="payment_id")
-    order_payments = orders(t).select("order_id", "payment_id")
-    return lookup(order_payments, failures, "payment_id", spread_by="order_id").select(
+    failures = card_failures(t["payments"])
+    on_cards = lookup(failures, cards, "card_id", spread_by="payment_id")
+    paid = prefilter(orders(t).select("order_id", "payment_id"), failures, "payment_id")
+    return lookup(paid, on_cards, "payment_id", spread_by="order_id", key_source=orders(t)).select(
         *t["user_cards"].columns,
         F.col("paid_at").alias("payment_time"),
         F.col("status").alias("payment_status"),

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from dishlake.defaults import AS_OF, YEAR
 from dishlake.functions import calendar
-from dishlake.operators.joins import lookup
+from dishlake.operators.joins import lookup, prefilter
 from dishlake.plans import sales
 from dishlake.plans.entities import count_by, shown, with_figures
-from dishlake.plans.payments import with_payment
+from dishlake.plans.payments import payment_outcomes
 from dishlake.sources.tables import Source, Tables, open_tables
 
 MARCH_FIRST, MARCH_LAST = date(YEAR, 3, 1), date(YEAR, 3, 31)
@@ -31,7 +31,8 @@ def recent_orders(
     couriers = shown(t, "couriers").selectExpr(
         "id AS courier_id", "name AS courier_name", "rating AS courier_rating"
     )
-    paid = with_payment(t, recent, "id")
+    payments = prefilter(payment_outcomes(t), recent, "payment_id")
+    paid = lookup(recent, payments, "payment_id", "left", spread_by="id")
     details = ("payment_method", "payment_status", "courier_name", "courier_rating")
     return (
         lookup(paid, couriers, "courier_id", "left", spread_by="id", key_source=recent)

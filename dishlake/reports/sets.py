@@ -100,8 +100,9 @@ def run_report_sets(
 
     written = run_each(spark, write, chosen)
     results.commit(replace=written.values())
+    counts = run_each(spark, lambda name: results.read(name).count(), chosen)
     return literal_frame(
         spark,
-        [(name, number, written[name].row_count) for name, (_, number) in chosen.items()],
+        [(name, number, counts[name]) for name, (_, number) in chosen.items()],
         "report string, report_set int, row_count bigint",
     )

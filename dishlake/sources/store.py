@@ -65,13 +65,15 @@ class Store(TableSet):
             fresh |= {f"replaced:{staged.table}": True, f"additions:{staged.table}": None}
         super().commit(replace=replace, notes={**fresh, **(notes or {})}, **changes)
 
-    def add(self, staged: Staged, first_id: int, job: str | None = None) -> None:
-        """Append rows whose ids count from ``first_id``, and remember which ``job`` added them."""
-        notes = sequence_notes({staged.table: first_id + staged.row_count})
+    def add(self, staged: Staged, first_id: int, job: str | None = None) -> int:
+        """Append rows whose ids count from ``first_id``, note their ``job``, and count them."""
+        row_count = self.read_staged(staged).count()
+        notes = sequence_notes({staged.table: first_id + row_count})
         if job:
             key = f"additions:{staged.table}"
-            notes[key] = self.note(key, {}) | {job: [first_id, staged.row_count]}
+            notes[key] = self.note(key, {}) | {job: [first_id, row_count]}
         self.commit(append=[staged], notes=notes)
+        return row_count
 
     def added_by(self, job: str, table: str) -> range | None:
         """The ids that a job added to a table; ``None`` if it has not got there."""

@@ -20,8 +20,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dishlake.sources import files
@@ -43,7 +42,6 @@ class Staged:
     table: str
     struct: StructType
     folders: list[str]
-    row_count: int
 
 
 def partition_of(folder: str) -> str:
@@ -93,17 +91,15 @@ class TableSet:
     def stage(self, table: str, rows: DataFrame, partition: Column | None = None) -> Staged:
         """Write rows to a new folder, split by ``partition``: a number, a date or a plain word."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
         if partition is None:
-            counted.write.parquet(self._path(folder))
+            rows.write.parquet(self._path(folder))
             folders = [folder]
         else:
-            writer = counted.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
+            writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
             writer.parquet(self._path(folder))
             names = files.list_names(self.spark, self._path(folder))
             folders = [f"{folder}/{name}" for name in names if partition_of(name)]
-        return Staged(table, rows.schema, folders, written.get["rows"])
+        return Staged(table, rows.schema, folders)
 
     def commit(
         self,

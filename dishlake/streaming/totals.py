@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.functions.calendar import first_of_month, month_start
+from dishlake.operators.joins import prefilter
 from dishlake.plans.sales import spend_per_user
 from dishlake.sources.export import Export
 from dishlake.sources.table_set import output_tables
@@ -62,7 +63,9 @@ def stream_user_spend(
         return old.unionByName(new).groupBy("user_id").agg(*sums)
 
     def sink(lines: DataFrame, batch: MicroBatch) -> None:
-        spend = spend_per_user(t.replacing(orders_composition=lines)).drop("order_count")
+        orders = prefilter(t["delivery_orders"], lines.selectExpr("order_id AS id"), "id")
+        arrived = t.replacing(orders_composition=lines, delivery_orders=orders)
+        spend = spend_per_user(arrived).drop("order_count")
         batch.upsert(USER_SPEND, spend.join(users, "user_id", "left_semi"), bucket, added)
 
     lines = Export(spark, export).stream("orders_composition", pace.files_per_batch)

@@ -25,7 +25,7 @@ def test_staged_rows_are_invisible_until_committed(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
     tables.commit(append=[tables.stage("numbers", spark.range(2))])
     abandoned = tables.stage("numbers", spark.range(50, 60))
-    assert abandoned.row_count == 10
+    assert tables.read_staged(abandoned).count() == 10
     tables.commit(append=[tables.stage("numbers", spark.range(2, 3))])
     assert values(TableSet(spark, tmp_path).read("numbers")) == [0, 1, 2]
     assert tables.unlisted_folders() == [f"{tables.root}/{abandoned.folders[0]}"]
