@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,20 +83,28 @@ def run_report_sets(
     output: str | None = None,
     as_of: date = AS_OF,
     sets: Iterable[int] = tuple(REPORT_SETS),
+    parameters: Mapping[str, Mapping[str, object]] | None = None,
 ) -> DataFrame:
     """Write each report of the chosen sets to its own folder, and return their row counts.
 
+    Reports about a recent period count back from ``as_of``, and those about a year take its year.
+    ``parameters`` sets anything else, by report: ``{"top_users_by_spend": {"k": 10}}``.
+
     All reports read one version of the source and replace their earlier results together, so a
     run that stops leaves the previous results in place. Read them with ``TableSet(output)``.
     """
     t = open_tables(spark, source)
     results = output_tables(spark, output, "reports")
     chosen = {report.__name__: (report, n) for n in sets for report in REPORT_SETS[n]}
+    period, parameters = {"as_of": as_of, "year": as_of.year}, parameters or {}
+    if unknown := parameters.keys() - chosen.keys():
+        raise ValueError(f"parameters for reports that are not run: {sorted(unknown)}")
 
     def write(name: str) -> Staged:
         report, _ = chosen[name]
-        dated = "as_of" in inspect.signature(report).parameters
-        return results.stage(name, report(spark, t, as_of=as_of) if dated else report(spark, t))
+        accepted = inspect.signature(report).parameters
+        given = {key: value for key, value in period.items() if key in accepted}
+        return results.stage(name, report(spark, t, **{**given, **parameters.get(name, {})}))
 
     written = run_each(spark, write, chosen)
     results.commit(replace=written.values())

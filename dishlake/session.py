@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Backstop for keys that are heavy, but too light for the salted join to single out.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins skip their sort when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs over many tables repeat the same stages, which can then share their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     # Streams that take rows however late keep their state for good, so it must not be on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,7 +28,6 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -30,7 +35,11 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("dishlake").config(map=SETTINGS | (settings or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    settings = STARTUP_SETTINGS | (settings or {})
+    builder = SparkSession.builder.appName("dishlake").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in settings and not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -9,6 +9,7 @@ from dishlake.functions.calendar import first_of_month, month_start
 from dishlake.operators.joins import prefilter
 from dishlake.plans.sales import spend_per_user
 from dishlake.sources.export import Export
+from dishlake.sources.scratch import materialize
 from dishlake.sources.table_set import output_tables
 from dishlake.sources.tables import open_tables
 from dishlake.streaming.runner import MicroBatch, Pace, hash_bucket, read_or_empty, run_stream
@@ -38,7 +39,8 @@ def stream_courier_monthly_orders(
         return old.join(new, key, "left_anti").unionByName(new)
 
     def sink(changed: DataFrame, batch: MicroBatch) -> None:
-        named = changed.join(names, "courier_id")
+        # Written down first, so that the stateful count runs exactly once and to its end.
+        named = materialize(changed, "counts").join(names, "courier_id")
         batch.upsert(COURIER_MONTHS, named, first_of_month("month"), revised)
 
     run_stream(counts, tables, sink, pace, mode="update")

@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from dishlake.schema import LOAD_RECORDS, TABLES, Field, Kind
 from dishlake.sources.export import EXPORTED_TABLES
-from tests.support import read_rows
+from tests.support import read_column, read_rows
 
 RANGES = {
     Kind.BIGINT: range(-(2**63), 2**63),
@@ -62,15 +62,17 @@ class LoadModel:
     """What loading the waiting records of an export should do."""
 
     def __init__(self, folder: str):
-        stored = {name: read_rows(folder, name) for name in EXPORTED_TABLES}
-        links = [c for item in stored["dishes"] + stored["commodities"] for c in item["categories"]]
-        targets = [link for discount in stored["discounts"] for link in discount["targets"]]
-        self.ids = {name: {row["id"] for row in rows} for name, rows in stored.items()} | {
+        def entries(name: str, column: str) -> list[dict]:
+            return [entry for row in read_column(folder, name, column) for entry in row]
+
+        links = entries("dishes", "categories") + entries("commodities", "categories")
+        targets = entries("discounts", "targets")
+        self.ids = {name: set(read_column(folder, name, "id")) for name in EXPORTED_TABLES} | {
             "categories": {link["category_id"] for link in links},
             "categories_to_targets": {link["link_id"] for link in links},
             "discount_to_targets": {link["link_id"] for link in targets},
         }
-        self.emails = {user["email"] for user in stored["users"]}
+        self.emails = set(read_column(folder, "users", "email"))
         distinct = {row["record_id"]: row for row in read_rows(folder, LOAD_RECORDS)}
         self.records = [row for _, row in sorted(distinct.items()) if row["target_table"] in TABLES]
 
@@ -112,6 +114,7 @@ class LoadModel:
         for record in self.records:
             loads[record["batch_id"], record["target_table"]].append(record)
         taken = set(self.emails)
+        last_stored = {table: max(ids, default=0) for table, ids in self.ids.items()}
         for (batch_id, table), records in sorted(loads.items()):
             rows, faults = zip(*map(self.inspect, records), strict=True)
             bad = sum(map(bool, faults))
@@ -120,7 +123,7 @@ class LoadModel:
                 outcomes.append((batch_id, table, len(rows), bad, False, 0, None, None))
                 continue
             taken.update(emails)
-            first = max(self.ids[table], default=0) + len(added[table]) + 1
+            first = last_stored[table] + len(added[table]) + 1
             for new_id, (row, record) in enumerate(zip(rows, records, strict=True), first):
                 added[table].append((*(row | {"id": new_id}).values(), record["record_id"]))
             outcomes.append((batch_id, table, len(rows), 0, True, len(rows), first, new_id))

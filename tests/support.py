@@ -78,6 +78,10 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def read_column(folder: str, name: str, column: str) -> list:
+    return pq.read_table(f"{folder}/{name}.parquet", columns=[column])[column].to_pylist()
+
+
 def file_contents(folder: str) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 

@@ -1,5 +1,6 @@
 """Stores and table sets: atomic commits, working copies, import and reset."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from dishlake.loading.importing import store_import
 from dishlake.loading.inventory import key_scan
 from dishlake.loading.reset import reset_store, reset_tables
-from dishlake.parallel import JobsFailed
+from dishlake.parallel import JobsFailed, run_each
 from dishlake.reports.sets import REPORT_SETS, run_report_sets
 from dishlake.schema import TABLES
-from dishlake.sources import scratch
+from dishlake.sources import files, scratch
 from dishlake.sources.export import Export, SchemaMismatch
 from dishlake.sources.store import Store, working_copy
 from dishlake.sources.table_set import ConcurrentWrite, TableSet
@@ -53,6 +54,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch_tables(spark):
+    def file_of_new_table(_=None):
+        return scratch.materialize(spark.range(1)).inputFiles()[0]
+
+    outside = file_of_new_table()
+    with scratch.scratch_scope(spark):
+        inside = [file_of_new_table(), *run_each(spark, file_of_new_table, ["thread"]).values()]
+    assert files.exists(spark, outside)
+    assert not any(files.exists(spark, file) for file in inside)
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -123,7 +135,12 @@ def test_reset_tries_three_times_and_a_rerun_finishes_it(spark, small_export, mo
 
 def test_report_sets_are_published_from_a_store(spark, export, tmp_path):
     store_import(spark, export, tmp_path / "store")
-    run_report_sets(spark, tmp_path / "store", tmp_path / "out", as_of="2020-01-01", sets=[1])
+    longer = {"top_users_by_spend": {"k": 7}}
+    other = run_report_sets(spark, export, tmp_path / "out", date(2030, 1, 1), [1], longer)
+    counts = dict(values(other, "report", "row_count"))
+    assert counts["top_users_by_spend"] == 7
+    assert counts["recent_orders"] == counts["user_orders_by_month"] == 0
+
     summary = run_report_sets(spark, tmp_path / "store", tmp_path / "out")
     results = TableSet(spark, tmp_path / "out")
     assert values(summary) == sorted(
