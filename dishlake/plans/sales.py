@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup, prefilter
 from dishlake.plans.items import all_items
+from dishlake.plans.sharing import shareable
 from dishlake.sources.tables import Tables
 
 
@@ -47,8 +48,8 @@ def join_some_orders(
 
 
 def join_dishes(t: Tables, rows: DataFrame, dish_rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows derived from lines to rows keyed by ``dish_id``."""
-    source = lines_naming_dish(t) if how == "inner" else lines(t)
+    """Join rows derived from lines that name a dish to rows keyed by ``dish_id``."""
+    source = lines_naming_dish(t)
     return lookup(rows, dish_rows, "dish_id", how, spread_by="line_id", key_source=source)
 
 
@@ -57,11 +58,22 @@ def dish_lines(t: Tables, *dish_columns: str) -> DataFrame:
     return join_dishes(t, lines_naming_dish(t), dishes(t).select("dish_id", *dish_columns))
 
 
+@shareable
 def units_per_dish(t: Tables) -> DataFrame:
     """``units``, the number of lines, for each ``dish_id`` that a line names."""
     return lines_naming_dish(t).groupBy("dish_id").agg(F.count("*").alias("units"))
 
 
+@shareable
+def dish_orders(t: Tables) -> DataFrame:
+    """Each ``order_id`` with an existing dish, and the ``lowest`` and ``highest`` supplier id."""
+    return (
+        dish_lines(t, "supplier_id")
+        .groupBy("order_id")
+        .agg(F.min("supplier_id").alias("lowest"), F.max("supplier_id").alias("highest"))
+    )
+
+
 def item_lines(t: Tables, items: DataFrame, how: str = "inner") -> DataFrame:
     """One row for each line and item that it names, with the columns of ``items``.
 
@@ -100,6 +112,7 @@ def supplier_orders(t: Tables, order_rows: DataFrame) -> DataFrame:
     return join_orders(t, sums, order_rows, spread_by="supplier_id")
 
 
+@shareable
 def order_totals(t: Tables) -> DataFrame:
     """``line_count`` and ``total`` of each ``order_id`` that has lines. Unknown items cost 0."""
     return (

@@ -13,20 +13,14 @@ from dishlake.sources.tables import Source, open_tables
 def single_supplier_users(spark: SparkSession, source: Source) -> DataFrame:
     """The users whose dishes all came from one supplier. Commodities are ignored."""
     t = open_tables(spark, source)
-    per_order = _supplier_range(sales.dish_lines(t, "supplier_id"), "order_id")
-    per_user = (
-        sales.orders(t)
-        .join(per_order, "order_id")
-        .groupBy("user_id")
-        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-    )
-    return with_figures(t, "users", _with_one_supplier(per_user, "user_id"))
+    orders = sales.orders(t).join(sales.dish_orders(t), "order_id")
+    return with_figures(t, "users", _with_one_supplier(orders, "user_id", "lowest", "highest"))
 
 
 def exclusive_dishes(spark: SparkSession, source: Source) -> DataFrame:
     """The dish names that only one supplier offers."""
     dishes = open_tables(spark, source)["dishes"]
-    return _with_one_supplier(_supplier_range(dishes, "name"), "name")
+    return _with_one_supplier(dishes, "name", "supplier_id", "supplier_id")
 
 
 def single_address_users(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,12 +31,7 @@ def single_address_users(spark: SparkSession, source: Source) -> DataFrame:
     return with_figures(t, "users", per_user.where(F.col("delivery_addresses") == 1))
 
 
-def _supplier_range(rows: DataFrame, key: str) -> DataFrame:
-    """A group has one supplier if its lowest is its highest, which needs no distinct count."""
-    lowest, highest = F.min("supplier_id").alias("lowest"), F.max("supplier_id").alias("highest")
-    return rows.groupBy(key).agg(lowest, highest)
-
-
-def _with_one_supplier(ranges: DataFrame, key: str) -> DataFrame:
-    one = F.lit(1).cast("long").alias("supplier_count")
-    return ranges.where("lowest = highest").select(key, one)
+def _with_one_supplier(rows: DataFrame, key: str, lowest: str, highest: str) -> DataFrame:
+    """A group has one supplier if its lowest id is its highest, which needs no distinct count."""
+    groups = rows.groupBy(key).agg((F.min(lowest) == F.max(highest)).alias("single"))
+    return groups.where("single").select(key, F.lit(1).cast("long").alias("supplier_count"))

@@ -63,15 +63,15 @@ def frequent_high_value_users(
     mean. ``frequent_high_value_users_intent`` averages whole orders instead.
     """
     t = open_tables(spark, source)
-    lines = sales.lines(t)
-    commodities = t["commodities"].selectExpr("id AS commodity_id", "cost AS extra_cost")
+    named, has_commodity = sales.lines_naming_dish(t), F.col("commodity_id").isNotNull()
     # Few lines name both kinds of item, and only those need to meet the commodities.
-    names_both = F.col("dish_id").isNotNull() & F.col("commodity_id").isNotNull()
-    both = lookup(lines.where(names_both), commodities, "commodity_id", "left", spread_by="line_id")
-    lines = lines.where(~names_both).unionByName(both, allowMissingColumns=True)
+    extras = t["commodities"].selectExpr("id AS commodity_id", "cost AS extra_cost")
+    both = lookup(named.where(has_commodity), extras, "commodity_id", "left", spread_by="line_id")
+    named = named.where(~has_commodity).unionByName(both, allowMissingColumns=True)
     price = F.col("cost") + F.zeroifnull("extra_cost")
     per_order = (
-        sales.join_dishes(t, lines, sales.dishes(t).select("dish_id", "cost"), "left")
+        sales.join_dishes(t, named, sales.dishes(t).select("dish_id", "cost"), "left")
+        .unionByName(sales.lines(t).where("dish_id IS NULL"), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(F.sum(price).alias("total"), F.count(price).alias("weight"))
     )

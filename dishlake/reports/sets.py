@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishlake.defaults import AS_OF
 from dishlake.parallel import run_each
+from dishlake.plans.sharing import SharingTables
 from dishlake.reports import (
     absence,
     averages,
@@ -22,6 +23,7 @@ from dishlake.reports import (
     segments,
 )
 from dishlake.sources.literals import literal_frame
+from dishlake.sources.scratch import scratch_scope
 from dishlake.sources.table_set import Staged, output_tables
 from dishlake.sources.tables import Source, open_tables
 
@@ -93,7 +95,7 @@ def run_report_sets(
     All reports read one version of the source and replace their earlier results together, so a
     run that stops leaves the previous results in place. Read them with ``TableSet(output)``.
     """
-    t = open_tables(spark, source)
+    t = SharingTables(open_tables(spark, source))
     results = output_tables(spark, output, "reports")
     chosen = {report.__name__: (report, n) for n in sets for report in REPORT_SETS[n]}
     period, parameters = {"as_of": as_of, "year": as_of.year}, parameters or {}
@@ -106,7 +108,8 @@ def run_report_sets(
         given = {key: value for key, value in period.items() if key in accepted}
         return results.stage(name, report(spark, t, **{**given, **parameters.get(name, {})}))
 
-    written = run_each(spark, write, chosen)
+    with scratch_scope(spark):
+        written = run_each(spark, write, chosen)
     results.commit(replace=written.values())
     counts = run_each(spark, lambda name: results.read(name).count(), chosen)
     return literal_frame(

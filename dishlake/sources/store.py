@@ -59,11 +59,18 @@ class Store(TableSet):
         return run_each(self.spark, lambda name: self.table(name).count(), TABLES)
 
     def commit(self, *, replace: Collection[Staged] = (), notes=None, **changes) -> None:
-        """Commit as usual. A replaced table lets go of the export and forgets its additions."""
-        fresh = {}
-        for staged in replace:
-            fresh |= {f"replaced:{staged.table}": True, f"additions:{staged.table}": None}
-        super().commit(replace=replace, notes={**fresh, **(notes or {})}, **changes)
+        """Commit as usual. A table that is replaced no longer includes the export's rows."""
+        replaced = {f"replaced:{staged.table}": True for staged in replace}
+        super().commit(replace=replace, notes={**replaced, **(notes or {})}, **changes)
+
+    def empty(self, name: str) -> None:
+        """Drop a table's rows and what is known of their origin. Its schema and sequence stay."""
+        if name in TABLES:
+            struct = TABLES[name].struct
+            notes = {**sequence_notes(self.next_ids([name])), f"additions:{name}": None}
+        else:
+            struct, notes = self.read(name).schema, {}
+        self.commit(replace=[self.stage(name, empty_frame(self.spark, struct))], notes=notes)
 
     def add(self, staged: Staged, first_id: int, job: str | None = None) -> int:
         """Append rows whose ids count from ``first_id``, note their ``job``, and count them."""
