@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlake.operators.joins import lookup
 from dishlake.operators.serial_ids import assign_serial_ids
 from dishlake.plans.items import ITEM_KEY, all_items, item_kind, linked_items
 from dishlake.sources.scratch import materialize
@@ -38,10 +39,11 @@ def item_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     categories = training.select("category_id").distinct()
     labels, label_count = assign_serial_ids(categories, ["category_id"], 0, "label")
     if label_count:
-        examples = items.join(training.join(labels, "category_id"), key).select("words", "label")
+        labelled = lookup(training, labels, "category_id", spread_by="item_id")
+        examples = items.join(labelled, key).select("words", "label")
         model = _classifier().fit(materialize(examples, "examples"))
         scored = model.transform(items).withColumn("label", F.col("prediction").cast("long"))
-        predicted = scored.join(labels, "label", "left")
+        predicted = lookup(scored, labels, "label", "left", spread_by="item_id")
     else:
         predicted = items.withColumn("category_id", F.lit(None).cast("long"))
     return predicted.select(item_kind().alias("kind"), "item_id", "split", "category_id")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dishlake.defaults import TRAINING_END
@@ -26,6 +26,7 @@ from dishlake.sources.tables import Source, Tables, open_tables
 
 # The market at large weighs as much as this many of a customer's own orders.
 MARKET_WEIGHT = 8.0
+POSITIONS_PER_CHUNK = 10_000
 
 
 def dish_recommendations(
@@ -75,11 +76,8 @@ def _from_known_suppliers(history: DataFrame, dishes: DataFrame, k: int) -> Data
     visits = history.groupBy("user_id", "supplier_id").agg(
         F.count("*").alias("had"), F.sum("orders").alias("orders")
     )
-    wanted = lookup(visits, menus, "supplier_id", spread_by="user_id", key_source=history).select(
-        "user_id",
-        (F.col("orders") / F.col("menu_count")).alias("weight"),
-        _leading_positions(F.col("first"), F.col("last"), k),
-    )
+    known = lookup(visits, menus, "supplier_id", spread_by="user_id", key_source=history)
+    wanted = _leading_positions(known.withColumn("weight", F.expr("orders / menu_count")), k)
     score = F.col("weight") * F.col("count") + F.col("market_score")
     found = lookup(wanted, ranked.drop("supplier_id"), "position", spread_by="user_id")
     return found.select("user_id", "dish_id", score.alias("score"))
@@ -88,12 +86,21 @@ def _from_known_suppliers(history: DataFrame, dishes: DataFrame, k: int) -> Data
 def _from_market(history: DataFrame, dishes: DataFrame, k: int) -> DataFrame:
     ranked, size = assign_serial_ids(dishes, [F.desc("count"), "dish_id"], name="position")
     users = history.groupBy("user_id").agg(F.count("*").alias("had"))
-    wanted = users.select("user_id", _leading_positions(F.lit(1), F.lit(size), k))
+    wanted = _leading_positions(users.withColumns({"first": F.lit(1), "last": F.lit(size)}), k)
     found = lookup(wanted, ranked.drop("supplier_id", "count"), "position", spread_by="user_id")
     return found.selectExpr("user_id", "dish_id", "market_score AS score")
 
 
-def _leading_positions(first: Column, last: Column, k: int) -> Column:
-    """One row for each position of a ranking that can hold one of the user's ``k`` new dishes."""
-    deepest = F.least(last, first + F.col("had") + k - 1)
-    return F.explode(F.sequence(first, deepest)).alias("position")
+def _leading_positions(readers: DataFrame, k: int) -> DataFrame:
+    """One row for each ``position`` of a ranking that can hold one of a user's ``k`` new dishes.
+
+    The ranking runs from ``first`` to ``last``. A user who ``had`` nearly all of it reads nearly
+    all of it, so the positions are cut into chunks that different tasks expand.
+    """
+    return (
+        readers.withColumn("deepest", F.least("last", F.col("first") + F.col("had") + k - 1))
+        .withColumn("chunk", F.explode(F.sequence("first", "deepest", F.lit(POSITIONS_PER_CHUNK))))
+        .repartition("user_id", "chunk")
+        .withColumn("end", F.least("deepest", F.col("chunk") + POSITIONS_PER_CHUNK - 1))
+        .withColumn("position", F.explode(F.sequence("chunk", "end")))
+    )

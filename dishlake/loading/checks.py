@@ -1,6 +1,6 @@
 """Dry runs of the load rules: what is wrong with the waiting records, without loading any.
 
-Findings are few, so redelivered records are dropped from them rather than from the input, and no
+Redelivered copies are dropped from what was found in the payloads rather than from the input, so no
 payload is ever shuffled.
 """
 
@@ -32,10 +32,9 @@ def check_domains(spark: SparkSession, source: Source) -> DataFrame:
 def check_load_references(spark: SparkSession, source: Source) -> DataFrame:
     """Each well-formed foreign key of a record that names no stored row, as ``missing_id``."""
     t = open_tables(spark, source)
-    keys = materialize(_findings(t, "keys"), "keys")
+    keys = materialize(_findings(t, "keys").distinct(), "keys")
     missing_id = F.col("parent_id").alias("missing_id")
-    unknown = unknown_keys(keys, t).select("table_name", "column_name", "record_id", missing_id)
-    return unknown.distinct()
+    return unknown_keys(keys, t).select("table_name", "column_name", "record_id", missing_id)
 
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:

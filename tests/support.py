@@ -71,7 +71,10 @@ def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows, exported_struct(name))
-    pq.write_table(table, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    # Spark ignores the draft, so a running stream never sees half a file.
+    draft, number = table_folder / "_draft", len(list(table_folder.iterdir()))
+    pq.write_table(table, draft)
+    draft.rename(table_folder / f"part-{number}.parquet")
 
 
 def read_rows(folder: str, name: str) -> list[dict]:

@@ -54,7 +54,8 @@ def test_recommendations_beat_the_most_popular_dishes(spark, sizeable_export):
     assert hits(recommended.get) >= 1.5 * hits(most_popular)
 
 
-def test_recommendations_are_the_best_of_all_new_dishes(spark, odd_export, no_broadcast):
+def test_recommendations_are_the_best_new_dishes(spark, odd_export, no_broadcast, monkeypatch):
+    monkeypatch.setattr("dishlake.learning.recommendations.POSITIONS_PER_CHUNK", 7)
     past, supplier_of = dish_orders(odd_export, "<")
     buyers = Counter(dish for dishes in past.values() for dish in dishes)
     menu_buyers = Counter(supplier_of[dish] for dish in buyers.elements())

@@ -1,8 +1,10 @@
 """Streams give the batch answer however their rows arrive, and whenever they are stopped."""
 
 import random
+import time
 from collections import Counter
-from datetime import datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,8 +88,8 @@ def test_intake_takes_each_record_once(spark, export, tmp_path, monkeypatch):
 
 def test_a_late_failure_connects_two_short_runs(spark, tmp_path):
     def failures(*minutes):
-        times = [datetime(2024, 5, 1, 12, minute) for minute in minutes]
-        return [{"card_id": 9, "status": "failed", "paid_at": time} for time in times]
+        moments = [datetime(2024, 5, 1, 12, minute) for minute in minutes]
+        return [{"card_id": 9, "status": "failed", "paid_at": moment} for moment in moments]
 
     export = write_export(tmp_path / "source", payments=failures(0, 1, 21, 22))
     assert card_failures.stream_card_failure_bursts(spark, export, tmp_path / "out").isEmpty()
@@ -95,3 +97,29 @@ def test_a_late_failure_connects_two_short_runs(spark, tmp_path):
     assert values(card_failures.stream_card_failure_bursts(spark, export, tmp_path / "out")) == [
         (9, datetime(2024, 5, 1, 12, 0), datetime(2024, 5, 1, 12, 22), 5)
     ]
+    with pytest.raises(ValueError, match="another gap"):
+        card_failures.stream_card_failure_bursts(spark, export, tmp_path / "out", gap=timedelta(1))
+
+
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    source, output, line = tmp_path / "source", tmp_path / "out", {"dish_id": 1}
+    rows = {"users": [{}], "dishes": [{"cost": 40}], "delivery_orders": [{"user_id": 1}]}
+    export = write_export(source, **rows, orders_composition=[line])
+
+    def wait_for(expected):
+        for _ in range(600):
+            tables = TableSet(spark, output)
+            if totals.USER_SPEND in tables and values(tables.read(totals.USER_SPEND)) == expected:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"the table never became {expected}")
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(totals.stream_user_spend, spark, export, output, Pace(every="1 second"))
+        try:
+            wait_for([(1, 1, 40)])
+            add_file(source, "orders_composition", [line | {"id": 2}])
+            wait_for([(1, 2, 80)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
