@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -45,6 +46,8 @@ _READERS: dict[str, Callable[[str], object]] = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dishlake").setLevel(logging.INFO)
     if arguments.command == "jobs":
         for name, job in all_jobs().items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")

@@ -7,6 +7,7 @@ for example, when the other side was just aggregated. ``lookup`` works in all of
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ MAX_SALTS = 4096
 _SALT = "_salt"
 _BYTES_PER_KEY = 16
 
+log = logging.getLogger(__name__)
+
 
 def lookup(
     rows: DataFrame,
@@ -50,6 +53,7 @@ def lookup(
         return rows.join(table, keys, how)
 
     salts = min(4 * _shuffle_partitions(rows), MAX_SALTS)
+    log.info("spreading %d hot values of %s over %d salts", len(hot), ", ".join(keys), salts)
     typed_keys = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in source.select(*keys).dtypes)
     is_hot = F.expr(f"xxhash64({typed_keys}) IN ({', '.join(f'{value}L' for value in hot)})")
     salt = F.pmod(F.hash(*_names(spread_by)), F.lit(salts))
