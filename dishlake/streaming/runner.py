@@ -6,7 +6,8 @@ here commit the batch's number together with its rows, and pass over a number th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dishlake.sources.literals import empty_frame
-from dishlake.sources.scratch import materialize, scratch_scope
+from dishlake.sources.scratch import materialize, runs_on_one_machine, scratch_scope
 from dishlake.sources.table_set import TableSet
 
 _LAST_BATCH = "last_micro_batch"
@@ -28,10 +29,14 @@ class Pace:
     """How a stream is cut. By default it takes everything that has arrived, and then stops.
 
     With ``every``, such as ``"1 minute"``, it keeps looking for new files until it is stopped.
+
+    ``state_partitions`` is fixed by a stream's first run. Each one commits its own files in every
+    micro-batch, so the default is the cores on one machine, and elsewhere the shuffle partitions.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -94,19 +99,28 @@ def run_stream(
             sink(rows, MicroBatch(tables, number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{tables.root}/_checkpoint")
-        .outputMode(mode)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(apply).outputMode(mode).trigger(**trigger)
+    with _state_partitions(tables.spark, pace.state_partitions):
+        query = writer.option("checkpointLocation", f"{tables.root}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream takes its number of state partitions from the session at the moment it starts."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    default = spark.sparkContext.defaultParallelism if runs_on_one_machine(spark) else usual
+    spark.conf.set(setting, count or default)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def read_or_empty(tables: TableSet, table: str, ddl: str) -> DataFrame:
     """Some columns of a stream's table, which does not exist before the first file arrives."""
     struct = StructType.fromDDL(ddl)
