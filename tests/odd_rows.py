@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
-from tests.support import write_export
+from tests.support import record, write_export
 
 TEXTS = ["", " ", "a", "A", "a ", "café", "café", "Аnna", "100%_x", "\U0001f35c"]
 BOUNDARIES = [
@@ -149,4 +149,18 @@ def write_odd_export(folder: Path, seed: int = 7) -> str:
         "orders_composition": lambda: {"order_id": key("delivery_orders", False)} | named_items(),
     }
     rows = {table: [{"id": n} | make() for n in ids[table]] for table, make in makers.items()}
-    return write_export(folder, **rows)
+
+    def user() -> dict:
+        return {"email": rng.choice([None, "popular", str(rng.randrange(200))]), "name": text()}
+
+    payloads = {
+        "users": user,
+        "user_cards": lambda: {"user_id": key("users"), "card_number": text("1" * 20)},
+        "orders_composition": lambda: {"order_id": str(key("delivery_orders"))} | named_items(),
+        "USERS": user,
+    }
+    # Batches span tables and are not in the order of their records, and one record has many copies.
+    targets = enumerate(rng.choices(list(payloads), k=2000))
+    records = [record(n, rng.randrange(-99, 200), name, payloads[name]()) for n, name in targets]
+    copied = record(1 << 40, 500, "user_cards", {"user_id": -1, "card_number": ""})
+    return write_export(folder, **rows, load_records=records + [copied] * 1000)

@@ -39,6 +39,10 @@ def test_loading_without_broadcasts(spark, export, no_broadcast, tmp_path):
     assert_loads_like_the_model(spark, export, str(tmp_path))
 
 
+def test_loading_skewed_odd_records(spark, odd_export, no_broadcast, tmp_path):
+    assert_loads_like_the_model(spark, odd_export, str(tmp_path))
+
+
 def test_single_table_loads_return_their_rows(spark, export):
     _, added = LoadModel(export).load()
     assert values(bulk.bulk_load_orders(spark, export)) == added["delivery_orders"]

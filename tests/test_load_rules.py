@@ -1,5 +1,7 @@
 """Judging raw records. The broken payloads here are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from dishlake.functions.value_forms import parse_value
 from dishlake.loading import checks
 from dishlake.schema import Kind
 from dishlake.sources.literals import literal_frame
-from tests.load_model import LoadModel
+from tests.load_model import LoadModel, texts_of
 from tests.support import assert_matches_sql, make_tables, record, values
 
 
@@ -30,6 +32,25 @@ def test_only_one_standard_json_object_is_well_formed(spark):
     assert found == dict.fromkeys(sound, True) | dict.fromkeys(malformed, False)
 
 
+def test_randomly_damaged_payloads_are_read_as_python_reads_them(spark):
+    rng = random.Random(5)
+    sound = '{"b": [1, {"c": null}], "a": -12.50e1, "d": "x\\"\\u00e9", "e": true}'
+
+    def damaged() -> str:
+        text = sound
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            stray = rng.choice([*'{}[]",:\\ \t0-+.eE/', ""])
+            text = text[:at] + stray + text[at + rng.randint(0, 1) :]
+        return text
+
+    payloads = sorted({damaged() for _ in range(5000)})
+    members = object_members(F.col("text"))
+    found = evaluate(spark, payloads, F.struct(members.isNotNull(), member(members, "a")))
+    expected = {payload: texts_of(payload) for payload in payloads}
+    assert found == {p: (read is not None, (read or {}).get("a")) for p, read in expected.items()}
+
+
 def test_a_member_counts_by_its_text_as_written(spark):
     expected = {
         '{"a": 12}': "12",
@@ -95,18 +116,18 @@ def test_value_forms(spark, kind, accepted, refused):
     assert found == expected | dict.fromkeys(refused)
 
 
-def test_checks_agree_with_the_model(spark, large_export):
-    model = LoadModel(large_export)
-    missing = checks.check_not_null(spark, large_export)
-    assert values(missing) == model.findings("malformed", "not_null")
-    ill_formed = checks.check_domains(spark, large_export)
-    assert values(ill_formed) == model.findings("too_long", "bad_value")
+@pytest.mark.parametrize("source", ["large_export", "odd_export"])
+def test_checks_agree_with_the_model(spark, source, request):
+    export = request.getfixturevalue(source)
+    model = LoadModel(export)
+    assert values(checks.check_not_null(spark, export)) == model.findings("malformed", "not_null")
+    assert values(checks.check_domains(spark, export)) == model.findings("too_long", "bad_value")
     rows = {row["record_id"]: model.inspect(row)[0] for row in model.records}
-    assert values(checks.check_load_references(spark, large_export)) == [
+    assert values(checks.check_load_references(spark, export)) == [
         (table, column, record_id, rows[record_id][column])
         for table, column, _, record_id in model.findings("foreign_key")
     ]
-    assert_matches_sql(checks.check_unique(spark, large_export), "check_unique", large_export)
+    assert_matches_sql(checks.check_unique(spark, export), "check_unique", export)
 
 
 def test_lengths_count_code_points_and_copies_are_reported_once(spark):
