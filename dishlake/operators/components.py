@@ -3,45 +3,41 @@
 In each pass every node merges into the member of its neighbourhood, itself included, with the
 lowest hash. That removes a constant share of the nodes whatever the shape of the graph, so even a
 very long chain needs only logarithmically many passes (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). Once few enough edges are left for one task, that task
-finishes the job, which saves a long tail of passes over next to nothing.
+connected component analysis", ICDE 2020). The passes go on until no edge is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup
-from dishlake.sources.scratch import materialize
-
-# About 16 MB of ids.
-EDGES_PER_TASK = 1_000_000
+from dishlake.sources.scratch import materialize, materialize_outcome
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that the edges (``a``, ``b``) join to another, with its ``component``.
 
     A component is named after one of its nodes, not necessarily the lowest.
     """
+    return materialize_outcome(edges.sparkSession, lambda: _contract(edges), "components")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges)
     merges = []
-    while edges.count() > edges_per_task:
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
         edges = _simple_graph(_between_leaders(edges, leaders))
 
-    components = _finish(edges)
+    components = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         of_leaders = components.withColumnRenamed("node", "leader")
         followers = lookup(leaders, of_leaders, "leader", "left", spread_by="node")
         component = F.coalesce("component", "leader").alias("component")
         components = followers.select("node", component)
-    return materialize(components, "components")
+    return components
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -65,21 +61,3 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         of_end = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
         led = lookup(led, of_end, end, spread_by=("a", "b"), key_source=edges)
     return led.selectExpr("leader_a AS a", "leader_b AS b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Defined in here so that it travels with the job, and executors need not have this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, indexes = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends, root = indexes.reshape(2, -1), np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

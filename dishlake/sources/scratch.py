@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,7 +67,16 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     Unlike a checkpoint, a written table has a known size and can be read column by column.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``job`` returns, and free the scratch tables that it made on the way."""
     folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _written(job(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
