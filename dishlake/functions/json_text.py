@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dishlake.functions.arrays import indexes, joined_range, running
 from dishlake.functions.evaluation import let
 
 _STANDARD_JSON = {
@@ -17,18 +18,8 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
-# Values nested deeper than this are given in Spark's compact spelling rather than as written.
-_MAX_DEPTH = 24
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _nested(depth: int) -> str:
-    inner = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
-
-
-# Finds the value of each top-level member, in text that is known to be a JSON object.
-_MEMBER = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_STRING}|{_nested(_MAX_DEPTH)}|[^\s,\[\]{{}}]++)"
+# A string, a structural character, or whatever lies between them.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}:,]|[^"\[\]{}:,]++'
 # Matches wherever a value may be one that Spark respells. Most payloads have none.
 _RESPELT = r'"\s*:\s*(?:[\[{]|-0|-?\d+[.eE])'
 
@@ -68,14 +59,14 @@ def object_members(text: Column, keep_quotes: bool = False) -> Column:
     """
 
     def choose(decoded: Column, written: Column) -> Column:
-        as_decoded = decoded.isNull() | written.isNull()
+        as_decoded = decoded.isNull()
         if not keep_quotes:
             as_decoded |= written.startswith('"')
         return F.when(as_decoded, decoded).otherwise(written)
 
     def members(parsed: Column) -> Column:
         decoded = F.map_values(parsed)
-        exact = F.zip_with(decoded, F.regexp_extract_all(text, F.lit(_MEMBER), 1), choose)
+        exact = F.zip_with(decoded, _written_values(text), choose)
         texts = exact if keep_quotes else F.when(text.rlike(_RESPELT), exact).otherwise(decoded)
         # Reversed, so that the last of several members with one name is the one that is found.
         names = F.reverse(F.map_keys(parsed)).alias("names")
@@ -84,6 +75,32 @@ def object_members(text: Column, keep_quotes: bool = False) -> Column:
     return let(parse_object(text), members)
 
 
+def _written_values(text: Column) -> Column:
+    """The value of each top-level member, in text that is known to be a JSON object."""
+
+    def values(tokens: Column) -> Column:
+        def separators(depths: Column) -> Column:
+            return F.filter(
+                indexes(F.size(tokens)),
+                lambda i: (F.get(depths, i) == 1) & F.get(tokens, i).isin(":", ",", "}"),
+            )
+
+        def after_colons(places: Column) -> Column:
+            def value(i: Column) -> Column:
+                written = joined_range(tokens, F.get(places, 2 * i) + 1, F.get(places, 2 * i + 1))
+                return F.btrim(written, F.lit(" \t\r\n"))
+
+            return F.transform(indexes(F.shiftright(F.size(places), 1)), value)
+
+        def nesting(token: Column) -> Column:
+            return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+        depths = running(F.transform(tokens, nesting), lambda depth, step: depth + step)
+        return let(let(depths, separators), after_colons)
+
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), values)
+
+
 def member(members: Column, name: str | Column) -> Column:
     """The text of a member; null if it is absent or JSON null."""
     position = F.array_position(members["names"], F.lit(name)).cast("int")

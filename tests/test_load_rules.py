@@ -70,13 +70,26 @@ def test_a_member_counts_by_its_text_as_written(spark):
     assert evaluate(spark, expected, member(object_members(F.col("text")), "a")) == expected
 
 
-def test_long_and_deep_payloads_are_read_whole(spark):
+def test_long_and_wide_payloads_are_read_whole(spark):
     long = '{"b": "' + '\\"x' * 200_000 + '", "a": 1.50}'
-    deep = '{"a": 1.50, "b": ' + "[" * 200 + "]" * 200 + "}"
-    found = evaluate(spark, [long, deep], member(object_members(F.col("text")), "a"))
+    wide = "{" + "".join(f'"k{n}": [{n}], ' for n in range(20_000)) + '"a": 1.50}'
+    found = evaluate(spark, [long, wide], member(object_members(F.col("text")), "a"))
     assert list(found.values()) == ["1.50", "1.50"]
 
 
+@pytest.mark.parametrize("keep_quotes", [False, True])
+def test_members_after_deeply_nested_values_keep_their_spelling(spark, keep_quotes):
+    nests = ["[ " * 25 + "1.0" + "]" * 25, '{"a": [' * 100 + "]}" * 100]
+    expected = {
+        f'{{"x": {nest}, "a": {value}}}': (nest, value if keep_quotes else value.strip('"'))
+        for nest in nests
+        for value in ("1e2", "0.0001", "1.50", '"5"')
+    }
+    members = object_members(F.col("text"), keep_quotes)
+    both = F.struct(member(members, "x"), member(members, "a"))
+    assert evaluate(spark, expected, both) == expected
+
+
 def test_any_single_json_value_is_json(spark):
     sound, broken = ["1", "null", '"a"', "[]", " {} "], ["", "ten off", "1 2", "1,2", "{", "NaN"]
     found = evaluate(spark, sound + broken, is_json(F.col("text")))
