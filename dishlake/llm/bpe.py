@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from dishlake.llm.arrays import bounds_of, flat_bytes, list_bounds, lists, ranges, slices
 from dishlake.llm.bpe_merges import Merges
 from dishlake.llm.bpe_splitting import Splitter
-from dishlake.llm.columns import whole_text
-from dishlake.llm.corpus import bound_arrow_batches
+from dishlake.llm.corpus import bound_arrow_batches, whole_text
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

@@ -36,8 +36,13 @@ from dishlake.llm.arrays import (
     split_words,
     word_hashes,
 )
-from dishlake.llm.columns import whole_text
-from dishlake.llm.corpus import bound_arrow_batches, freeing_shuffles, shuffle_partitions, stage
+from dishlake.llm.corpus import (
+    bound_arrow_batches,
+    freeing_shuffles,
+    shuffle_partitions,
+    stage,
+    whole_text,
+)
 from dishlake.llm.word_classes import BRANCHES, ClassTree, class_tree
 from dishlake.operators.joins import lookup
 

@@ -32,9 +32,9 @@ class ByteUnits:
     def symbols(self) -> np.ndarray:
         return self.data
 
-    def packed(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    def packed(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         data = self.data.tobytes()
-        return pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 class WordUnits:
@@ -48,7 +48,7 @@ class WordUnits:
     def symbols(self) -> np.ndarray:
         return word_hashes(self.words)
 
-    def packed(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    def packed(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The words of each range, joined by single spaces."""
         spaced = pc.binary_join(lists(self.words, np.array([0, len(self.words)])), " ")
         _, offsets = flat_bytes(self.words)

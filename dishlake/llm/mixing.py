@@ -13,8 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.columns import let, whole_text
-from dishlake.llm.corpus import attach, stage, unused_name
+from dishlake.functions.evaluation import let
+from dishlake.llm.corpus import attach, stage, unused_name, whole_text
 
 EXPONENT = 0.5
 # Copies are made in lots of this size, which can go to different tasks.

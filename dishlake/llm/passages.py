@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.arrays import indexes
+from dishlake.functions.evaluation import let
 from dishlake.llm.arrays import (
     binaries,
     flat_bytes,
@@ -32,7 +34,6 @@ from dishlake.llm.arrays import (
     slices,
     whole_groups,
 )
-from dishlake.llm.columns import indexes, let
 from dishlake.llm.corpus import KEY, bound_arrow_batches, keyed, shuffle_partitions, stage
 from dishlake.llm.groups import gathered, in_parts
 from dishlake.llm.minimisers import Runs, Units, minimiser_runs, window_starts
@@ -130,8 +131,8 @@ def _maximal(spans: Column) -> Column:
 
 def _shared_pieces(docs: DataFrame, scheme: Scheme) -> DataFrame:
     """The pieces that hold all windows whose minimiser occurs again."""
-    sizes = docs.groupBy(*KEY).agg(F.max(F.octet_length("text")).alias("n"), F.count("*").alias("m"))
-    total, most_copies = sizes.agg(F.sum("n"), F.max("m")).na.fill(0).first()
+    sizes = docs.groupBy(*KEY, F.octet_length("text").alias("size")).count()
+    total, most_copies = sizes.agg(F.sum("size"), F.max("count")).na.fill(0).first()
     if most_copies > 1:
         docs = _without_surplus_copies(docs, scheme)
     runs = 2 * total / scheme.units.typical_bytes / (scheme.width - scheme.gram + 2)
@@ -228,7 +229,7 @@ def _pieces(block: pa.Table, routed: pa.Table, scheme: Scheme, buckets: int) ->
     stretch = owners_of(stretches)
     cuts = run_bounds(stretch, (start - start[stretches[:-1]][stretch]) // (2 * _PLACE_WIDTH))
     first, last = cuts[:-1], cuts[1:] - 1
-    piece = units.packed(start[first], end[last] + scheme.width - 1)
+    piece = pa.array(units.packed(start[first], end[last] + scheme.width - 1), pa.binary())
     return pa.table(
         {
             **{name: block[name].take(text[first]) for name in KEY},
@@ -280,7 +281,8 @@ def _verdicts(pieces: pa.RecordBatch, scheme: Scheme) -> Iterator[pa.RecordBatch
     yield rows(runs[:-1][wanted], np.diff(runs)[wanted], pa.nulls(wanted.sum(), pa.binary()))
     left = (still_open & pieces["divided"].to_numpy(zero_copy_only=False)[owners]).nonzero()[0]
     if len(left):
-        yield rows(left, 1, units.packed(starts[left], starts[left] + scheme.width))
+        windows = units.packed(starts[left], starts[left] + scheme.width)
+        yield rows(left, 1, pa.array(windows, pa.binary()))
 
 
 def _across_lanes(verdicts: DataFrame, scheme: Scheme) -> DataFrame:

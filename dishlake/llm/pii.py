@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.columns import let
+from dishlake.functions.evaluation import let
 from dishlake.llm.corpus import KEY, attach, keyed, stage
 from dishlake.llm.spans import Detector, matches, placeholder, replace_spans, span
 from dishlake.operators.joins import lookup
@@ -29,7 +29,7 @@ GENERALISED, REDACTED = "generalised", "redacted"
 # A term is generalised to this many letters and an ellipsis, as a postcode is to its region.
 STEM_LETTERS = 2
 
-_TERM = Detector("term", r"[\p{L}\p{M}\p{N}]++")
+_TERM = Detector("term", r"[\p{L}\p{M}\p{N}]+")
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -53,6 +53,7 @@ DETECTORS = (
     Detector(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        literal="@",
     ),
     Detector(
         "ip",
@@ -61,7 +62,10 @@ DETECTORS = (
     ),
     Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
     Detector(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15)
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        lambda match: F.length(_digits(match)).between(9, 15),
+        literal="+",
     ),
 )
 
@@ -135,14 +139,13 @@ def _with_mentions(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     def of(rank: int, detector: Detector) -> Column:
         def mention(at: Column) -> Column:
             spelling = F.lower(F.regexp_replace(at.value, "[ ()-]", ""))
-            entity = F.xxhash64(F.lit(detector.kind), spelling)
-            return span(at.start, F.lit(rank), at.end, F.lit(detector.kind)).withField("entity", entity)
+            placed = span(at.start, F.lit(rank), at.end, F.lit(detector.kind))
+            return placed.withField("entity", F.xxhash64(F.lit(detector.kind), spelling))
 
         return F.transform(matches(F.col("text"), detector), mention)
 
     def names_any(detector: Detector) -> Column:
-        found = F.regexp_extract_all("text", F.lit(detector.pattern), 0)
-        return F.exists(found, lambda value: detector.accepts(value))
+        return F.exists(detector.matched_texts(F.col("text")), lambda value: detector.accepts(value))
 
     naming = docs.where(F.greatest(F.lit(False), *map(names_any, detectors)))
     distinct = naming.groupBy(*KEY, "text").agg(F.count("*").alias("copies"))
@@ -185,11 +188,11 @@ def _disclosing_forms(
     together = stage(together, "co-occurrences")
     named = mentions.select(*KEY, "copies", "entity").distinct()
     entities = named.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    spelled = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM.pattern), 0))
-    used = docs.select(F.explode(_forms(F.transform(spelled, lambda t: F.lower(t)))).alias("form"))
-    forms = used.groupBy("form").agg(F.count("*").alias("n_form"))
+    used = docs.select(F.explode(_forms(_TERM.matched_texts(F.lower("text")))).alias("form"))
+    forms = used.groupBy(F.xxhash64("form").alias("form_hash")).agg(F.count("*").alias("n_form"))
 
-    counts = lookup(together, forms, "form", spread_by="entity")
+    counts = together.withColumn("form_hash", F.xxhash64("form"))
+    counts = lookup(counts, forms, "form_hash", spread_by="entity")
     counts = lookup(counts, entities, "entity", spread_by="form", key_source=together)
     information = F.log(docs.count() / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_form"))

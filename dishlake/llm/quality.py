@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.columns import let, shingles, words_of
-from dishlake.llm.corpus import KEY, attach, keyed, stage
+from dishlake.functions.evaluation import let
+from dishlake.llm.corpus import KEY, attach, keyed, stage, words_of
 from dishlake.llm.label_model import fit_label_model
 
 REPEAT_WINDOW = 5
@@ -30,6 +30,14 @@ STOP_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur au pas",
 }
 
+_COUNTED = {
+    "n_symbols": r"[#*$%&|<>]",
+    "n_capitals": r"\p{Lu}",
+    "n_non_letters": r"[^\s\p{L}\p{M}]",
+    "n_odd_words": r"""(?:[^\s\p{L}\p{M}.,;:!?'"’“”«»()-]|[,;:!?]{2})\S*""",
+    "n_sentence_lines": r"""[.!?。]["'”»)]?[^\S\n]*+(?:\n|\z)""",
+}
+
 
 class Rule(NamedTuple):
     """SQL conditions on the signals, under which a rule votes. Otherwise it abstains."""
@@ -42,7 +50,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
     Rule("plain_words", bad="n_odd_words > 0.3 * n_words", good="n_odd_words < 0.15 * n_words"),
-    Rule("letters", bad="n_non_letters > 0.25 * word_chars", good="n_non_letters < 0.1 * word_chars"),
+    Rule("letters", bad="n_non_letters > word_chars / 4", good="n_non_letters < word_chars / 10"),
     Rule("stop_words", bad="n_stop_words < 2 AND n_words >= 50", good="n_stop_words >= 4"),
     Rule("sentences", bad="n_lines >= 3 AND n_sentence_lines < 0.2 * n_lines"),
     Rule("capitals", bad="n_capitals > 0.5 * word_chars"),
@@ -91,36 +99,30 @@ def text_signals(text: Column) -> Column:
     ``n_stop_words`` counts each stop word once.
     """
 
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    def of(words: Column, lines: Column) -> Column:
+    def of(words: Column, lines: Column, marked: Column) -> Column:
         stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
-        characters = F.length(F.array_join(words, ""))
         signals = {
             "n_words": F.size(words),
-            "word_chars": characters,
-            "n_symbols": occurrences(r"[#*$%&|<>]"),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(shingles(words, REPEAT_WINDOW), _words_in_repeats),
-            "n_lines": F.size(lines),
-            "n_sentence_lines": occurrences(r"""[.!?。]["'”»)]?[^\S\n]*+(?:\n|\z)"""),
-            "n_odd_words": occurrences(r"""(?:[^\s\p{L}\p{M}.,;:!?'"’“”«»()-]|[,;:!?]{2})\S*+"""),
-            "n_non_letters": occurrences(r"[^\s\p{L}\p{M}]"),
-            "n_capitals": occurrences(r"\p{Lu}"),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_repeat_words": _words_in_repeats(words),
             "n_stop_words": F.size(F.array_intersect(words, F.lit(stop_words))),
-        }
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        } | {name: F.regexp_count(marked, F.lit(pattern)) for name, pattern in _COUNTED.items()}
         return F.struct(*(value.cast("bigint").alias(name) for name, value in signals.items()))
 
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(words_of(text), lambda words: let(all_lines, lambda lines: of(words, lines)))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    # Each word from its first character that is no small letter: a tenth of ordinary prose.
+    marked = F.array_join(F.regexp_extract_all(text, F.lit(r"[\p{Ll} ]*(\S*\s*)"), 1), "")
+    parts = F.struct(words_of(text).alias("words"), lines.alias("lines"), marked.alias("marked"))
+    return let(parts, lambda split: of(split.words, split.lines, split.marked))
 
 
-def _words_in_repeats(windows: Column) -> Column:
+def _words_in_repeats(words: Column) -> Column:
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
             before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry.words == before.words) | (entry.words == after.words)
+            return (entry.phrase == before.phrase) | (entry.phrase == after.phrase)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
@@ -128,8 +130,16 @@ def _words_in_repeats(windows: Column) -> Column:
         added = F.transform(
             starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
         )
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
-
-    placed = F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+
+    def placed(window: Column, i: Column) -> Column:
+        phrase = F.concat_ws(" ", *(window[name] for name in shifted))
+        return F.struct(phrase.alias("phrase"), i.alias("start"))
+
+    count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    shifted = {f"w{i}": F.slice(words, i + 1, count) for i in range(REPEAT_WINDOW)}
+    windows = F.arrays_zip(*(column.alias(name) for name, column in shifted.items()))
+    # Most texts repeat nothing, which their hashes prove without a sort.
+    all_differ = F.size(F.array_distinct(F.transform(windows, lambda w: F.xxhash64(w)))) == count
+    ordered = F.sort_array(F.transform(windows, placed))
+    return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from dishlake.llm import pii, secret_scan
 from dishlake.llm.bpe import Vocabulary, encode_documents
-from dishlake.llm.columns import whole_text, words_of
-from dishlake.llm.corpus import read_table
+from dishlake.llm.corpus import read_table, whole_text, words_of
 from dishlake.llm.embedding_dedup import near_duplicate_vectors
 from dishlake.llm.maxent import score_documents, train_language_model
 from dishlake.llm.mixing import mix_sources

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.llm.arrays import flat_bytes, lists, run_bounds
-from dishlake.llm.columns import whole_text
-from dishlake.llm.corpus import attach, bound_arrow_batches, document_key, keyed, stage
+from dishlake.llm.corpus import attach, bound_arrow_batches, document_key, keyed, stage, whole_text
 from dishlake.llm.spans import Detector, find_spans, replace_spans
 from dishlake.llm.trigram_queries import ALWAYS, Condition, trigram_condition
 

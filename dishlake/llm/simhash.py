@@ -15,21 +15,32 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, count
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from dishlake.llm.arrays import list_bounds, run_bounds, slices, unite, whole_groups
-from dishlake.llm.columns import ascii_lower, let, shingles, words_of
+from xxhash import xxh64_intdigest
+
+from dishlake.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    ranges,
+    run_bounds,
+    slices,
+    unite,
+    whole_groups,
+)
 from dishlake.llm.corpus import KEY, attach, bound_arrow_batches, keyed, stage
 from dishlake.llm.groups import gathered, in_tiles, with_components
+from dishlake.llm.minimisers import WordUnits
 from dishlake.operators.joins import lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
+HASH_SEED = 42
 TILE_POINTS = 512
 
 _SEGMENTS = 32
@@ -38,7 +49,7 @@ _LOW_BITS = 0x5555555555555555
 _SAME_COUNT = 3 / 8
 # Shuffling a point costs about as much as comparing this many pairs.
 _PAIRS_PER_ROW = 200
-_CACHED_HASHES = 1 << 15
+_CACHED_BYTES = 1 << 18
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -47,17 +58,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     A bit is set if it is set in over half of the XXH64 hashes of the text's shingles, with A-Z
     lower-cased. A shorter text is one shingle, and a text without words has fingerprint zero.
     """
-
-    def hashes(words: Column) -> Column:
-        short = F.size(words).between(1, shingle_words - 1)
-        whole = F.array(F.array_join(words, " "))
-        texts = F.when(short, whole).otherwise(shingles(words, shingle_words))
-        return F.transform(texts, lambda shingle: F.xxhash64(shingle))
-
     bound_arrow_batches(docs.sparkSession)
-    hashed = let(words_of(ascii_lower(F.col("text"))), hashes).alias("hashes")
     ddl = "doc_id bigint, text_hash bigint, fingerprint bigint"
-    return keyed(docs).select(*KEY, hashed).mapInArrow(_majority_bits, ddl)
+    return keyed(docs).mapInArrow(partial(_fingerprint_batches, width=shingle_words), ddl)
 
 
 def near_duplicate_groups(
@@ -141,20 +144,33 @@ def _grid_masks(bands: int, distance: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in unsigned]
 
 
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
-        bounds = list_bounds(batch["hashes"])
+        texts = pc.ascii_lower(batch["text"])
         prints = np.zeros(batch.num_rows, np.uint64)
-        for some in slices(bounds, _CACHED_HASHES):
-            own = bounds[some.start : some.stop + 1]
-            values, sizes = np.append(hashes[own[0] : own[-1]], np.uint64(0)), np.diff(own)
-            for bit in np.arange(64, dtype=np.uint64):
-                votes = np.add.reduceat(values >> bit & np.uint64(1), own[:-1] - own[0])
-                prints[some] |= ((2 * votes > sizes) & (sizes > 0)).astype(np.uint64) << bit
+        for some in slices(flat_bytes(texts)[1], _CACHED_BYTES):
+            prints[some] = _majority_bits(*_shingle_hashes(WordUnits(texts[some]), width))
         yield batch.select(KEY).append_column("fingerprint", pa.array(prints.view(np.int64)))
 
 
+def _shingle_hashes(words: WordUnits, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, and how many each text has."""
+    lengths = np.diff(words.bounds)
+    counts = np.maximum(lengths - width + 1, lengths > 0)
+    starts = ranges(words.bounds[:-1], counts)
+    shingles = words.packed(starts, starts + np.minimum(lengths, width).repeat(counts))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64), counts
+
+
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    prints, worded = np.zeros(len(counts), np.uint64), counts.nonzero()[0]
+    starts, half = bounds_of(counts)[worded], counts[worded] // 2
+    for bit in np.arange(64, dtype=np.uint64):
+        votes = np.add.reduceat(hashes >> bit & np.uint64(1), starts)
+        prints[worded] |= (votes > half).astype(np.uint64) << bit
+    return prints
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile"):
         nodes = batch["node"].to_numpy()

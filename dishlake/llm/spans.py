@@ -12,19 +12,26 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dishlake.llm.columns import joined_range, let, running
+from dishlake.functions.arrays import joined_range, running
+from dishlake.functions.evaluation import let
 
 
 class Detector(NamedTuple):
     """A Java ``pattern`` that never matches the empty string, and a test of the matched text.
 
     Matches are leftmost and do not overlap. One that fails the test is dropped, and its text is
-    not searched again.
+    not searched again. Texts that lack the ``literal``, which every match holds, are not searched.
     """
 
     kind: str
     pattern: str
     accepts: Callable[[Column], Column] = lambda match: F.lit(True)
+    literal: str = ""
+
+    def matched_texts(self, text: Column) -> Column:
+        """The text of every match, accepted or not."""
+        found = F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        return F.when(text.contains(self.literal), found).otherwise(F.array())
 
 
 def span(start: Column, rank: Column, end: Column, kind: Column) -> Column:
@@ -54,7 +61,7 @@ def matches(text: Column, detector: Detector) -> Column:
         located = let(running(steps, lambda a, b: a + b), with_ends)
         return F.when(wanted, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), placed)
+    return let(detector.matched_texts(text), placed)
 
 
 def find_spans(

@@ -16,9 +16,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.arrays import joined_range
+from dishlake.functions.evaluation import let
 from dishlake.llm.arrays import run_bounds
-from dishlake.llm.columns import joined_range, let, whole_text, words_of
-from dishlake.llm.corpus import attach
+from dishlake.llm.corpus import attach, whole_text, words_of
 from dishlake.llm.minimisers import WordUnits
 from dishlake.llm.passages import Scheme, between, repeated_spans, spans_of, total_length
 

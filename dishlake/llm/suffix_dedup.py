@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.evaluation import let
 from dishlake.llm.arrays import eight_bytes, low_bytes, run_bounds
-from dishlake.llm.columns import let, whole_text
-from dishlake.llm.corpus import attach
+from dishlake.llm.corpus import attach, whole_text
 from dishlake.llm.minimisers import ByteUnits
 from dishlake.llm.passages import Scheme, between, repeated_spans, spans_of, total_length
 from dishlake.llm.suffix_array import suffix_arrays
