@@ -1,67 +1,78 @@
 """First come, first served, where a claimant needs all of its resources or takes none.
 
 A claimant that is refused frees its resources for later ones, so one decision can depend on a
-long chain of earlier ones. Spark settles everything that does not: resources with a single
-claimant, and claimants that are first in line everywhere. Chains are inherently sequential, and
-are walked from their start, at most ``step`` contested claims at a time.
+long chain of earlier ones. A range sort cuts the queue of claimants into blocks, and each task
+walks its own block in order. It settles everyone whose fate does not hang on an earlier block,
+which is all of the first block and usually most of the others. The rest go into another pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup
-from dishlake.operators.serial_ids import assign_serial_ids
-from dishlake.sources.literals import literal_frame
+from dishlake.operators.unions import union_all
 from dishlake.sources.scratch import materialize
 
-STEP = 100_000
 
-
-def refused_claimants(claims: DataFrame, step: int = STEP) -> DataFrame:
+def refused_claimants(claims: DataFrame) -> DataFrame:
     """Every ``claimant`` that wants a resource which an earlier, successful claimant took.
 
     ``claims`` has distinct rows of ``claimant``, a bigint that gives the order, and ``resource``.
     """
-
-    def frame(claimants: list[int]) -> DataFrame:
-        return literal_frame(claims.sparkSession, zip(claimants), "claimant bigint")
-
-    refused = frame([])
+    settled = []
     while True:
         contested = materialize(_contested(claims), "claims")
-        if contested.count() <= step:
-            return refused.unionByName(frame(_walk(_in_order(contested))[1]))
-
-        numbered = assign_serial_ids(contested, ["claimant", "resource"], 0, "position").rows
-        earliest = _in_order(numbered.where(F.col("position") <= step))
-        # The last claimant may have further claims beyond the rows taken.
-        walked, _ = _walk([row for row in earliest if row.claimant != earliest[-1].claimant])
-        first_everywhere = (
-            contested.groupBy("claimant")
-            .agg(F.bool_and(F.col("claimant") == F.col("first")).alias("unopposed"))
-            .where("unopposed")
-        )
-        winners = first_everywhere.select("claimant").unionByName(frame(walked)).distinct()
-        decided = materialize(_decided_by(contested, winners), "decided")
-        losers = decided.where(~F.col("won")).select("claimant")
-        refused = materialize(refused.unionByName(losers), "refused")
-        undecided = lookup(contested, decided, "claimant", "left_anti", spread_by="resource")
+        walked = materialize(_walk_blocks(contested), "walked")
+        if walked.where("won IS NULL").isEmpty():
+            return union_all([*settled, walked]).where("NOT won").select("claimant")
+        settled.append(materialize(_decided_by(contested, walked.where("won")), "decided"))
+        undecided = lookup(contested, settled[-1], "claimant", "left_anti", spread_by="resource")
         claims = undecided.drop("first")
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on resources that several want, with the ``first`` in line."""
-    queues = (
-        claims.groupBy("resource")
-        .agg(F.min("claimant").alias("first"), F.count("*").alias("length"))
-        .where(F.col("length") > 1)
+    """The claims on resources that several want, with the ``first`` in line.
+
+    All resources that just the same two claimants want count as one, so a very large claim that
+    is made twice comes down to two rows.
+    """
+    queues = claims.groupBy("resource").agg(
+        F.min("claimant").alias("first"), F.max("claimant").alias("last"), F.count("*").alias("n")
     )
-    return lookup(claims, queues.drop("length"), "resource", spread_by="claimant")
+    named = "IF(n = 2, concat(first, ' and ', last), concat('for ', resource)) AS resource"
+    wanted = lookup(claims, queues.where("n > 1"), "resource", spread_by="claimant")
+    return wanted.selectExpr("claimant", named, "first").distinct()
+
+
+def _walk_blocks(contested: DataFrame) -> DataFrame:
+    """Whether each claimant ``won``; null if that depends on an earlier block."""
+
+    # Defined in here so that it travels with the job, and executors need not have this package.
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claims = (claim for batch in batches for claim in zip(*batch.to_pydict().values()))
+        taken, in_doubt, outcomes = set(), set(), {}
+        for claimant, own in groupby(claims, itemgetter(0)):
+            wanted = {resource: first for _, resource, first in own}
+            outcomes[claimant] = None
+            if not taken.isdisjoint(wanted):
+                outcomes[claimant] = False
+            elif in_doubt.isdisjoint(wanted) and all(f in outcomes for f in wanted.values()):
+                outcomes[claimant] = True
+                taken.update(wanted)
+            else:
+                in_doubt.update(wanted)
+        columns = [pa.array(outcomes.keys(), pa.int64()), pa.array(outcomes.values(), pa.bool_())]
+        yield pa.record_batch(columns, ["claimant", "won"])
+
+    in_order = contested.repartitionByRange("claimant").sortWithinPartitions("claimant")
+    return in_order.mapInArrow(walk, "claimant bigint, won boolean")
 
 
 def _decided_by(claims: DataFrame, winners: DataFrame) -> DataFrame:
@@ -73,20 +84,3 @@ def _decided_by(claims: DataFrame, winners: DataFrame) -> DataFrame:
         .groupBy("claimant")
         .agg(F.bool_and(F.col("claimant") == F.col("owner")).alias("won"))
     )
-
-
-def _in_order(few_claims: DataFrame) -> list[Row]:
-    return sorted(few_claims.select("claimant", "resource").collect())
-
-
-def _walk(claims: list[Row]) -> tuple[list[int], list[int]]:
-    """The winners and the losers among claims sorted by claimant."""
-    taken, winners, losers = set(), [], []
-    for claimant, rows in groupby(claims, itemgetter(0)):
-        wanted = {row.resource for row in rows}
-        if taken.isdisjoint(wanted):
-            taken |= wanted
-            winners.append(claimant)
-        else:
-            losers.append(claimant)
-    return winners, losers

@@ -8,15 +8,16 @@ item, and is only asked whether it contains the sets that can still become frequ
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.operators.joins import lookup
+from dishlake.operators.joins import lookup, shuffle_partitions
 from dishlake.sources.scratch import materialize
 
 # A basket with more frequent items than this is wide.
 MAX_LISTED_ITEMS = 256
-_BLOCKS = 16
 _PAIR, _TRIPLE = ["a", "b"], ["a", "b", "c"]
 
 
@@ -34,17 +35,16 @@ def frequent_sets(
     items = materialize(_support(members, ["item"]).where(is_frequent), "items")
     baskets, wide = _split_by_width(members, items, max_listed_items)
 
-    listed_pairs = _pairs_of(baskets, "a", "b")
+    listed_pairs = _pairs_of(baskets)
     pairs = _support(listed_pairs, _PAIR)
     if wide is not None:
         unlisted = _pairs_common_in(wide, min_support)
         pairs = _with_wide_support(pairs, unlisted, wide, min_support)
     pairs = materialize(pairs.where(is_frequent), "pairs")
 
-    # Triples start from an item and two later ones that each form a frequent pair with it.
     partners = lookup(listed_pairs, pairs, _PAIR, "left_semi", spread_by="basket")
-    fans = _listed(partners.withColumnRenamed("b", "item"), ["basket", "a"], order="place")
-    triples = _support(_pairs_of(fans, "b", "c"), _TRIPLE)
+    fans = partners.groupBy("basket", "a").agg(F.collect_list("b").alias("later"))
+    triples = _support(_triples_of(fans), _TRIPLE)
     if wide is not None:
         unlisted = _triangles(pairs.where(F.col("wide_support") >= min_support))
         triples = _with_wide_support(triples, unlisted, wide, min_support)
@@ -72,21 +72,33 @@ def _split_by_width(
     def of_wide_baskets(how: str) -> DataFrame:
         return lookup(kept, wide, "basket", how, spread_by="item", key_source=members)
 
-    lists = materialize(_listed(of_wide_baskets("left_anti"), ["basket"], "support"), "baskets")
+    lists = materialize(_listed(of_wide_baskets("left_anti")), "baskets")
     return lists, None if wide.isEmpty() else materialize(of_wide_baskets("left_semi"), "wide")
 
 
-def _listed(rows: DataFrame, key: list[str], order: str) -> DataFrame:
-    """The ordered ``items`` of each group with several. No group here exceeds the listing limit."""
-    items = F.sort_array(F.collect_list(F.struct(order, "item")))["item"].alias("items")
-    return rows.groupBy(*key).agg(items).where(F.size("items") > 1)
+def _listed(rows: DataFrame) -> DataFrame:
+    """The ordered ``items`` of each basket with several. None here exceeds the listing limit."""
+    items = F.sort_array(F.collect_list(F.struct("support", "item")))["item"].alias("items")
+    return rows.groupBy("basket").agg(items).where(F.size("items") > 1)
 
 
-def _pairs_of(lists: DataFrame, first: str, second: str) -> DataFrame:
-    """Each item of a list with each later one, and the ``place`` of that among the later ones."""
+def _pairs_of(baskets: DataFrame) -> DataFrame:
+    """Each item ``a`` of a basket with each later one, ``b``."""
     later = F.slice("items", F.col("index") + 2, F.size("items"))
-    firsts = lists.select("*", F.posexplode("items").alias("index", first))
-    return firsts.select("*", F.posexplode(later).alias("place", second)).drop("items", "index")
+    firsts = baskets.select("*", F.posexplode("items").alias("index", "a"))
+    return firsts.select("basket", "a", F.explode(later).alias("b"))
+
+
+def _triples_of(fans: DataFrame) -> DataFrame:
+    """The triples of each basket whose three pairs are all frequent. No other is ever formed.
+
+    ``fans`` has the ``later`` items of a basket that make a frequent pair with its item ``a``.
+    """
+    by_item = F.map_from_entries(F.collect_list(F.struct("a", "later"))).alias("fans")
+    firsts = fans.groupBy("basket").agg(by_item).select("*", F.explode("fans").alias("a", "later"))
+    seconds = firsts.withColumn("b", F.explode("later"))
+    closing = F.array_intersect("later", F.try_element_at("fans", "b"))
+    return seconds.select(*_PAIR, F.explode(closing).alias("c"))
 
 
 def _with_wide_support(
@@ -101,7 +113,7 @@ def _with_wide_support(
     # A set gains at most one from each wide basket that holds its rarest item.
     with_room = lookup(listed, holding("a").groupBy("a").count(), "a", spread_by=key)
     hopeful = with_room.where(F.col("support") + F.col("count") >= min_support).select(*key)
-    found = _blocked_join(hopeful.union(unlisted).distinct(), holding("a"), "a", key)
+    found = _blocked_join(hopeful.union(unlisted).distinct(), holding("a"), "a")
     found = probes = materialize(found, "probes")
     for member in key[1:]:
         on = ["basket", member]
@@ -120,22 +132,29 @@ def _pairs_common_in(wide: DataFrame, min_support: int) -> DataFrame:
     common = wide.groupBy("item").count().where(F.col("count") >= min_support)
     members = lookup(wide, common, "item", "left_semi", spread_by="basket")
     left, right = (members.select("basket", F.struct("support", "item").alias(m)) for m in _PAIR)
-    meeting = _blocked_join(left, right, "basket", ["a"]).where("a < b")
+    meeting = _blocked_join(left, right, "basket").where("a < b")
     return meeting.selectExpr("a.item AS a", "b.item AS b")
 
 
 def _triangles(pairs: DataFrame) -> DataFrame:
     """The triples whose three pairs are all among ``pairs``."""
-    paths = _blocked_join(pairs.select(*_PAIR), pairs.selectExpr("a", "b AS c"), "a", ["b"])
+    paths = _blocked_join(pairs.select(*_PAIR), pairs.selectExpr("a", "b AS c"), "a")
     closing = pairs.selectExpr("a AS b", "b AS c")
     return lookup(paths, closing, ["b", "c"], "left_semi", spread_by="a").select(*_TRIPLE)
 
 
-def _blocked_join(left: DataFrame, right: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
-    """A join with many rows per key on both sides, in which each key is split over tasks."""
-    dealt = left.withColumn("block", F.pmod(F.hash(*spread_by), F.lit(_BLOCKS)))
-    copies = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
-    return dealt.join(copies, [key, "block"]).drop("block")
+def _blocked_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A join with many rows per key on both sides, in which each key is split over all tasks.
+
+    The tasks form a square. A left row goes to one of its rows, a right row to one of its columns.
+    """
+    side = math.ceil(math.sqrt(shuffle_partitions(left)))
+
+    def placed(rows: DataFrame, own: str, every: str) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(side)).cast("int"))
+        return dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+
+    return placed(left, "y", "x").join(placed(right, "x", "y"), [key, "x", "y"]).drop("x", "y")
 
 
 def _with_lift(sets: DataFrame, items: DataFrame, basket_count: Column) -> DataFrame:

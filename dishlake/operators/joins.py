@@ -8,7 +8,10 @@ for example, when the other side was just aggregated. ``lookup`` works in all of
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ MAX_SALTS = 4096
 _SALT = "_salt"
 _BYTES_PER_KEY = 16
 
+_sampling = threading.Lock()
 log = logging.getLogger(__name__)
 
 
@@ -52,7 +56,7 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = min(4 * _shuffle_partitions(rows), MAX_SALTS)
+    salts = min(4 * shuffle_partitions(rows), MAX_SALTS)
     log.info("spreading %d hot values of %s over %d salts", len(hot), ", ".join(keys), salts)
     typed_keys = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in source.select(*keys).dtypes)
     is_hot = F.expr(f"xxhash64({typed_keys}) IN ({', '.join(f'{value}L' for value in hot)})")
@@ -80,17 +84,36 @@ def prefilter(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
     return in_range
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that alone would fill half a shuffle partition, null included."""
-    share = max(MIN_HOT_SHARE, 0.5 / _shuffle_partitions(rows))
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, ...]:
+    """The hashes of the keys that alone would fill half a shuffle partition, null included.
+
+    The answer is remembered, so all joins on the same column of a table share one sample.
+    """
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    plan = hashes._jdf.queryExecution().optimizedPlan()
+    column = _KeyColumn(plan.semanticHash(), _input_bytes(rows), hashes)
+    with _sampling:
+        return _sample_hot_keys(column, max(MIN_HOT_SHARE, 0.5 / shuffle_partitions(rows)))
+
+
+@dataclass(frozen=True)
+class _KeyColumn:
+    """Key hashes, known again by their optimised plan and the size of its input."""
+
+    plan_hash: int
+    input_bytes: int
+    hashes: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=256)
+def _sample_hot_keys(column: _KeyColumn, share: float) -> tuple[int, ...]:
+    counts = column.hashes.sample(SAMPLE_FRACTION, seed=0).groupBy("key_hash").count()
     sampled = counts.agg(F.sum("count")).scalar()
     hot = counts.where(F.col("count") >= F.greatest(sampled * share, F.lit(MIN_HOT_SAMPLES)))
-    return sorted(row.key_hash for row in hot.collect())
+    return tuple(sorted(row.key_hash for row in hot.collect()))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -110,6 +133,9 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 def _reads_little(rows: DataFrame) -> bool:
     """Whether all the input behind these rows is too small to overload a task."""
+    return _input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def _input_bytes(rows: DataFrame) -> int:
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (scans.apply(i).computeStats().sizeInBytes() for i in range(scans.size()))
-    return sum(int(str(size)) for size in sizes) <= _broadcast_threshold(rows)
+    return sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
