@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup
-from dishlake.operators.serial_ids import assign_serial_ids
 from dishlake.plans.items import ITEM_KEY, all_items, item_kind, linked_items
 from dishlake.sources.scratch import materialize
 from dishlake.sources.tables import Source, open_tables
 
-# The model knows the most frequent words, which bounds it at 256 kB per category.
-VOCABULARY = 1 << 15
 SMOOTHING = 0.5
 HELD_OUT_ONE_IN = 5
 
+# A word that every item has and no text gives. Its counts are those of the categories themselves.
+_ANY = "ANY"
+
 
 def item_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Every item with its predicted ``category_id`` and its ``split``.
@@ -35,30 +32,49 @@ def item_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     words = described.hint("rebalance").select(*key, "split", _words().alias("words"))
     items = materialize(words.fillna("unlabelled", "split"), "words")
 
-    training = links.where(~held_out)
-    categories = training.select("category_id").distinct()
-    labels, label_count = assign_serial_ids(categories, ["category_id"], 0, "label")
-    if label_count:
-        labelled = lookup(training, labels, "category_id", spread_by="item_id")
-        examples = items.join(labelled, key).select("words", "label")
-        model = _classifier().fit(materialize(examples, "examples"))
-        scored = model.transform(items).withColumn("label", F.col("prediction").cast("long"))
-        predicted = lookup(scored, labels, "label", "left", spread_by="item_id")
-    else:
-        predicted = items.withColumn("category_id", F.lit(None).cast("long"))
+    examples = items.join(links.where(~held_out), key)
+    counts = examples.select(F.explode("words").alias("word"), "category_id")
+    counts = materialize(counts.groupBy("word", "category_id").count(), "counts")
+    predicted = items.join(_likeliest_categories(items, counts), key, "left")
     return predicted.select(item_kind().alias("kind"), "item_id", "split", "category_id")
 
 
-def _classifier() -> Pipeline:
-    words = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True
+def _likeliest_categories(items: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score by join and sum, from the ``count`` of each word in each category that has it.
+
+    Every known word of an item costs a category what an unseen word would, and the words that the
+    category has seen win some of that back. So the model is a sparse table of any size.
+    """
+    key, is_word = list(ITEM_KEY), F.col("word") != _ANY
+    vocabulary = counts.where(is_word).select("word").distinct().count()
+    unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary))
+    costs = counts.where(is_word).groupBy("category_id").agg(unseen.alias("cost"))
+    gain = F.when(is_word, F.log1p(F.col("count") / SMOOTHING)).otherwise(F.log("count"))
+    # Sums of decimals do not depend on their order. A word counts as known on one of its rows.
+    first = F.row_number().over(Window.partitionBy("word").orderBy("category_id")) == 1
+    model = counts.select(
+        "word",
+        "category_id",
+        gain.cast("decimal(8,5)").alias("gain"),
+        (is_word & first).alias("known"),
+    )
+
+    uses = items.select(*key, F.explode("words").alias("word"))
+    sums = (
+        lookup(uses, materialize(model, "model"), "word", spread_by=key)
+        .groupBy(*key, "category_id")
+        .agg(F.sum("gain").alias("gain"), F.count_if("known").alias("known"))
+    )
+    scored = lookup(sums, materialize(costs, "costs"), "category_id", spread_by=key).withColumn(
+        "score", F.col("gain") + F.col("cost") * F.sum("known").over(Window.partitionBy(*key))
     )
-    return Pipeline(stages=[words, NaiveBayes(smoothing=SMOOTHING)])
+    best = F.max_by("category_id", F.struct("score", "category_id"))
+    return scored.groupBy(*key).agg(best.alias("category_id"))
 
 
 def _words() -> Column:
-    """The kind, the words of the name and the whole ingredients, all in lower case."""
+    """The kind, the words of the name and the whole ingredients, in lower case and each once."""
     name = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     # Splitting at the comma leaves a space before each ingredient, which no word of a name has.
     ingredients = F.split(F.concat_ws("", F.lit(" "), F.lower("ingredients")), ",")
-    return F.concat(F.array(F.upper(item_kind())), name, ingredients)
+    return F.array_distinct(F.concat(F.array(F.lit(_ANY), F.upper(item_kind())), name, ingredients))

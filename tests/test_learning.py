@@ -13,7 +13,7 @@ from dishlake.learning.demand import order_demand_forecast
 from dishlake.learning.item_categories import item_category_prediction
 from dishlake.learning.payment_risk import payment_failure_scores
 from dishlake.learning.recommendations import MARKET_WEIGHT, dish_recommendations
-from dishlake.sources.tables import open_tables
+from dishlake.sources.tables import Tables, open_tables
 from dishlake.sql_equivalents import sql_for
 from tests.support import duckdb_over, make_tables, read_rows, values
 
@@ -106,6 +106,21 @@ def test_held_out_items_get_their_category(spark, sizeable_export):
     assert np.mean(right) >= 0.75
 
 
+def test_even_the_rarest_words_of_a_large_vocabulary_count(spark):
+    family = "id DIV 5"
+    words = ", ".join(f"concat('{letter}', {family})" for letter in "abcdefghij")
+    items = spark.range(40_000)
+    t = Tables.of(
+        spark,
+        dishes=items.selectExpr("id", f"concat_ws(' ', {words}) AS name", "'' AS ingredients"),
+        categories_to_targets=items.selectExpr(
+            "id AS dish_id", "BIGINT(NULL) AS commodity_id", f"{family} % 20 AS category_id"
+        ),
+    )
+    predicted = item_category_prediction(spark, t)
+    assert predicted.where("category_id = item_id DIV 5 % 20").count() == 40_000
+
+
 def test_held_out_categories_are_never_learnt(spark):
     def predictions(*links):
         rows = [{"dish_id": dish, "category_id": category} for dish, category in links]
@@ -136,6 +151,17 @@ def test_clusters_are_tight(spark, sizeable_export):
     assert ((points - centres[cluster]) ** 2).sum() <= 0.3 * (points**2).sum()
 
 
+def test_customers_that_barely_differ_still_fill_all_clusters(spark):
+    t = make_tables(
+        spark,
+        users=[{}] * 201,
+        dishes=[{"cost": 5000 + n} for n in range(200)],
+        delivery_orders=[{"user_id": n + 1, "ordered_at": "2024-12-01"} for n in range(201)],
+        orders_composition=[{"order_id": n + 1, "dish_id": n + 1} for n in range(200)],
+    )
+    assert set(values(user_clusters(spark, t), "cluster")) == set(range(5))
+
+
 @pytest.mark.parametrize("users", [1, 3])
 def test_identical_users_share_a_cluster(spark, users):
     orders = [{"user_id": n + 1, "ordered_at": "2025-01-02"} for n in range(users)]
