@@ -1,10 +1,10 @@
-"""One profile per customer, and the groups of accounts that share saved details."""
+"""One profile per customer, their cohorts, and the groups of accounts that share saved details."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dishlake.defaults import AS_OF
@@ -59,6 +59,47 @@ def user_profiles(
     return publish(profiles, output, "user_profiles")
 
 
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of each month's new customers order again in each later month, and for how much.
+
+    A user's cohort is the month of their first dated order. Every cohort has a row for each month
+    up to the last in which anyone ordered, idle ones included. ``retention`` is the share of the
+    ``cohort_users`` that are ``active_users``, and ``cumulative_sales`` runs through the month.
+    """
+    t = open_tables(spark, source)
+    # One row per user and month, so the window below is short however much a user orders.
+    months = (
+        sales.priced_orders(t)
+        .where(F.col("ordered_at").isNotNull())
+        .groupBy("user_id", calendar.first_of_month("ordered_at").alias("month"))
+        .agg(F.count("*").alias("order_count"), F.sum("total").alias("sales"))
+        .join(_user_ids(t), "user_id", "left_semi")
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    )
+    sums = (F.sum(name).alias(name) for name in ("order_count", "sales"))
+    active = months.groupBy("cohort", "month").agg(F.count("*").alias("active_users"), *sums)
+    active = materialize(active, "cohorts")
+
+    cohorts = active.where("cohort = month").select(
+        "cohort",
+        F.col("active_users").alias("cohort_users"),
+        active.agg(F.max("month")).scalar().alias("last_month"),
+    )
+    followed = F.expr("sequence(cohort, last_month, INTERVAL 1 MONTH)")
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    return (
+        cohorts.select("*", F.posexplode(followed).alias("months_since", "month"))
+        .join(active, ["cohort", "month"], "left")
+        .fillna(0)
+        .select(
+            F.col("cohort").cast("timestamp_ntz").alias("cohort_month"),
+            *("months_since", "cohort_users", "active_users"),
+            (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+            *("order_count", "sales", F.sum("sales").over(so_far).alias("cumulative_sales")),
+        )
+    )
+
+
 def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Every user with the lowest id (``group_id``) and the size of their group.
 

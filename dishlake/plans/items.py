@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.operators.joins import lookup
 from dishlake.sources.tables import Tables
 
 # The id comes first because Spark sorts fastest when the first column tells rows apart.
@@ -36,5 +37,19 @@ def linked_items(links: DataFrame, owner: str) -> DataFrame:
     return by_named_item(links).select(*ITEM_KEY, owner).distinct()
 
 
+def dish_links(t: Tables) -> DataFrame:
+    """Each ``link_id`` with its ``dish_id`` and ``cost``, and its ``category_id`` and ``name``.
+
+    An export holds all of that in its dishes, so there it takes one scan and no join.
+    """
+    if t.export:
+        return t.export.dish_links()
+    links = t["categories_to_targets"].selectExpr("id AS link_id", "dish_id", "category_id")
+    costs = t["dishes"].selectExpr("id AS dish_id", "cost")
+    names = t["categories"].selectExpr("id AS category_id", "name")
+    priced = lookup(links, costs, "dish_id", spread_by="link_id")
+    return lookup(priced, names, "category_id", spread_by="link_id", key_source=links)
+
+
 def item_kind() -> Column:
     return F.when(F.col("is_dish"), "dish").otherwise("commodity")

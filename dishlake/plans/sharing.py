@@ -18,7 +18,7 @@ class SharingTables(Tables):
     """Tables for a run of many jobs, in which each ``shareable`` fragment is written down once."""
 
     def __init__(self, tables: Tables):
-        super().__init__(tables.__getitem__)
+        super().__init__(tables.__getitem__, tables.export)
         self._fragments: dict[Fragment, DataFrame] = {}
         self._locks: dict[Fragment, threading.Lock] = {}
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dishlake.defaults import AS_OF
 from dishlake.functions.calendar import days_before
 from dishlake.operators.absence import Method, without_matches
-from dishlake.operators.joins import lookup
+from dishlake.operators.joins import lookup, prefilter
 from dishlake.plans import sales
 from dishlake.plans.entities import shown
 from dishlake.sources.tables import Source, Tables, open_tables
@@ -46,8 +46,8 @@ def unordered_dishes_intent(
     """One supplier's dishes that nobody ordered since ``days`` before ``as_of``."""
     t = open_tables(spark, source)
     menu = shown(t, "dishes").where(F.col("supplier_id") == supplier_id)
-    ordered = _recent(t, sales.lines_naming_dish(t), as_of, days).select("dish_id")
-    return without_matches(menu, ordered, method)
+    lines = prefilter(sales.lines_naming_dish(t), menu.selectExpr("id AS dish_id"), "dish_id")
+    return without_matches(menu, _recent(t, lines, as_of, days).select("dish_id"), method)
 
 
 def unordered_dishes_except(

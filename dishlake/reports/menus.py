@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dishlake.functions import means
 from dishlake.plans import sales
 from dishlake.plans.entities import with_figures
-from dishlake.plans.items import all_items
+from dishlake.plans.items import all_items, dish_links
 from dishlake.sources.tables import Source, Tables, open_tables
 
 
@@ -75,20 +75,18 @@ def large_expensive_categories(spark: SparkSession, source: Source, dishes: int
     t = open_tables(spark, source)
     linked_cost = F.col("cost").cast("decimal(19,0)") * F.col("links")
     mean = F.col("mean")
-    categories = (
-        t["categories_to_targets"]
-        .groupBy("dish_id", "category_id")
+    return (
+        dish_links(t)
+        .groupBy("dish_id", "cost", "category_id", "name")
         .agg(F.count("*").alias("links"))
-        .join(sales.dishes(t).select("dish_id", "cost"), "dish_id")
-        .groupBy("category_id")
+        .groupBy(F.col("category_id").alias("id"), "name")
         .agg(
             F.count("*").alias("dish_count"),
             means.exact_mean(F.sum(linked_cost), F.sum("links")).alias("mean"),
         )
         .where((F.col("dish_count") > dishes) & means.exceeds(mean, _overall_cost(t)))
-        .select("category_id", "dish_count", means.as_double(mean).alias("avg_category_cost"))
+        .select("id", "name", "dish_count", means.as_double(mean).alias("avg_category_cost"))
     )
-    return with_figures(t, "categories", categories)
 
 
 def suppliers_above_avg_rating(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,7 +16,7 @@ from dishlake.functions import calendar, means
 from dishlake.operators.joins import lookup
 from dishlake.plans import sales
 from dishlake.plans.entities import count_by, with_figures
-from dishlake.plans.items import all_items
+from dishlake.plans.items import all_items, dish_links
 from dishlake.sources.tables import Source, Tables, open_tables
 
 
@@ -66,12 +66,13 @@ def top_supplier_by_dishes(spark: SparkSession, source: Source) -> DataFrame:
 def top_category_by_dishes(spark: SparkSession, source: Source, k: int = 1) -> DataFrame:
     """The ``k`` categories with the most dish lines. A line counts once per link of its dish."""
     t = open_tables(spark, source)
-    ordered = (
-        lookup(t["categories_to_targets"], sales.units_per_dish(t), "dish_id", spread_by="id")
-        .groupBy("category_id")
+    return (
+        lookup(dish_links(t), sales.units_per_dish(t), "dish_id", spread_by="link_id")
+        .groupBy(F.col("category_id").alias("id"), "name")
         .agg(F.sum("units").alias("dishes_ordered"))
+        .orderBy(F.desc("dishes_ordered"), "id")
+        .limit(k)
     )
-    return with_figures(t, "categories", ordered).orderBy(F.desc("dishes_ordered"), "id").limit(k)
 
 
 def top_suppliers_by_item_rating(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
@@ -118,7 +119,7 @@ def lowest_sales_suppliers_intent(
     """The ``k`` suppliers with the lowest dish sales since a month before ``as_of``, 0 included."""
     t = open_tables(spark, source)
     recent = sales.orders(t).where(F.col("ordered_at") >= calendar.months_before(as_of, 1))
-    sold = sales.join_orders(t, sales.lines_naming_dish(t), recent.select("order_id"), "left_semi")
+    sold = sales.join_some_orders(t, sales.lines_naming_dish(t), recent[["order_id"]], "left_semi")
     return _lowest_sales(t, sales.dishes(t).join(count_by(sold, "dish_id", "units"), "dish_id"), k)
 
 

@@ -62,6 +62,11 @@ class Export:
                 rows = self._file(name)
         return rows.select(*TABLES[name].columns)
 
+    def dish_links(self) -> DataFrame:
+        """The category links of the dishes, from their file alone; see ``plans.items``."""
+        dishes = self._file("dishes").select(F.col("id").alias("dish_id"), "cost", "categories")
+        return dishes.select("dish_id", "cost", F.inline("categories"))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An exported table as a stream that picks up the files added to it."""
         reader = self.spark.readStream.schema(exported_struct(name))

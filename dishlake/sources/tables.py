@@ -13,9 +13,13 @@ from dishlake.sources.store import Store, is_store
 
 
 class Tables:
-    """The marketplace tables by name. Each is opened when first used: ``tables["users"]``."""
+    """The marketplace tables by name. Each is opened when first used: ``tables["users"]``.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    ``export`` is set if they are exactly the tables of that export.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], export: Export | None = None):
+        self.export = export
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
@@ -46,5 +50,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of an export folder, of a store folder, or of a bundle that is already open."""
     if isinstance(source, Tables):
         return source
-    holder = Store if is_store(spark, source) else Export
-    return Tables(holder(spark, str(source)).table)
+    if is_store(spark, source):
+        return Tables(Store(spark, str(source)).table)
+    export = Export(spark, str(source))
+    return Tables(export.table, export)
