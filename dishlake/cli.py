@@ -11,21 +11,25 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dishlake.defaults import SEED
+from dishlake.generation.database import generate_database
 from dishlake.generation.marketplace import generate
 from dishlake.generation.starter import starter_catalog
 from dishlake.integrity.deletes import CHANGES, delete_rows
+from dishlake.integrity.repair import repair_store
 from dishlake.jobs import all_jobs
 from dishlake.loading import bulk, transfer
 from dishlake.loading.catalog import read_catalog_files
 from dishlake.loading.importing import store_import
-from dishlake.loading.reset import reset_store
+from dishlake.loading.reset import reset_database, reset_store
 from dishlake.parallel import JobsFailed
 from dishlake.reports.sets import REPORT_SETS, run_report_sets
 from dishlake.schema import LOAD_RECORD_STRUCT, TABLES
 from dishlake.session import build_session
 from dishlake.sources.database import Database
+from dishlake.sources.database_tables import create_schema
 from dishlake.sources.store import Store, is_store
 from dishlake.streaming.runner import Pace
 
@@ -70,10 +74,7 @@ def _import(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _generate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Add dummy data to all tables of a store, creating it if need be."""
-    path = arguments.catalogs
-    catalogs = read_catalog_files(spark, path) if path else starter_catalog(spark)
-    store = Store(spark, arguments.store)
-    return generate(store, catalogs, arguments.size, arguments.seed, arguments.reset, arguments.now)
+    return generate(Store(spark, arguments.store), *_drawing(spark, arguments))
 
 
 def _reset(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -81,12 +82,26 @@ def _reset(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return reset_store(_existing_store(spark, arguments.store))
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Make a store that keeps every rule, setting aside the rows that do not."""
+    repairs = repair_store(spark, arguments.source, arguments.output)
+    return repairs.groupBy("table_name", "outcome").count().orderBy(1, 2)
+
+
+def _unused(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders that a store no longer needs, for a retention job to remove."""
+    for folder in _existing_store(spark, arguments.store).unlisted_folders():
+        print(folder)
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Bulk-load raw records into a store, each batch whole or not at all."""
     store = _existing_store(spark, arguments.store)
     records = spark.read.schema(LOAD_RECORD_STRUCT).parquet(arguments.records)
     bulk.load_records(store, records, load_time=arguments.now)
-    return store.read(bulk.LOADS).groupBy("target_table", "accepted").count().orderBy(1, 2)
+    loads = bulk.load_report(store).groupBy("target_table", "accepted")
+    records = (F.sum(name).alias(name) for name in ("records", "late_records"))
+    return loads.agg(F.count("*").alias("loads"), *records).orderBy(1, 2)
 
 
 def _delete(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -102,9 +117,25 @@ def _reports(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return run_report_sets(spark, source, output, arguments.as_of, arguments.sets)
 
 
-def _to_database(spark: SparkSession, arguments: Arguments) -> None:
-    """Copy all tables into a PostgreSQL database."""
-    transfer.export_to_database(spark, arguments.source, _database(arguments))
+def _create_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Create the tables that a PostgreSQL database lacks, with their constraints."""
+    create_schema(spark, _database(arguments))
+
+
+def _generate_database(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Add dummy data to all tables of a PostgreSQL database."""
+    return generate_database(_database(arguments), *_drawing(spark, arguments))
+
+
+def _reset_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Delete all rows of a PostgreSQL database, keeping its tables and id sequences."""
+    reset_database(spark, _database(arguments))
+
+
+def _to_database(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Repair all tables and load them into those of a PostgreSQL database."""
+    transfer.export_to_database(spark, arguments.source, _database(arguments), arguments.repaired)
+    return transfer.describe_database(spark, _database(arguments))
 
 
 def _from_database(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -134,6 +165,12 @@ def _existing_store(spark: SparkSession, location: str) -> Store:
     return Store(spark, location)
 
 
+def _drawing(spark: SparkSession, arguments: Arguments) -> tuple:
+    path = arguments.catalogs
+    catalogs = read_catalog_files(spark, path) if path else starter_catalog(spark)
+    return catalogs, arguments.size, arguments.seed, arguments.reset, arguments.now
+
+
 def _database(arguments: Arguments) -> Database:
     password = os.environ.get("PGPASSWORD")
     return Database.postgres(arguments.address, arguments.database, arguments.user, password)
@@ -155,13 +192,33 @@ def _parser() -> argparse.ArgumentParser:
 
     command("import", _import, "export", "store")
     command("reset", _reset, "store")
+    command("repair", _repair, "source", "output")
+    command("unused", _unused, "store")
+
+    def connecting(name: str, action: Callable, *positionals: str) -> argparse.ArgumentParser:
+        added = command(name, action, *positionals)
+        added.epilog = "The password is read from the environment variable PGPASSWORD."
+        added.add_argument("--address", required=True, help="host:port")
+        added.add_argument("--database", required=True)
+        added.add_argument("--user", required=True)
+        return added
 
-    generating = command("generate", _generate, "store")
-    generating.add_argument("--size", type=int, default=1000, help="units of 50 users, 300 orders")
-    generating.add_argument("--seed", type=int, default=SEED)
-    generating.add_argument("--reset", action="store_true", help="empty the store first")
-    generating.add_argument("--catalogs", help="JSON catalogue files; default: a built-in one")
-    for timed in (generating, command("load", _load, "records", "store")):
+    connecting("create-database", _create_database)
+    connecting("reset-database", _reset_database)
+    connecting("from-database", _from_database, "store")
+    exporting = connecting("to-database", _to_database, "source")
+    exporting.add_argument("--repaired", help="a folder in which to keep the repaired store")
+
+    generators = (
+        command("generate", _generate, "store"),
+        connecting("generate-database", _generate_database),
+    )
+    for drawing in generators:
+        drawing.add_argument("--size", type=int, default=1000, help="units of 50 users, 300 orders")
+        drawing.add_argument("--seed", type=int, default=SEED)
+        drawing.add_argument("--reset", action="store_true", help="empty all tables first")
+        drawing.add_argument("--catalogs", help="JSON catalogue files; default: a built-in one")
+    for timed in (*generators, command("load", _load, "records", "store")):
         timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now())
 
     deleting = command("delete", _delete, "source", "output")
@@ -172,15 +229,6 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     reporting.add_argument("--sets", type=int, nargs="+", choices=REPORT_SETS, default=REPORT_SETS)
 
-    for connecting in (
-        command("to-database", _to_database, "source"),
-        command("from-database", _from_database, "store"),
-    ):
-        connecting.epilog = "The password is read from the environment variable PGPASSWORD."
-        connecting.add_argument("--address", required=True, help="host:port")
-        connecting.add_argument("--database", required=True)
-        connecting.add_argument("--user", required=True)
-
     running = command("run", _run, "job", "source")
     running.add_argument("settings", nargs="*", metavar="name=value", help="the job's parameters")
     running.add_argument("--save", help="a new folder for the whole result, as Parquet")

@@ -9,11 +9,13 @@ judged, numbered and written together. Three further tables in the store keep th
 - ``rejected_records``: every other record, with the ``reason`` for its load and its own ``faults``.
 
 They are committed in the same step as the rows. A rerun skips the records they list, and so never
-loads a batch twice. A record that arrives after its load was decided is rejected as ``late``.
+loads a batch twice. A record that arrives after its load was decided is rejected as ``late``,
+which is logged and shown by ``load_report``.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
 
@@ -43,6 +45,8 @@ LOADS, LOADED, REJECTED = "loads", "loaded_records", "rejected_records"
 BOOKS = (LOADS, LOADED, REJECTED)
 LOAD_KEY = ["batch_id", "target_table"]
 
+log = logging.getLogger(__name__)
+
 
 def bulk_load_batches(spark: SparkSession, export: str, location: str | None = None) -> DataFrame:
     """Load an export's waiting records into a working copy of it; return one row per load."""
@@ -74,6 +78,17 @@ def loaded_rows(store: Store, table: str) -> DataFrame:
     return store.table(table).join(origins, "id")
 
 
+def load_report(store: Store) -> DataFrame:
+    """Each load with its outcome, and the ``late_records`` that came after it and were left out."""
+    late = _late_records(store.read(REJECTED)).groupBy(*LOAD_KEY)
+    counts = late.agg(F.count("*").alias("late_records"))
+    return store.read(LOADS).join(counts, LOAD_KEY, "left").fillna(0, "late_records")
+
+
+def _late_records(rejected: DataFrame) -> DataFrame:
+    return rejected.where(F.col("reason") == "late")
+
+
 def load_records(
     store: Store,
     records: DataFrame,
@@ -89,6 +104,8 @@ def load_records(
     with scratch_scope(store.spark):
         outputs, next_ids = _rows_to_append(store, waiting, targets, load_time)
         staged = run_each(store.spark, lambda table: store.stage(table, outputs[table]), outputs)
+    if LOADS in store and (late := _late_records(store.read_staged(staged[REJECTED])).count()):
+        log.warning("%d records came after their loads were decided, and are left out", late)
     store.commit(append=staged.values(), notes=sequence_notes(next_ids))
 
 

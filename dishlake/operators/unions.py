@@ -13,6 +13,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """Union the frames, with each one's key in a first column named ``label``."""
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())

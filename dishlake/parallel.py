@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -11,10 +12,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+ATTEMPTS = 3
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
+log = logging.getLogger(__name__)
+
 
 class JobsFailed(RuntimeError):
     """Some of several jobs failed. ``failures`` holds every error, by the name of its job."""
@@ -24,6 +28,20 @@ class JobsFailed(RuntimeError):
         self.failures = failures
 
 
+def with_retries(job: Callable[[Name], Result]) -> Callable[[Name], Result]:
+    """``job``, tried up to three times. It must be safe to run again."""
+
+    def retrying(name: Name) -> Result:
+        for attempt in range(1, ATTEMPTS):
+            try:
+                return job(name)
+            except Exception as error:
+                log.warning("attempt %d at %s failed: %s", attempt, name, error)
+        return job(name)
+
+    return retrying
+
+
 def run_each(
     spark: SparkSession, job: Callable[[Name], Result], names: Iterable[Name]
 ) -> dict[Name, Result]:

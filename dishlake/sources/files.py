@@ -33,6 +33,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    fs, target = _resolve(spark, path)
+    return fs.getContentSummary(target).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, target = _resolve(spark, path)
     stream = fs.open(target)
@@ -43,7 +48,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a file that appears whole or not at all, and never replaces another."""
+    """Create a file that appears whole or not at all, unless there is one already.
+
+    The test and the rename are two steps. They exclude a writer at the very same moment only on
+    file systems whose rename refuses to replace a file, such as HDFS.
+    """
     fs, target = _resolve(spark, f"{folder}/{name}")
     _, draft = _resolve(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
@@ -55,9 +64,22 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
+class OwnFolder:
+    """A new folder under ``parent`` with a name of its own. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self._spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self) -> None:
+        fs, target = _resolve(self._spark, self.path)
+        fs.delete(target, True)
+
+
 def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a name of its own under ``parent``, removed when Spark exits."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    path = OwnFolder(spark, parent, f"{prefix}-").path
     fs, target = _resolve(spark, path)
     fs.mkdirs(target)
     fs.deleteOnExit(target)
@@ -66,11 +88,9 @@ def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a folder with a name of its own under ``parent``, removed when the block ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    fs, target = _resolve(spark, path)
-    fs.mkdirs(target)
+    """A folder with a name of its own under ``parent``, removed when the block ends."""
+    folder = OwnFolder(spark, parent, f"{prefix}-")
     try:
-        yield path
+        yield folder.path
     finally:
-        fs.delete(target, True)
+        folder.remove()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.parallel import run_each
+from dishlake.operators.unions import stack
 from dishlake.schema import TABLES
 from dishlake.sources import files
 from dishlake.sources.export import Export
@@ -18,6 +19,18 @@ from dishlake.sources.table_set import MANIFESTS, Staged, TableSet
 _EXPORT = "export"
 
 
+class Extent(NamedTuple):
+    row_count: int
+    next_id: int
+
+
+def extents(tables: Mapping[str, DataFrame]) -> dict[str, Extent]:
+    """Each table's number of rows and the id after its largest, from one query for all."""
+    ids = stack({name: rows.select("id") for name, rows in tables.items()}, "name")
+    found = ids.groupBy("name").agg(F.count("*"), F.max("id") + 1).collect()
+    return dict.fromkeys(tables, Extent(0, 1)) | {name: Extent(*rest) for name, *rest in found}
+
+
 def is_store(spark: SparkSession, location: str) -> bool:
     return files.exists(spark, f"{location}/{MANIFESTS}")
 
@@ -51,36 +64,39 @@ class Store(TableSet):
         unknown = [name for name, next_id in noted.items() if next_id is None]
         if unknown and self.note(_EXPORT):
             export = Export(self.spark, self.note(_EXPORT))
-            noted |= run_each(self.spark, lambda name: _after_last(export.table(name)), unknown)
+            found = extents({name: export.table(name) for name in unknown})
+            noted |= {name: extent.next_id for name, extent in found.items()}
         return {name: 1 if next_id is None else next_id for name, next_id in noted.items()}
 
-    def row_counts(self) -> dict[str, int]:
-        """The number of rows in each of the fourteen tables, counted in their files."""
-        return run_each(self.spark, lambda name: self.table(name).count(), TABLES)
+    def extents(self) -> dict[str, Extent]:
+        """The fourteen tables' rows, counted in their files, and where their sequences stand."""
+        found = extents({name: self.table(name) for name in TABLES})
+        as_exported = {n for n in TABLES if self._rests_on_export(n) and n not in self}
+        sequences = self.next_ids(TABLES.keys() - as_exported)
+        return {n: Extent(own.row_count, sequences.get(n, own.next_id)) for n, own in found.items()}
 
     def commit(self, *, replace: Collection[Staged] = (), notes=None, **changes) -> None:
         """Commit as usual. A table that is replaced no longer includes the export's rows."""
         replaced = {f"replaced:{staged.table}": True for staged in replace}
         super().commit(replace=replace, notes={**replaced, **(notes or {})}, **changes)
 
-    def empty(self, name: str) -> None:
+    def empty(self, name: str, next_id: int | None = None) -> None:
         """Drop a table's rows and what is known of their origin. Its schema and sequence stay."""
         if name in TABLES:
             struct = TABLES[name].struct
-            notes = {**sequence_notes(self.next_ids([name])), f"additions:{name}": None}
+            sequence = self.next_ids([name]) if next_id is None else {name: next_id}
+            notes = {**sequence_notes(sequence), f"additions:{name}": None}
         else:
             struct, notes = self.read(name).schema, {}
-        self.commit(replace=[self.stage(name, empty_frame(self.spark, struct))], notes=notes)
+        self.commit(replace=[Staged(name, struct, [])], notes=notes)
 
-    def add(self, staged: Staged, first_id: int, job: str | None = None) -> int:
-        """Append rows whose ids count from ``first_id``, note their ``job``, and count them."""
-        row_count = self.read_staged(staged).count()
-        notes = sequence_notes({staged.table: first_id + row_count})
+    def add(self, staged: Staged, ids: range, job: str | None = None) -> None:
+        """Append the rows with these ids, and note the ``job`` that made them."""
+        notes = sequence_notes({staged.table: ids.stop})
         if job:
             key = f"additions:{staged.table}"
-            notes[key] = self.note(key, {}) | {job: [first_id, row_count]}
+            notes[key] = self.note(key, {}) | {job: [ids.start, len(ids)]}
         self.commit(append=[staged], notes=notes)
-        return row_count
 
     def added_by(self, job: str, table: str) -> range | None:
         """The ids that a job added to a table; ``None`` if it has not got there."""
@@ -103,10 +119,6 @@ class Store(TableSet):
         return bool(self.note(_EXPORT)) and not self.note(f"replaced:{name}")
 
 
-def _after_last(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("id") + 1).first()[0]
-
-
 def working_copy(spark: SparkSession, source: str, location: str | None = None) -> Store:
     """The store at ``location``, begun as a copy of ``source`` unless an earlier run did that."""
     store = Store(spark, location or scratch_folder(spark, "store"))

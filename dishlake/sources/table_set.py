@@ -7,20 +7,22 @@ writes to a new folder, and a small manifest file then names the folders that ma
     <root>/_manifests/0000000007.json
 
 Readers follow the newest manifest, so they never see a write that did not finish. Nothing is
-overwritten or deleted; ``unlisted_folders`` tells a retention job what it may remove. One writer
-at a time is expected, and a writer that finds a newer manifest than its own fails.
+overwritten. A writer can ``purge`` the superseded folders that it wrote itself; for those of
+earlier runs, ``unlisted_folders`` tells a retention job what it may remove. One writer at a time
+is expected, and a writer that finds a newer manifest than its own fails.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dishlake.sources import files
@@ -28,6 +30,8 @@ from dishlake.sources.literals import empty_frame
 from dishlake.sources.scratch import scratch_folder
 
 MANIFESTS = "_manifests"
+# ``compact`` leaves a partition alone until it has this many folders.
+COMPACTED_FROM = 16
 _PARTITION = "partition"
 
 
@@ -37,11 +41,15 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet part of their table."""
+    """Rows that are written but not yet part of their table, and the folders they supersede."""
 
     table: str
     struct: StructType
     folders: list[str]
+    supersedes: Collection[str] = ()
+
+    def instead_of(self, folders: Collection[str]) -> Staged:
+        return Staged(self.table, self.struct, self.folders, frozenset(folders))
 
 
 def partition_of(folder: str) -> str:
@@ -57,6 +65,7 @@ class TableSet:
         self.spark = spark
         self.root = files.qualified(spark, str(root))
         self._lock = threading.Lock()
+        self._written: list[files.OwnFolder] = []
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "notes": {}}
         folder = f"{self.root}/{MANIFESTS}"
         if names := [name for name in files.list_names(spark, folder) if name.endswith(".json")]:
@@ -75,22 +84,32 @@ class TableSet:
         return self._manifest["notes"].get(key, default)
 
     def partitions(self, table: str) -> list[str]:
-        return sorted({partition_of(f) for f in self._manifest["tables"][table]["folders"]})
+        return sorted({partition_of(folder) for folder in self.folders(table)})
+
+    def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        listed = self._manifest["tables"][table]["folders"]
+        return [f for f in listed if partitions is None or partition_of(f) in partitions]
+
+    def size_in_bytes(self, folder: str) -> int:
+        return files.size_in_bytes(self.spark, self._path(folder))
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's committed rows, or only the files of some of its partitions."""
-        entry = self._manifest["tables"][table]
-        folders = entry["folders"]
-        if partitions is not None:
-            folders = [folder for folder in folders if partition_of(folder) in partitions]
-        return self._scan(StructType.fromJson(entry["schema"]), folders)
+        return self._scan(self._struct(table), self.folders(table, partitions))
+
+    def read_all_files(self, table: str) -> DataFrame:
+        """The rows in all of a table's files under ``root``, whether they are in use or not."""
+        reader = self.spark.read.schema(self._struct(table)).option("recursiveFileLookup", True)
+        return reader.parquet(self._path(table))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._scan(staged.struct, staged.folders)
 
     def stage(self, table: str, rows: DataFrame, partition: Column | None = None) -> Staged:
         """Write rows to a new folder, split by ``partition``: a number, a date or a plain word."""
-        folder = f"{table}/{uuid.uuid4().hex}"
+        own = files.OwnFolder(self.spark, self._path(table))
+        self._written.append(own)
+        folder = f"{table}/{own.name}"
         if partition is None:
             rows.write.parquet(self._path(folder))
             folders = [folder]
@@ -120,6 +139,7 @@ class TableSet:
             def add(staged: Staged, dropped: Collection[str] = ()) -> None:
                 folders = tables.get(staged.table, {}).get("folders", [])
                 kept = [folder for folder in folders if partition_of(folder) not in dropped]
+                kept = [folder for folder in kept if folder not in staged.supersedes]
                 schema = staged.struct.jsonValue()
                 tables[staged.table] = {"schema": schema, "folders": kept + staged.folders}
 
@@ -132,6 +152,34 @@ class TableSet:
             merged = {**self._manifest["notes"], **(notes or {})}
             self._write_manifest(tables, {k: v for k, v in merged.items() if v is not None})
 
+    def compact(self, table: str, min_folders: int = COMPACTED_FROM) -> None:
+        """Merge the small folders of each partition that has ``min_folders`` or more.
+
+        A folder takes part only if the smaller ones together are as large, so a row is rewritten
+        at most once for each doubling of its partition.
+        """
+        for label in self.partitions(table):
+            folders = self.folders(table, [label])
+            if len(folders) < min_folders:
+                continue
+            sizes, folders = zip(*sorted((self.size_in_bytes(f), f) for f in folders), strict=True)
+            worthwhile = [n for n, total in enumerate(accumulate(sizes)) if 2 * sizes[n] <= total]
+            if chosen := folders[: max(worthwhile, default=-1) + 1]:
+                rows = self._scan(self._struct(table), chosen)
+                staged = self.stage(table, rows, F.lit(label) if label else None)
+                self.commit(append=[staged.instead_of(chosen)])
+
+    def purge(self) -> list[str]:
+        """Remove the unlisted folders that were written through this object, and name them.
+
+        Frames that were read from them can no longer be used. Folders of other writers stay.
+        """
+        unlisted = set(self.unlisted_folders())
+        superseded = [folder for folder in self._written if folder.path in unlisted]
+        for folder in superseded:
+            folder.remove()
+        return [folder.path for folder in superseded]
+
     def start_from(self, other: TableSet) -> None:
         """Let the next commit build on another set's tables, sharing its files."""
         tables = {
@@ -174,7 +222,10 @@ class TableSet:
         """Own folders are listed relative to the root, shared ones by their full URI."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def _scan(self, struct: StructType, folders: list[str]) -> DataFrame:
+    def _struct(self, table: str) -> StructType:
+        return StructType.fromJson(self._manifest["tables"][table]["schema"])
+
+    def _scan(self, struct: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, struct)
         return self.spark.read.schema(struct).parquet(*map(self._path, folders))

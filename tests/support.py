@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -121,15 +122,15 @@ def assert_matches_sql(result: DataFrame, job: str, folder: str, ordered: bool =
     described = connection.sql(f"DESCRIBE ({sql}\n)").fetchall()
     types = [(name, _DUCKDB_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == types
-    actual = [_comparable(row) for row in result.collect()]
-    expected = [_comparable(row) for row in connection.sql(sql).fetchall()]
+    actual = [comparable(row) for row in result.collect()]
+    expected = [comparable(row) for row in connection.sql(sql).fetchall()]
     assert not Counter(actual) - Counter(expected), "rows that the SQL does not give"
     assert not Counter(expected) - Counter(actual), "rows that are missing"
     if ordered:
         assert actual == expected
 
 
-def _comparable(row) -> tuple:
+def comparable(row) -> tuple:
     return tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)
 
 
@@ -148,6 +149,18 @@ def assert_uniform(draws: list, candidates) -> None:
         assert_chance(drawn[part], len(draws), width / len(ordered))
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of Spark jobs that ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -99,6 +99,8 @@ def test_books_reruns_and_late_records(spark, tmp_path):
         (5, "late", None),
     ]
     assert values(store.table("users"), "id") == [1]
+    partial = bulk.load_report(store).where("late_records > 0")
+    assert values(partial, "batch_id", "target_table", "late_records") == [(1, "users", 1)]
 
     reset_store(store)
     load(store, *first)

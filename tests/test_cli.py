@@ -14,6 +14,9 @@ ROWS_WITHOUT_DATA = {
     "avg_dishes_per_supplier": 1,
     "store_import": 14,
     "reset_tables": 14,
+    "purge_deleted_rows": 14,
+    "database_load_store": 14,
+    "database_generate_and_reset": 42,
     "generate_marketplace": 14,
     "generate_onto_existing": 14,
     "run_report_sets": 42,
@@ -51,6 +54,8 @@ def test_the_life_of_a_store(spark, tmp_path, capsys):
     run("reset", store)
     assert Store(spark, store).next_ids(["users"]) == {"users": 102}
 
+    run("unused", store)
+    assert f"{store}/users/" in capsys.readouterr().out
     run("jobs")
     assert "top_users_by_spend" in capsys.readouterr().out
 

@@ -17,7 +17,15 @@ from dishlake.schema import TABLES
 from dishlake.sources.store import Store
 from dishlake.sources.tables import Tables, open_tables
 from tests.load_model import LoadModel
-from tests.support import assert_chance, assert_uniform, make_tables, record, settings, values
+from tests.support import (
+    assert_chance,
+    assert_uniform,
+    count_jobs,
+    make_tables,
+    record,
+    settings,
+    values,
+)
 
 
 @pytest.fixture(scope="module")
@@ -233,6 +241,15 @@ def test_failures_skip_children_and_a_rerun_finishes(spark, small_export, tmp_pa
     assert values(Store(spark, tmp_path / "straight").table("couriers"), "id") == [4, 5, 6]
 
 
+def test_a_finished_run_is_followed_by_another_in_few_jobs(spark, small_export, tmp_path):
+    def generate():
+        return marketplace.generate_marketplace(spark, small_export, tmp_path, size=2)
+
+    assert count_jobs(spark, generate) <= 100
+    assert ("users", 100, 0) in values(generate())
+    assert values(Store(spark, tmp_path).table("users"), "id") == list(range(1, 201))
+
+
 def test_generating_onto_existing_rows(spark, small_export, tmp_path):
     summary = marketplace.generate_onto_existing(spark, small_export, tmp_path)
     old = {name: values(open_tables(spark, small_export)[name]) for name in TABLES}

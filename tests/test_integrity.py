@@ -1,8 +1,12 @@
-"""Audits and deletes."""
+"""Audits, deletes, repairs and purges."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
-from dishlake.integrity import audits, deletes
+from dishlake.integrity import audits, deletes, purge, repair
+from dishlake.schema import TABLES
 from dishlake.sources.store import Store
 from dishlake.sources.tables import open_tables
 from tests.support import assert_matches_sql, file_contents, make_tables, values, write_export
@@ -96,3 +100,82 @@ def test_a_delete_that_would_leave_orphans_is_refused(spark, two_customers, tmp_
     with pytest.raises(deletes.OrphansLeft, match="orders_composition.order_id"):
         deletes.delete_users_cascade(spark, two_customers, tmp_path / "after")
     assert Store(spark, tmp_path / "after").version == 0
+
+
+def test_a_supplier_takes_its_items_lines_and_links_but_no_order(spark, tmp_path):
+    soup = [{"link_id": 7, "category_id": 3, "name": "Soup"}]
+    export = write_export(
+        tmp_path,
+        suppliers=[{"rating": 1.99}, {"rating": 2}],
+        dishes=[{"supplier_id": 1, "categories": soup}, {"supplier_id": 2}],
+        commodities=[{"supplier_id": 1}],
+        discounts=[{"targets": [{"link_id": 8, "commodity_id": 1}, {"link_id": 9, "dish_id": 2}]}],
+        delivery_orders=[{}],
+        orders_composition=[{"dish_id": 1, "commodity_id": 1}, {"dish_id": 2}, {"dish_id": 5}],
+    )
+    assert values(deletes.delete_suppliers_cascade(spark, export)) == [
+        ("categories_to_targets", 7),
+        ("commodities", 1),
+        ("discount_to_targets", 8),
+        ("dishes", 1),
+        ("orders_composition", 1),
+        ("suppliers", 1),
+    ]
+
+
+def test_only_keys_to_deleted_rows_are_cleared(spark, tmp_path):
+    keys = [(1, 1, 1), (2, 2, 2), (1, 9, None), (9, 2, 1)]
+    export = write_export(
+        tmp_path,
+        couriers=[{"rating": 1}, {"rating": 2}],
+        payments=[{"status": "failed"}, {"status": "Failed"}],
+        discounts=[{"active": False}, {}],
+        delivery_orders=[{"courier_id": c, "payment_id": p, "discount_id": d} for c, p, d in keys],
+    )
+    assert values(deletes.delete_set_null(spark, export)) == [
+        (1, None, None, None, 3),
+        (3, None, 9, None, 1),
+        (4, 9, 2, None, 1),
+    ]
+
+
+def test_a_repair_gives_each_row_its_first_reason(spark, tmp_path, no_broadcast):
+    t = make_tables(
+        spark,
+        users=[{"email": "a", "phone": "1" * 51}, {"email": "a"}, {"email": "A"}, {}, {}],
+        user_cards=[{"user_id": 2}, {"user_id": 3}, {"user_id": 9, "card_number": None}],
+        payments=[{"card_id": 1}, {"card_id": 2}, {"card_id": 9}],
+        delivery_orders=[{"user_id": 1, "courier_id": 9}, {"payment_id": 1}, {"user_id": 9}],
+        orders_composition=[{"order_id": 1}, {"order_id": 1, "dish_id": 9}, {"order_id": 2}],
+    )
+    assert values(repair.repair_store(spark, t, tmp_path)) == [
+        ("delivery_orders", 1, "parent_removed"),
+        ("delivery_orders", 3, "orphan"),
+        ("orders_composition", 1, "parent_removed"),
+        ("orders_composition", 2, "orphan"),
+        ("payments", 1, "cleared"),
+        ("payments", 3, "cleared"),
+        ("user_cards", 1, "parent_removed"),
+        ("user_cards", 3, "invalid"),
+        ("users", 1, "invalid"),
+        ("users", 2, "repeated_email"),
+    ]
+    store = Store(spark, tmp_path)
+    assert values(store.table("payments"), "id", "card_id") == [(1, None), (2, 2), (3, None)]
+    assert store.next_ids(["user_cards"]) == {"user_cards": 4}
+    kept = {row[:3]: json.loads(row[3]) for row in values(store.read(repair.SET_ASIDE))}
+    assert len(kept) == 8
+    assert kept["user_cards", 3, "invalid"] == {"id": 3, "user_id": 9, "card_number": None}
+
+
+def test_after_a_purge_the_files_hold_only_live_rows(spark, two_customers, tmp_path):
+    before, location = file_contents(two_customers), tmp_path / "store"
+    report = {r[0]: r[1:] for r in values(purge.purge_deleted_rows(spark, two_customers, location))}
+    assert report["users"] == (2, 1, 1, 1, 3)
+    assert report["payments"] == (3, 0, 3, 3, 4)
+    assert report["orders_composition"] == (5, 2, 3, 3, 6)
+    assert report["couriers"] == (0, 0, 0, 0, 1)
+    for name in TABLES:
+        ids = sorted(pq.read_table(location / name)["id"].to_pylist())
+        assert ids == values(Store(spark, location).table(name), "id")
+    assert file_contents(two_customers) == before

@@ -41,6 +41,28 @@ def test_partitions_are_replaced_and_read_one_by_one(spark, tmp_path):
     assert tables.unlisted_folders() == []
 
 
+def test_compaction_merges_small_folders_and_leaves_large_ones(spark, tmp_path):
+    tables, parity = TableSet(spark, tmp_path), F.col("id") % 2
+    large = tables.stage("numbers", spark.range(10, 100_000, numPartitions=1), parity)
+    small = [tables.stage("numbers", spark.range(n, n + 1), parity) for n in (0, 1, 2, 4, 6)]
+    tables.commit(append=[large, *small])
+    tables.compact("numbers", min_folders=3)
+    assert [len(tables.folders("numbers", [label])) for label in "01"] == [2, 2]
+    assert set(large.folders) < set(tables.folders("numbers"))
+    assert values(tables.read("numbers", ["0"]).where("id < 13")) == [0, 2, 4, 6, 10, 12]
+
+
+def test_a_purge_removes_only_what_its_own_writer_superseded(spark, tmp_path):
+    earlier = TableSet(spark, tmp_path)
+    earlier.commit(replace=[earlier.stage("numbers", spark.range(1))])
+    tables = TableSet(spark, tmp_path)
+    for number in (1, 2):
+        tables.commit(replace=[tables.stage("numbers", spark.range(number, number + 1))])
+    assert len(tables.purge()) == 1 and tables.purge() == []
+    assert values(tables.read_all_files("numbers")) == [0, 2]
+    assert len(tables.unlisted_folders()) == 1
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = TableSet(spark, tmp_path), TableSet(spark, tmp_path)
     first.commit(notes={"by": "first"})
@@ -117,15 +139,15 @@ def test_reset_keeps_schemas_sequences_and_the_source(spark, odd_export, tmp_pat
 def test_reset_tries_three_times_and_a_rerun_finishes_it(spark, small_export, monkeypatch):
     store = working_copy(spark, small_export)
     failures_left = {"users": 2, "couriers": 3, "dishes": 3}
-    stage = store.stage
+    empty = store.empty
 
-    def flaky(table, rows):
+    def flaky(table, next_id):
         if failures_left.get(table):
             failures_left[table] -= 1
             raise OSError("disk trouble")
-        return stage(table, rows)
+        return empty(table, next_id)
 
-    monkeypatch.setattr(store, "stage", flaky)
+    monkeypatch.setattr(store, "empty", flaky)
     with pytest.raises(JobsFailed) as failed:
         reset_store(store)
     assert set(failed.value.failures) == {"couriers", "dishes"}
