@@ -7,58 +7,78 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.operators.joins import lookup
+from dishlake.operators.joins import lookup, prefilter
 from dishlake.operators.runs import merge_runs
+from dishlake.operators.unions import stack
 from dishlake.plans.payments import card_failures
 from dishlake.sources.export import Export
 from dishlake.sources.scratch import materialize
 from dishlake.sources.table_set import output_tables
-from dishlake.streaming.runner import (
-    MicroBatch,
-    Pace,
-    fixed_setting,
-    hash_bucket,
-    read_or_empty,
-    run_stream,
-)
+from dishlake.streaming.runner import MicroBatch, Pace, fixed_setting, read_or_empty, run_stream
 
 FAILED_PAYMENTS, FAILURE_RUNS = "failed_card_payments", "card_failure_runs"
+ARRIVED_PAYMENTS, WAITING_ORDERS = "arrived_payments", "waiting_orders"
+
+_ORDER = "order_id bigint, payment_id bigint"
+_PAYMENT = "payment_id bigint, card_id bigint, payment_time timestamp_ntz"
 
 
 def stream_failed_card_payments(
-    spark: SparkSession, export: str, output: str | None = None, pace: Pace = Pace(), salts: int = 8
+    spark: SparkSession, export: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each order whose payment failed on a known card to a table, and return that.
 
-    Either side may come first by any margin, so the join has no watermark. Its state is kept
-    small instead: two ids per order, and of the payments only the card failures.
-
-    The orders of one payment are spread over ``salts`` state keys, and each failure is copied to
-    all of them. That number is part of the state, so the first run fixes it.
+    Either side may come first by any margin, so a streaming join could never drop a row from its
+    state. Two tables stand in for it. ``waiting_orders`` holds an order only until its payment
+    arrives. ``arrived_payments`` holds the ids of all payments, with the card and time of those
+    that failed, and a micro-batch reads only the range of ids that its orders name.
     """
     source, tables = Export(spark, export), output_tables(spark, output, FAILED_PAYMENTS)
-    salts = fixed_setting(tables, "salts", salts)
-    failures = card_failures(source.stream("payments", pace.files_per_batch)).select(
-        *("payment_id", "card_id", F.col("paid_at").alias("payment_time")),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-    )
-    orders = (
-        source.stream("delivery_orders", pace.files_per_batch)
-        .where(F.col("payment_id").isNotNull())
-        .selectExpr("id AS order_id", "payment_id", f"pmod(hash(id), {salts}) AS salt")
+    failed = F.col("status") == "failed"
+    payments = source.stream("payments", pace.files_per_batch).select(
+        F.col("id").alias("payment_id"),
+        F.when(failed, F.col("card_id")).alias("card_id"),
+        F.when(failed, F.col("paid_at")).alias("payment_time"),
     )
+    orders = source.stream("delivery_orders", pace.files_per_batch).where("payment_id IS NOT NULL")
+    events = orders.selectExpr("id AS order_id", "payment_id").unionByName(payments, True)
     owners = source.table("user_cards").selectExpr("id AS card_id", "user_id AS card_user_id")
 
-    def sink(matches: DataFrame, batch: MicroBatch) -> None:
-        # Written down first, so that the stateful join runs exactly once and to its end.
-        matches = materialize(matches, "matches")
-        batch.append(FAILED_PAYMENTS, lookup(matches, owners, "card_id", spread_by="order_id"))
+    def sink(rows: DataFrame, batch: MicroBatch) -> None:
+        failures = _settle_orders(rows, batch).where("card_id IS NOT NULL")
+        cards = prefilter(owners, failures, "card_id")
+        batch.append(FAILED_PAYMENTS, lookup(failures, cards, "card_id", spread_by="order_id"))
 
-    run_stream(orders.join(failures, ["payment_id", "salt"]).drop("salt"), tables, sink, pace)
+    run_stream(events, tables, sink, pace)
     ids = "order_id bigint, payment_id bigint, card_id bigint, card_user_id bigint"
     return read_or_empty(tables, FAILED_PAYMENTS, f"{ids}, payment_time timestamp_ntz")
 
 
+def _settle_orders(events: DataFrame, batch: MicroBatch) -> DataFrame:
+    """The orders that meet their payment in this micro-batch. The other new ones go to wait."""
+    new_orders = events.where("order_id IS NOT NULL").select("order_id", "payment_id")
+    arrivals = events.where("order_id IS NULL").drop("order_id").sortWithinPartitions("payment_id")
+    new_payments = batch.append(ARRIVED_PAYMENTS, arrivals)
+    earlier = read_or_empty(batch.tables, ARRIVED_PAYMENTS, _PAYMENT)
+    payments = prefilter(earlier, new_orders, "payment_id").unionByName(new_payments)
+    waiting = read_or_empty(batch.tables, WAITING_ORDERS, _ORDER)
+
+    def paid(orders: DataFrame, among: DataFrame, how: str) -> DataFrame:
+        marked = among.withColumn("paid", F.lit(True))
+        return lookup(orders, marked, "payment_id", how, spread_by="order_id")
+
+    woken = paid(prefilter(waiting, new_payments, "payment_id"), new_payments, "inner")
+    met = materialize(stack({"woken": woken, "new": paid(new_orders, payments, "left")}, "was"))
+
+    def toggled(old: DataFrame, moves: DataFrame) -> DataFrame:
+        """An order that moves leaves if it was waiting, and otherwise starts to wait."""
+        return old.unionByName(moves).groupBy(*old.columns).count().where("count = 1").drop("count")
+
+    moves = met.where("was = 'woken' OR paid IS NULL").select(*waiting.columns)
+    batch.upsert_by_key(WAITING_ORDERS, moves, "order_id", toggled)
+    return met.where("paid").drop("was", "paid")
+
+
 def stream_card_failure_bursts(
     spark: SparkSession,
     export: str,
@@ -75,7 +95,6 @@ def stream_card_failure_bursts(
     tables = output_tables(spark, output, FAILURE_RUNS)
     if fixed_setting(tables, "gap", gap.total_seconds()) != gap.total_seconds():
         raise ValueError(f"the runs in {tables.root} were built with another gap")
-    bucket = hash_bucket(tables, "card_id")
     failures = (
         card_failures(Export(spark, export).stream("payments", pace.files_per_batch))
         .where(F.col("paid_at").isNotNull())
@@ -86,7 +105,7 @@ def stream_card_failure_bursts(
         return merge_runs(old.unionByName(new), "card_id", gap)
 
     def sink(rows: DataFrame, batch: MicroBatch) -> None:
-        batch.upsert(FAILURE_RUNS, merge_runs(rows, "card_id", gap), bucket, merged)
+        batch.upsert_by_key(FAILURE_RUNS, merge_runs(rows, "card_id", gap), "card_id", merged)
 
     run_stream(failures, tables, sink, pace)
     columns = "card_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, events bigint"

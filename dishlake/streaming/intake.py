@@ -53,5 +53,4 @@ def _take_in(records: DataFrame, batch: MicroBatch) -> None:
         QUARANTINED: (judged.where(~ok).select(*raw, "faults"), None),
         RECEIPTS: (judged.select("record_id", "target_table", day, ok).hint("rebalance", day), day),
     }
-    staged = run_each(tables.spark, lambda name: tables.stage(name, *outputs[name]), outputs)
-    batch.commit(append=staged.values())
+    run_each(tables.spark, lambda name: batch.append(name, *outputs[name]), outputs)

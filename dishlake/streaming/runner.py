@@ -1,26 +1,30 @@
 """Running a stream into a set of tables, with every micro-batch applied exactly once.
 
-Spark hands a micro-batch to its sink again if it stopped before recording it as done. The sinks
-here commit the batch's number together with its rows, and pass over a number they have seen.
+Spark hands a micro-batch to its sink again if it stopped before recording it as done. The batch's
+number is committed together with its rows, and a number that was seen before is passed over.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from statistics import fmean
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dishlake.sources.literals import empty_frame
 from dishlake.sources.scratch import materialize, runs_on_one_machine, scratch_scope
-from dishlake.sources.table_set import TableSet
+from dishlake.sources.table_set import Staged, TableSet, partition_of
 
-_LAST_BATCH = "last_micro_batch"
+_LAST_BATCH, _BUCKETS = "last_micro_batch", "buckets"
+_MEASURED_BUCKETS = 16
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Setting = TypeVar("Setting")
 
 
@@ -32,39 +36,76 @@ class Pace:
 
     ``state_partitions`` is fixed by a stream's first run. Each one commits its own files in every
     micro-batch, so the default is the cores on one machine, and elsewhere the shuffle partitions.
+
+    ``bucket_bytes`` is about the most that a change to one key of a table has to rewrite.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
     state_partitions: int | None = None
+    bucket_bytes: int = 8 << 20
 
 
-@dataclass(frozen=True)
+@dataclass
 class MicroBatch:
-    """One micro-batch on its way into ``tables``. It may be committed once."""
+    """One micro-batch on its way into ``tables``. All that it stages is committed together."""
 
     tables: TableSet
     number: int
+    bucket_bytes: int
+    staged: list[Staged] = field(default_factory=list)
+    notes: dict[str, int] = field(default_factory=dict)
 
-    def commit(self, **changes) -> None:
+    def commit(self) -> None:
         if self.number > self.tables.note(_LAST_BATCH, -1):
-            self.tables.commit(**changes, notes={_LAST_BATCH: self.number})
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        self.commit(append=[self.tables.stage(table, rows)])
-
-    def upsert(
-        self,
-        table: str,
-        changes: DataFrame,
-        partition: Column,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
+            self.tables.commit(append=self.staged, notes=self.notes | {_LAST_BATCH: self.number})
+            for staged in self.staged:
+                self.tables.compact(staged.table)
+
+    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+        """Stage rows to add to a table, and return them as written."""
+        staged = self.tables.stage(table, rows, partition)
+        self.staged.append(staged)
+        return self.tables.read_staged(staged)
+
+    def upsert(self, table: str, changes: DataFrame, partition: Column, merge: Merge) -> None:
         """Rewrite the partitions that ``changes`` fall into, as ``merge(their rows, changes)``."""
-        if table in self.tables:
-            changes = materialize(changes, "changes")
-            changes = merge(self.tables.read(table, partitions_of(changes, partition)), changes)
-        self.commit(replace_partitions=[self.tables.stage(table, changes, partition)])
+        self.staged.append(self._merged(table, changes, partition, merge))
+
+    def upsert_by_key(self, table: str, changes: DataFrame, key: str, merge: Merge) -> None:
+        """``upsert`` into hash buckets of a key, which are split as the table outgrows them.
+
+        A change thus costs one bucket of bounded size, however large the table has become.
+        """
+
+        def bucket(count: int) -> Column:
+            return F.pmod(F.hash(key), F.lit(count))
+
+        tables, buckets = self.tables, self.tables.note(_BUCKETS, 1)
+        staged = self._merged(table, changes, bucket(buckets), merge)
+        sizes = [tables.size_in_bytes(folder) for folder in staged.folders[:_MEASURED_BUCKETS]]
+        if (fullness := fmean(sizes or [0]) / self.bucket_bytes) > 1:
+            rows, folders = tables.read_staged(staged), []
+            if table in tables:
+                folders = tables.folders(table)
+                untouched = {partition_of(f) for f in folders if f not in staged.supersedes}
+                rows = rows.unionByName(tables.read(table, untouched))
+            self.notes[_BUCKETS] = buckets = math.ceil(2 * fullness * buckets)
+            staged = self._stage(table, rows, bucket(buckets)).instead_of(folders)
+        self.staged.append(staged)
+
+    def _merged(self, table: str, changes: DataFrame, partition: Column, merge: Merge) -> Staged:
+        if table not in self.tables:
+            return self._stage(table, changes, partition)
+        changes = materialize(changes, "changes")
+        touched = partitions_of(changes, partition)
+        merged = merge(self.tables.read(table, touched), changes)
+        return self._stage(table, merged, partition).instead_of(self.tables.folders(table, touched))
+
+    def _stage(self, table: str, rows: DataFrame, partition: Column) -> Staged:
+        """Gather each partition first, or every task would write a file to each."""
+        gathered = rows.withColumn("_partition", partition).hint("rebalance", "_partition")
+        return self.tables.stage(table, gathered.drop("_partition"), partition)
 
 
 def fixed_setting(tables: TableSet, name: str, value: Setting) -> Setting:
@@ -74,12 +115,6 @@ def fixed_setting(tables: TableSet, name: str, value: Setting) -> Setting:
     return tables.note(name)
 
 
-def hash_bucket(tables: TableSet, key: str) -> Column:
-    """A partition by hash of a key. The first run fixes how many there are, to suit its cluster."""
-    buckets = fixed_setting(tables, "buckets", tables.spark.sparkContext.defaultParallelism)
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
     """The partitions that rows fall into: a few months, days or hash buckets."""
     return {label for (label,) in rows.select(partition.cast("string")).distinct().collect()}
@@ -95,8 +130,10 @@ def run_stream(
     """Feed a stream to ``sink``, going on from where the last run into ``tables`` stopped."""
 
     def apply(rows: DataFrame, number: int) -> None:
+        batch = MicroBatch(tables, number, pace.bucket_bytes)
         with scratch_scope(tables.spark):
-            sink(rows, MicroBatch(tables, number))
+            sink(rows, batch)
+        batch.commit()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode(mode).trigger(**trigger)

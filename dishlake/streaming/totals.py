@@ -12,7 +12,7 @@ from dishlake.sources.export import Export
 from dishlake.sources.scratch import materialize
 from dishlake.sources.table_set import output_tables
 from dishlake.sources.tables import open_tables
-from dishlake.streaming.runner import MicroBatch, Pace, hash_bucket, read_or_empty, run_stream
+from dishlake.streaming.runner import MicroBatch, Pace, read_or_empty, run_stream
 
 COURIER_MONTHS, USER_SPEND = "courier_monthly_orders", "user_spend"
 
@@ -58,7 +58,6 @@ def stream_user_spend(
     """
     t, tables = open_tables(spark, export), output_tables(spark, output, USER_SPEND)
     users = t["users"].selectExpr("id AS user_id")
-    bucket = hash_bucket(tables, "user_id")
 
     def added(old: DataFrame, new: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("line_count", "total_spent"))
@@ -68,7 +67,7 @@ def stream_user_spend(
         orders = prefilter(t["delivery_orders"], lines.selectExpr("order_id AS id"), "id")
         arrived = t.replacing(orders_composition=lines, delivery_orders=orders)
         spend = spend_per_user(arrived).drop("order_count")
-        batch.upsert(USER_SPEND, spend.join(users, "user_id", "left_semi"), bucket, added)
+        batch.upsert_by_key(USER_SPEND, spend.join(users, "user_id", "left_semi"), "user_id", added)
 
     lines = Export(spark, export).stream("orders_composition", pace.files_per_batch)
     run_stream(lines, tables, sink, pace)

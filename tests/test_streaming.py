@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dishlake.sources.export import EXPORTED_TABLES
-from dishlake.sources.table_set import TableSet
+from dishlake.sources.table_set import COMPACTED_FROM, TableSet
 from dishlake.streaming import card_failures, intake, totals
 from dishlake.streaming.runner import MicroBatch, Pace
 from tests.load_model import LoadModel
@@ -37,8 +37,8 @@ def run_in_pieces(spark, job, export, streamed, folder, monkeypatch):
             order = random.Random(name).sample(range(len(table)), len(table))
             add_file(source, name, table.take(order[third::3]))
 
-    def commit_and_stop(batch, commit=MicroBatch.commit, **changes):
-        commit(batch, **changes)
+    def commit_and_stop(batch, commit=MicroBatch.commit):
+        commit(batch)
         raise OSError("stopped")
 
     deliver(0)
@@ -101,6 +101,46 @@ def test_a_late_failure_connects_two_short_runs(spark, tmp_path):
         card_failures.stream_card_failure_bursts(spark, export, tmp_path / "out", gap=timedelta(1))
 
 
+def test_a_small_batch_leaves_most_files_alone(spark, tmp_path):
+    def upsert(number: int, changes: range) -> set[str]:
+        batch = MicroBatch(tables, number, bucket_bytes=10_000)
+        rows = spark.range(changes.start, changes.stop)
+        batch.upsert_by_key("keys", rows, "id", lambda old, new: old.union(new).distinct())
+        batch.commit()
+        return set(tables.read("keys").inputFiles())
+
+    tables = TableSet(spark, tmp_path)
+    small, large = upsert(0, range(10_000)), upsert(1, range(5_000, 100_000))
+    assert len(large) > 4 * len(small)
+    assert len(large - upsert(2, range(99_998, 100_003))) <= 5
+    assert values(tables.read("keys")) == list(range(100_003))
+
+
+def test_appended_tables_are_compacted(spark, tmp_path):
+    tables, batches = TableSet(spark, tmp_path), COMPACTED_FROM + 1
+    for number in range(batches):
+        batch = MicroBatch(tables, number, Pace().bucket_bytes)
+        batch.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        batch.commit()
+    assert len(tables.folders("numbers")) == 2
+    assert values(tables.read("numbers")) == list(range(batches))
+
+
+def test_orders_wait_only_until_their_payment_arrives(spark, tmp_path):
+    def matched_and_waiting() -> tuple[list[int], list[int]]:
+        matched = card_failures.stream_failed_card_payments(spark, export, tmp_path / "out")
+        waiting = TableSet(spark, tmp_path / "out").read(card_failures.WAITING_ORDERS)
+        return values(matched, "order_id"), values(waiting, "order_id")
+
+    failure, orders = {"card_id": 1, "status": "failed"}, [{"payment_id": n} for n in (1, 2, 3, 4)]
+    rows = {"user_cards": [{}], "payments": [failure, {}], "delivery_orders": orders}
+    export = write_export(tmp_path / "source", **rows)
+    assert matched_and_waiting() == ([1], [3, 4])
+    add_file(tmp_path / "source", "payments", [{"id": 3}, failure | {"id": 4}])
+    add_file(tmp_path / "source", "delivery_orders", [{"id": 5, "payment_id": 1}])
+    assert matched_and_waiting() == ([1, 4, 5], [])
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     source, output, line = tmp_path / "source", tmp_path / "out", {"dish_id": 1}
     rows = {"users": [{}], "dishes": [{"cost": 40}], "delivery_orders": [{"user_id": 1}]}
