@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from dishlake.integrity.audits import check_foreign_keys
 from dishlake.jobs import all_jobs
-from dishlake.reports import lookups, periods, rankings
-from tests.support import physical_plan, settings
+from dishlake.reports import lookups, menus, periods, rankings
+from tests.support import count_jobs, physical_plan, settings
 
 ANALYSES = [
     job
@@ -21,10 +23,45 @@ def whole_plans(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.mark.parametrize("job", ANALYSES)
-def test_no_forced_broadcast_cross_join_or_python(spark, small_export, no_broadcast, job):
-    plan = physical_plan(job(spark, small_export))
-    assert not re.search("Broadcast|Cartesian|Python|InArrow|InPandas", plan)
+def test_no_forced_broadcast_cross_join_or_python(
+    spark, small_export, no_broadcast, written_plans, job
+):
+    last = physical_plan(job(spark, small_export))
+    for plan in (*written_plans, last):
+        assert not re.search("Broadcast|Cartesian|Python|InArrow|InPandas", plan)
+
+
+def test_the_audit_of_foreign_keys_is_planned_without_a_job(spark, small_export, no_broadcast):
+    assert count_jobs(spark, lambda: check_foreign_keys(spark, small_export)) == 0
+
+
+def test_joins_on_the_same_column_share_one_sample(spark, small_export, no_broadcast):
+    rankings.top_spender(spark, small_export)
+    assert count_jobs(spark, lambda: rankings.top_users_by_spend(spark, small_export)) == 0
+
+
+def test_a_month_of_sales_reads_a_range_of_lines(spark, small_export, no_broadcast):
+    plan = physical_plan(rankings.lowest_sales_suppliers_intent(spark, small_export))
+    assert re.search(r"orders_composition.parquet.*GreaterThanOrEqual\(order_id", plan)
+
+
+@pytest.mark.parametrize("job", [rankings.top_category_by_dishes, menus.large_expensive_categories])
+def test_dish_categories_need_no_commodities(spark, small_export, job):
+    assert "commodities" not in physical_plan(job(spark, small_export))
 
 
 @pytest.mark.parametrize(
