@@ -74,9 +74,8 @@ class Vocabulary:
     def __init__(self, path: str | Path):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model = spec["model"]
-        if model["type"] != "BPE" or any(
-            model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")
-        ):
+        options = ("dropout", "continuing_subword_prefix", "ignore_merges")
+        if model["type"] != "BPE" or any(map(model.get, options)):
             raise ValueError(f"{path} is not a plain byte-level BPE model")
         decoder = spec["decoder"] and spec["decoder"]["type"]
         if decoder not in (None, "ByteLevel"):
@@ -116,7 +115,8 @@ class Vocabulary:
         unknown = (flat < 0) | (flat >= len(self._spellings))
         bounds = list_bounds(ids)
         bounds -= unknown.nonzero()[0].searchsorted(bounds)
-        joined = pc.binary_join(lists(self._spellings.take(flat[~unknown]), bounds), self._separator)
+        tokens = lists(self._spellings.take(flat[~unknown]), bounds)
+        joined = pc.binary_join(tokens, self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -225,12 +225,13 @@ def _audit(graph: DataFrame, truth: DataFrame, descent: Descent) -> tuple[int, f
 
 
 def _listed_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows behind each link that has an end outside the crowds, and so is in that end's list."""
+    """The rows behind each link with an end outside the crowds, whose list therefore holds it."""
     both_ways = links.union(links.select("other", "node")).distinct()
     ends = members.select("node", "crowded", "copies")
     others = ends.toDF("other", "other_crowded", "links")
-    facing = lookup(both_ways, others, "other", spread_by="node", key_source=links)
-    pairs = lookup(facing, ends, "node", spread_by="other", key_source=links.selectExpr("other AS node"))
+    listed = links.selectExpr("other", "other AS node")
+    facing = lookup(both_ways, others, "other", spread_by="node", key_source=listed)
+    pairs = lookup(facing, ends, "node", spread_by="other", key_source=listed)
     return pairs.where("NOT (crowded AND other_crowded)").select("node", "links")
 
 

@@ -112,9 +112,11 @@ def _stem(term: Column) -> Column:
 
 def _forms(terms: Column) -> Column:
     """The distinct terms and their stems."""
-    return let(
-        F.array_distinct(terms), lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem)))
-    )
+
+    def with_stems(distinct: Column) -> Column:
+        return F.concat(distinct, F.array_distinct(F.transform(distinct, _stem)))
+
+    return let(F.array_distinct(terms), with_stems)
 
 
 def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -145,7 +147,7 @@ def _with_mentions(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         return F.transform(matches(F.col("text"), detector), mention)
 
     def names_any(detector: Detector) -> Column:
-        return F.exists(detector.matched_texts(F.col("text")), lambda value: detector.accepts(value))
+        return F.exists(detector.matched_texts(F.col("text")), detector.accepts)
 
     naming = docs.where(F.greatest(F.lit(False), *map(names_any, detectors)))
     distinct = naming.groupBy(*KEY, "text").agg(F.count("*").alias("copies"))

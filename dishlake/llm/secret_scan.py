@@ -22,10 +22,10 @@ from dishlake.llm.corpus import attach, bound_arrow_batches, document_key, keyed
 from dishlake.llm.spans import Detector, find_spans, replace_spans
 from dishlake.llm.trigram_queries import ALWAYS, Condition, trigram_condition
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 GENERIC_RULES = (
-    Detector("assign", _ASSIGNMENT, lambda m: F.length(F.regexp_extract(m, _ASSIGNMENT, 2)) >= 8),
+    Detector("assign", _ASSIGN, lambda m: F.length(F.regexp_extract(m, _ASSIGN, 2)) >= 8),
     Detector("access", "AKIA[A-Z0-9]{12,}"),
     Detector("hex", "[0-9a-f]{32,}"),
 )

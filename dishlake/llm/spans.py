@@ -57,7 +57,7 @@ def matches(text: Column, detector: Detector) -> Column:
             found,
             lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0)),
         )
-        wanted = F.exists(found, lambda value: detector.accepts(value))
+        wanted = F.exists(found, detector.accepts)
         located = let(running(steps, lambda a, b: a + b), with_ends)
         return F.when(wanted, located).otherwise(F.array())
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 Doc = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = ("text_hash", "count", "spans", "start", "rate", "copy", "kept", "n_words", "node", "a.b")
+CLASHING = "text_hash count spans start rate copy kept n_words node a.b".split()
 
 ODD_DOCS: list[Doc] = [
     (9001, None),

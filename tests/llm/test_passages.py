@@ -65,7 +65,7 @@ def without_earlier_bytes(docs, width):
 def tangled_docs():
     """Texts of very few words, so that repeats overlap in every way, and a passage in a third."""
     dice = random.Random(1)
-    texts = [" ".join(dice.choices(["a", "b", "é", "cd"], k=dice.randint(0, 40))) for _ in range(60)]
+    texts = [" ".join(dice.choices(["a", "b", "é", "cd"], k=size % 41)) for size in range(60)]
     shared = [f"{prose(n, 12)} {prose('shared', 9)}\n{prose(-n, 12)}" for n in range(1, 40)]
     return [*enumerate([*texts, *shared, "x " * 300, "x " * 20]), *ODD_DOCS]
 

@@ -21,14 +21,16 @@ def digits(match: str) -> list[int]:
     return [int(character) for character in match if character.isdigit()]
 
 
-def passes_luhn(number: list[int]) -> bool:
-    return (sum(number[::-2]) + sum(sum(divmod(2 * d, 10)) for d in number[-2::-2])) % 10 == 0
+def is_card(match: str) -> bool:
+    number = digits(match)
+    luhn = sum(number[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
+    return 12 <= len(number) <= 19 and luhn % 10 == 0
 
 
 KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 }
 FRAGMENTS = [
@@ -63,14 +65,14 @@ def test_entities_match_brute_force(spark, small_export, tmp_path):
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, no_broadcast):
-    far = prose("far", 80)
-    revealing = [(n, f"Ask {n} Bakerly of Xylo at ann@example.org. {far} BAKERLY") for n in range(4)]
+    far, long_runs = prose("far", 80), f"{'1' * 200_000} {'a.' * 100_000}"
+    revealing = [(n, f"Ask {n} Bakerly of Xylo at b@example.org. {far} BAKERLY") for n in range(4)]
     untouched = [(100 + n, f"Ask {prose(n, 60)} at {far}") for n in range(60)] + ODD_DOCS
     changed = {
         (10, "Quist wrote once from 192.0.2.7."): "Quist wrote once from [IP].",
         (11, "😀 4111111111111111@example.org or +1 555 010 0199"): "😀 [EMAIL] or [PHONE]",
         (None, "Pay 4111-1111-1111-1111"): "Pay [CARD]",
-        (12, f"{'1' * 200_000} {'a.' * 100_000} b@c.d"): f"{'1' * 200_000} {'a.' * 100_000} [EMAIL]",
+        (12, f"{long_runs} b@c.d"): f"{long_runs} [EMAIL]",
     }
     rows = sanitise(documents(spark, [*revealing, *untouched, *[*changed] * 3])).collect()
 

@@ -26,7 +26,7 @@ def signals(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(own[start : start + 5]) for start in range(len(own) - 4)]
     seen = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(5)})
+    repeats = len({at + i for at, five in enumerate(windows) if seen[five] > 1 for i in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(own) < 10 or 100 * repeats > 20 * len(own)
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -51,7 +51,7 @@ def test_signals_match_brute_force(spark, small_export, tmp_path):
 def test_verdicts_agree_with_unseen_labels(spark, large_export):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, large_export).collect()}
     labelled = [(r["quality"], verdicts[r["doc_id"]]) for r in read_rows(large_export, "labels")]
-    outcomes = Counter((good, verdict.kept) for good, verdict in labelled if not verdict.base_failed)
+    outcomes = Counter((good, row.kept) for good, row in labelled if not row.base_failed)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
@@ -60,7 +60,8 @@ def test_accuracies_are_recovered_from_agreement_alone(spark):
     dice, accuracies = random.Random(0), (0.95, 0.85, 0.75, 0.6, 0.9)
 
     def votes(truth: int) -> list[int]:
-        return [(dice.random() < 0.7) * (truth if dice.random() < a else -truth) for a in accuracies]
+        opinions = [truth if dice.random() < accuracy else -truth for accuracy in accuracies]
+        return [opinion if dice.random() < 0.7 else 0 for opinion in opinions]
 
     rows = [(votes(1 if dice.random() < 0.8 else -1),) for _ in range(20_000)]
     model = fit_label_model(literal_frame(spark, rows, "votes array<int>"), len(accuracies))
@@ -73,7 +74,8 @@ def test_one_objection_is_outvoted_and_junk_is_not(spark):
     unpunctuated = (100, prose(100, 120).replace(".", ""))
     # Deliberately corrupted text, made up for this test.
     junk = [(200 + n, prose(n, 120).replace(" ", mark)) for n, mark in enumerate(["### ", " | "])]
-    docs = documents(spark, [*clean, clean[0], (None, prose(99, 50)), unpunctuated, *junk, (7, None)])
+    odd = [clean[0], (None, prose(99, 50)), (7, None)]
+    docs = documents(spark, [*clean, unpunctuated, *junk, *odd])
 
     assert judge_quality(docs).where("doc_id = 100").first().votes.count(-1) == 1
     expected = docs.where("text IS NOT NULL AND (doc_id < 200 OR doc_id IS NULL)")
