@@ -8,8 +8,6 @@ its operator describes.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, function in STAGES:
-        docs = materialize_outcome(spark, partial(function, spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read again, and freed once the next one is written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, function) = stages
+        return materialize_outcome(spark, lambda: function(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
