@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.functions import means
-from dishlake.plans import sales
 from dishlake.plans.entities import with_figures
 from dishlake.plans.items import all_items, dish_links
 from dishlake.sources.tables import Source, Tables, open_tables

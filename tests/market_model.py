@@ -156,8 +156,8 @@ class MarketModel:
                 yield *category, count, float(cost)
 
     def approx_popular_dishes(self):
-        counts = Counter(dish.name for dish in self.dish_lines)
-        return [(name, n, counts.total()) for name, n in counts.items() if 100 * n >= counts.total()]
+        counts, total = Counter(dish.name for dish in self.dish_lines), len(self.dish_lines)
+        return [(name, count, total) for name, count in counts.items() if 100 * count >= total]
 
     def supplier_scorecard(self):
         sold = grouped(self.sales, lambda sale: sale.item.supplier_id)
@@ -213,7 +213,8 @@ class MarketModel:
             categories = {(link["category_id"], link["name"]) for link in sale.item.categories}
             for category in categories or [(None, None)]:
                 cells[*category, month_of(sale.order)].append(sale)
-        return [(*cell, len(s), worth(s), len({x.order.id for x in s})) for cell, s in cells.items()]
+        for cell, sales in cells.items():
+            yield *cell, len(sales), worth(sales), len({sale.order.id for sale in sales})
 
     def orders_outside_opening_hours(self):
         sold = grouped(self.sales, lambda sale: sale.item.supplier_id)
