@@ -13,6 +13,9 @@ from dishlake.sources.scratch import scratch_folder
 from dishlake.sources.store import Store, sequence_notes
 from dishlake.sources.tables import Tables
 
+# Stored in these orders, the largest tables let a report on one period skip most of their files.
+SORTED_BY = {"delivery_orders": ("ordered_at", "id"), "orders_composition": ("order_id", "id")}
+
 
 def store_import(spark: SparkSession, export: str, location: str | None = None) -> DataFrame:
     """Copy an export into the fourteen tables of a store, and describe what was written.
@@ -31,7 +34,8 @@ def import_tables(source: Tables, store: Store) -> DataFrame:
     Each id sequence continues after the largest id written.
     """
     spark = store.spark
-    staged = run_each(spark, lambda name: store.stage(name, source[name]), TABLES)
+    laid_out = source.replacing(**{n: source[n].orderBy(*by) for n, by in SORTED_BY.items()})
+    staged = run_each(spark, lambda name: store.stage(name, laid_out[name]), TABLES)
     written = run_each(spark, lambda name: describe_table(store.read_staged(staged[name])), TABLES)
     next_ids = {name: (table.max_id or 0) + 1 for name, table in written.items()}
     store.start_empty()
