@@ -6,11 +6,11 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from dishlake.session import build_session
 from tests.odd_rows import write_odd_export
-from tests.support import settings
+from tests.support import physical_plan, settings
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +58,19 @@ def odd_export(tmp_path_factory) -> str:
     return write_odd_export(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Plan as if every table were too large to broadcast."""

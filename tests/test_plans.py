@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from dishlake.integrity.audits import check_foreign_keys
 from dishlake.jobs import all_jobs
@@ -23,19 +22,6 @@ def whole_plans(spark):
         yield
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of all tables that are written, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def noting(writer, *arguments):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
-    return plans
-
-
 @pytest.mark.parametrize("job", ANALYSES)
 def test_no_forced_broadcast_cross_join_or_python(
     spark, small_export, no_broadcast, written_plans, job
