@@ -62,7 +62,9 @@ def attach(
     rows give each key column of the findings; by default it is the documents' ``KEY``. Both sides
     are read from tables, so adaptive execution can split a row that is repeated very often.
     """
-    on = document_key() if on is None else on
+    if on is None:
+        # Findings by document grow with the corpus, so they are joined the same way at every size.
+        on, findings = document_key(), findings.hint("merge")
     name = unused_name()
     found = F.col(name)
     matches = reduce(and_, (found[key].eqNullSafe(value) for key, value in on.items()))
