@@ -120,6 +120,20 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(scanned, secret_scan.GENERIC_RULES)
 
 
+QUERIES = (
+    token_digests,
+    repeated_passages,
+    language_model_scores,
+    mixed_documents,
+    quality_verdicts,
+    embedding_groups,
+    simhash_groups,
+    personal_data,
+    earlier_matches,
+    secrets_found,
+)
+
+
 def _digest(items: Column, separator: str) -> Column:
     return F.sha2(F.array_join(items, separator), 256)
 

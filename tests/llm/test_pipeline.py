@@ -7,10 +7,12 @@ import pytest
 
 import corpus_pipeline
 from dishlake.llm import queries
+from dishlake.llm.__main__ import main
 from dishlake.sources.scratch import materialize
 from tests.llm.corpora import ODD_DOCS, documents, prose, write_documents
+from tests.support import physical_plan
 
-QUERIES = {
+COLUMNS = {
     queries.token_digests: "doc_id n_tokens ids_sha256 decoded_sha256",
     queries.repeated_passages: "doc_id n_words n_removed kept_sha256",
     queries.language_model_scores: "doc_id held_out n_tokens n_known train_tokens base_score score",
@@ -23,6 +25,7 @@ QUERIES = {
     queries.earlier_matches: "doc_id n_bytes n_removed n_spans kept_sha256",
     queries.secrets_found: "doc_id n_assign n_access n_hex base_sha256 spans",
 }
+BUILT_IN_ONLY = (queries.mixed_documents, queries.quality_verdicts, queries.personal_data)
 
 
 @pytest.fixture(scope="module")
@@ -33,14 +36,23 @@ def empty_tables(small_export, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_empty_results(spark, empty_tables, query):
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_plans_and_results_on_empty_tables(spark, empty_tables, written_plans, query):
     result = query(spark, empty_tables)
-    assert result.columns == QUERIES[query].split()
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert not re.search("Cartesian|NestedLoop", plans)
+    assert bool(re.search("Python|InArrow|InPandas", plans)) == (query not in BUILT_IN_ONLY)
+    assert result.columns == COLUMNS[query].split()
     assert all(kind == "bigint" for name, kind in result.dtypes if re.search("^n_|_id$", name))
     assert result.collect() == []
 
 
+def test_the_command_line_writes_a_result(spark, small_export, tmp_path):
+    main(["secrets_found", small_export, str(tmp_path / "secrets")])
+    documents_file = pq.read_metadata(f"{small_export}/documents.parquet")
+    assert len(pq.read_table(tmp_path / "secrets")) == documents_file.num_rows
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, empty_tables):
     assert corpus_pipeline.run(spark, empty_tables).collect() == []
 
