@@ -125,30 +125,22 @@ class TableSet:
         *,
         append: Collection[Staged] = (),
         replace: Collection[Staged] = (),
-        replace_partitions: Collection[Staged] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make staged rows and notes visible, all in one step.
 
-        ``replace_partitions`` keeps the partitions for which no rows were staged. A note set to
-        ``None`` is removed.
+        Appended rows take the place of the folders that they supersede. A note set to ``None`` is
+        removed.
         """
         with self._lock:
             tables = dict(self._manifest["tables"])
-
-            def add(staged: Staged, dropped: Collection[str] = ()) -> None:
-                folders = tables.get(staged.table, {}).get("folders", [])
-                kept = [folder for folder in folders if partition_of(folder) not in dropped]
-                kept = [folder for folder in kept if folder not in staged.supersedes]
-                schema = staged.struct.jsonValue()
-                tables[staged.table] = {"schema": schema, "folders": kept + staged.folders}
-
             for staged in replace:
                 tables.pop(staged.table, None)
             for staged in (*replace, *append):
-                add(staged)
-            for staged in replace_partitions:
-                add(staged, dropped={partition_of(folder) for folder in staged.folders})
+                folders = tables.get(staged.table, {}).get("folders", [])
+                kept = [folder for folder in folders if folder not in staged.supersedes]
+                schema = staged.struct.jsonValue()
+                tables[staged.table] = {"schema": schema, "folders": kept + staged.folders}
             merged = {**self._manifest["notes"], **(notes or {})}
             self._write_manifest(tables, {k: v for k, v in merged.items() if v is not None})
 

@@ -35,7 +35,8 @@ def test_staged_rows_are_invisible_until_committed(spark, tmp_path):
 def test_partitions_are_replaced_and_read_one_by_one(spark, tmp_path):
     tables, parity = TableSet(spark, tmp_path), F.col("id") % 2
     tables.commit(replace=[tables.stage("numbers", spark.range(4), parity)])
-    tables.commit(replace_partitions=[tables.stage("numbers", spark.range(7, 8), parity)])
+    staged = tables.stage("numbers", spark.range(7, 8), parity)
+    tables.commit(append=[staged.instead_of(tables.folders("numbers", ["1"]))])
     assert values(tables.read("numbers")) == [0, 2, 7]
     assert values(tables.read("numbers", ["0"])) == [0, 2]
     assert tables.unlisted_folders() == []
