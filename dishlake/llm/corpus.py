@@ -65,11 +65,13 @@ def attach(
     if on is None:
         # Findings by document grow with the corpus, so they are joined the same way at every size.
         on, findings = document_key(), findings.hint("merge")
-    name = unused_name()
+    own, name = unused_name(), unused_name()
     found = F.col(name)
-    matches = reduce(and_, (found[key].eqNullSafe(value) for key, value in on.items()))
-    joined = rows.join(findings.select(F.struct("*").alias(name)), matches, "left")
-    return joined.where(where(found)).withColumns(columns(found)).drop(name)
+    # With the keys computed first, a text that nothing else needs is not shuffled.
+    with_keys = rows.withColumn(own, F.struct(*(value.alias(key) for key, value in on.items())))
+    matches = reduce(and_, (found[key].eqNullSafe(F.col(own)[key]) for key in on))
+    joined = with_keys.join(findings.select(F.struct("*").alias(name)), matches, "left")
+    return joined.where(where(found)).withColumns(columns(found)).drop(own, name)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     span_list,
     write_documents,
 )
+from tests.support import physical_plan
 
 
 def digits(match: str) -> list[int]:
@@ -52,7 +53,9 @@ def test_entities_match_brute_force(spark, small_export, tmp_path):
     dice = random.Random(0)
     jumbled = ["".join(dice.choices(FRAGMENTS, k=size)) for size in [*range(30)] * 20 + [20_000]]
     docs = [*sample_docs(small_export), *ODD_DOCS, *enumerate(jumbled, 5000)]
-    rows = personal_data(spark, write_documents(tmp_path, docs)).collect()
+    result = personal_data(spark, write_documents(tmp_path, docs))
+    assert not re.search(r"Exchange .*\btext#", physical_plan(result))
+    rows = result.collect()
 
     def expected(doc_id, text):
         kinds = Counter(kind for kind, _, _ in entities(text))
