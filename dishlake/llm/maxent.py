@@ -58,7 +58,8 @@ TOKENS_PER_TASK = 2_500_000
 # Imagined sightings of every weight, which hold back those with little evidence.
 _PRIOR_COUNT = 6.0
 _GRADIENT_BLOCKS = 128
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 8192
+_CACHE_LINE = 64
 
 
 class _Choices(NamedTuple):
@@ -87,28 +88,36 @@ class Predictor:
     def choices(
         self, tokens: pa.Array, bounds: np.ndarray, outcomes: np.ndarray
     ) -> Iterator[_Choices]:
+        """The choices that lead to the tokens of some texts, one batch at a time."""
         hashes, texts = word_hashes(tokens), owners_of(bounds)
-        depths = np.diff(self.tree.bounds)
+        depths = np.diff(self.tree.bounds).astype(np.uint8)
+        salts = scramble(np.arange(len(self.tree.priors), dtype=np.uint64))
         shift = np.uint64(65 - len(self.weights).bit_length())
+        distances = {back for feature in self.features for back in feature}
         for low in range(0, len(hashes), _BATCH_TOKENS):
-            at = np.arange(low, min(low + _BATCH_TOKENS, len(hashes)))
-            position, depth = at - bounds[texts[at]], depths[outcomes[at]]
-            path = self.tree.choices[ranges(self.tree.bounds[outcomes[at]], depth)]
-            classes = path // BRANCHES
-            salt = scramble(classes.astype(np.uint64))
+            some = slice(low, low + _BATCH_TOKENS)
+            at = np.arange(*some.indices(len(hashes)))
+            position, depth = at - bounds[texts[some]], depths[outcomes[some]].astype(np.int64)
+            earlier = {d: hashes.take(at - d, mode="clip") * (position >= d) for d in distances}
+            token = np.arange(len(at)).repeat(depth)
+            path = self.tree.choices[ranges(self.tree.bounds[outcomes[some]], depth)]
+            classes = (path // BRANCHES).astype(np.int64)
+            salt, seed = salts[classes], hashes[some] + position.view(np.uint64)
             logits, rows = self.tree.priors.take(classes, axis=0), []
-            seed = hashes[at] + position.view(np.uint64)
-            for number, distances in enumerate(self.features, 1):
-                history = np.full(len(at), number, np.uint64)
-                for back in distances:
-                    history = scramble(history + hashes.take(at - back, mode="clip") * (position >= back))
+            for number, feature in enumerate(self.features, 1):
+                history = np.uint64(number)
+                for back in feature:
+                    history = scramble(history + earlier[back])
                 seed ^= history
-                rows.append(((history.repeat(depth) ^ salt) * GOLDEN >> shift).view(np.int64))
+                rows.append(((history[token] ^ salt) * GOLDEN >> shift).view(np.int64))
                 logits += self.weights.take(rows[-1], axis=0)
-            odds = np.exp(logits, out=logits)
-            yield _Choices(
-                texts[at].repeat(depth), path % BRANCHES, rows, odds, seed.repeat(depth) + salt
-            )
+            odds, branch = np.exp(logits, out=logits), path - classes * BRANCHES
+            yield _Choices(texts[some][token], branch, rows, odds, seed[token] + salt)
+
+    def aligned(self) -> Predictor:
+        """A copy in which every row of weights is one cache line, rather than parts of two."""
+        tree = self.tree._replace(priors=_aligned(self.tree.priors))
+        return replace(self, tree=tree, weights=_aligned(self.weights))
 
 
 @dataclass(frozen=True)
@@ -196,6 +205,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _aligned(table: np.ndarray) -> np.ndarray:
+    memory = np.empty(table.nbytes + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    copy = memory[start : start + table.nbytes].view(table.dtype).reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lowered = pc.ascii_lower(texts.cast(pa.string()))
     return split_words(pc.binary_join_element_wise(lowered, END, " "))
@@ -237,6 +254,7 @@ def _count_choices(
     batches: Iterator[pa.RecordBatch], predictor: Predictor
 ) -> Iterator[pa.RecordBatch]:
     """The expectation is estimated without bias by one draw from the model for each choice."""
+    predictor = predictor.aligned()
     counts = np.zeros((2, predictor.weights.size), np.uint32)
     running_sum = np.tril(np.ones((BRANCHES, BRANCHES), np.float32))
     for batch in batches:
@@ -269,6 +287,7 @@ def _block_row(block: int, values: np.ndarray) -> pa.RecordBatch:
 def _score(
     batches: Iterator[pa.RecordBatch], predictor: Predictor, mass: int
 ) -> Iterator[pa.RecordBatch]:
+    predictor = predictor.aligned()
     unigram = np.log10(np.append(predictor.counts + 1, 1) / mass)
     unknown_among_rest = -math.log10(mass - (predictor.counts + 1).sum())
     ones = np.ones(BRANCHES, np.float32)
