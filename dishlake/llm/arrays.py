@@ -109,18 +109,19 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return scramble(scramble(head) + tail) + lengths.view(np.uint64)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, min_bytes: int = 0
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key``, so that no group is divided between two."""
-    pending = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    pending, held = [], 0
+    for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        last_group = int(keys.searchsorted(keys[-1]))
-        if last_group or (pending and pending[-1][key][0].as_py() != keys[0]):
+        last_group, held = int(keys.searchsorted(keys[-1])), held + batch.nbytes
+        ends_a_group = last_group or (pending and pending[-1][key][-1].as_py() != keys[0])
+        if ends_a_group and held >= min_bytes:
             yield pa.concat_batches([*pending, batch[:last_group]])
-            pending = []
-        pending.append(batch[last_group:])
+            pending, held, batch = [], 0, batch[last_group:]
+        pending.append(batch)
     if pending:
         yield pa.concat_batches(pending)
 

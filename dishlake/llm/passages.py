@@ -27,8 +27,10 @@ from dishlake.functions.arrays import indexes
 from dishlake.functions.evaluation import let
 from dishlake.llm.arrays import (
     binaries,
+    bounds_of,
     flat_bytes,
     owners_of,
+    ranges,
     run_bounds,
     scramble,
     slices,
@@ -42,6 +44,7 @@ from dishlake.sources.scratch import materialize_outcome
 
 BLOCK_BYTES = 4 << 20
 MINIMISERS_PER_BUCKET = 500_000
+SORTED_BYTES = 16 << 20
 JUDGED_BYTES = 1 << 20
 
 # A place is a stretch of this many units of a block. No piece holds many more windows than that.
@@ -245,10 +248,9 @@ def _judged(pieces: DataFrame, scheme: Scheme) -> DataFrame:
     """Runs of repeated windows, and with their ``window`` text those that lanes left open."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "lane"):
-            lanes = run_bounds(batch["lane"].to_numpy())
-            for some in slices(flat_bytes(batch["piece"])[1][lanes], JUDGED_BYTES):
-                yield from _verdicts(batch[lanes[some.start] : lanes[some.stop]], scheme)
+        for batch in whole_groups(batches, "lane", SORTED_BYTES):
+            for alike in _lanes_by_size(batch):
+                yield from _verdicts(alike, scheme)
 
     dealt = in_parts(pieces, "shard", [*KEY, "start"], scheme.lane_bytes, F.col("size"))
     lane, divided = F.xxhash64("shard", "part"), F.col("parts") > 1
@@ -258,6 +260,15 @@ def _judged(pieces: DataFrame, scheme: Scheme) -> DataFrame:
     )
 
 
+def _lanes_by_size(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Batches of lanes of similar size, so that a judge can work on them in step."""
+    lanes = run_bounds(pieces["lane"].to_numpy())
+    sizes = np.diff(flat_bytes(pieces["piece"])[1][lanes])
+    order, counts = sizes.argsort(), np.diff(lanes)
+    for some in slices(bounds_of(sizes[order]), JUDGED_BYTES):
+        yield pieces.take(ranges(lanes[order[some]], counts[order[some]]))
+
+
 def _verdicts(pieces: pa.RecordBatch, scheme: Scheme) -> Iterator[pa.RecordBatch]:
     units = scheme.units(pieces["piece"])
     starts, owners = window_starts(units.bounds, scheme.width)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dishlake.functions.evaluation import let
 from dishlake.llm.arrays import eight_bytes, low_bytes, run_bounds
 from dishlake.llm.corpus import attach, whole_text
-from dishlake.llm.minimisers import ByteUnits
+from dishlake.llm.minimisers import ByteUnits, window_starts
 from dishlake.llm.passages import Scheme, between, repeated_spans, spans_of, total_length
 from dishlake.llm.suffix_array import suffix_arrays
 
@@ -85,22 +85,40 @@ def _without(spans: Column, finish: Callable[[Column], Column]) -> Column:
 def _match_in_suffix_arrays(
     pieces: pa.RecordBatch, units: ByteUnits, starts: np.ndarray, owners: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that an earlier document of their lane holds too, and all the others."""
-    suffixes = suffix_arrays(units.data, units.bounds[run_bounds(pieces["lane"].to_numpy())])
-    window_at = np.full(len(units.data), -1, np.int32)
-    window_at[starts] = np.arange(len(starts))
-    windows = window_at[suffixes]
-    suffixes, windows = suffixes[windows >= 0].astype(np.int64), windows[windows >= 0]
-
-    numbers = eight_bytes(units.data)
-    opens = np.zeros(len(windows) + 1, bool)
+    """The windows that an earlier document of their lane holds too, and all the others.
+
+    Equal pieces enter the arrays once, under the earliest of their documents.
+    """
+    ages = pc.rank(pieces["doc_id"], tiebreaker="dense").to_numpy().astype(np.int32)
+    encoded = pieces["piece"].dictionary_encode()
+    distinct, numbers = ByteUnits(encoded.dictionary), encoded.indices.to_numpy()
+    firsts = np.unique(numbers, return_index=True)[1]
+    distinct_ages = ages[firsts]
+    np.minimum.at(distinct_ages, numbers, ages)
+
+    lanes = distinct.bounds[run_bounds(pieces["lane"].to_numpy()[firsts])]
+    earliest = _earliest_holders(distinct, lanes, distinct_ages, width)
+    later = ages[owners] > earliest[starts + (distinct.bounds[numbers] - units.bounds[:-1])[owners]]
+    return later, ~later
+
+
+def _earliest_holders(
+    pieces: ByteUnits, lanes: np.ndarray, ages: np.ndarray, width: int
+) -> np.ndarray:
+    """At the start of each window, the least age among the pieces of its lane that hold it."""
+    starts, owners = window_starts(pieces.bounds, width)
+    age_at = np.zeros(len(pieces.data), np.int32)
+    age_at[starts] = ages[owners]
+    suffixes = suffix_arrays(pieces.data, lanes).astype(np.int64)
+    # Ages count from one, so this drops the suffixes that are too near the end of their piece.
+    suffixes = suffixes.compress(age_at[suffixes] > 0)
+
+    numbers = eight_bytes(pieces.data)
+    opens = np.zeros(len(suffixes) + 1, bool)
     opens[[0, -1]] = True
     for offset in range(0, width, 8):
         prefixes = numbers[offset:][suffixes] & low_bytes(width - offset)
         opens[1:-1] |= prefixes[1:] != prefixes[:-1]
     equal = opens.nonzero()[0]
-
-    age = pc.rank(pieces["doc_id"], tiebreaker="dense").to_numpy()[owners[windows]]
-    later = np.empty(len(windows), bool)
-    later[windows] = age > np.minimum.reduceat(age, equal[:-1]).repeat(np.diff(equal))
-    return later, ~later
+    age_at[suffixes] = np.minimum.reduceat(age_at[suffixes], equal[:-1]).repeat(np.diff(equal))
+    return age_at
