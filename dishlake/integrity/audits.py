@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dishlake.integrity.rules import bad_values, orphans, repeated_values
 from dishlake.operators.unions import stack, union_all
 from dishlake.schema import TABLES
+from dishlake.sources.export import LEGACY_TABLES, Export
 from dishlake.sources.tables import Source, open_tables
 
 
@@ -30,3 +31,20 @@ def check_stored_values(spark: SparkSession, source: Source) -> DataFrame:
         return union_all([bad_values(name, t[name]), *repeats])
 
     return stack({name: found(name) for name in TABLES}, "table_name")
+
+
+def check_legacy_values(spark: SparkSession, export: str) -> DataFrame:
+    """Each value that would keep a row of the earlier system from being moved into its table.
+
+    It is missing, too long or ill-formed, or it must be unique and also stands, spelt exactly the
+    same, in another legacy row or a stored one. Ids are not compared: moved rows get new ones.
+    """
+    exported = Export(spark, export)
+
+    def found(name: str) -> DataFrame:
+        rows = exported.legacy_table(name)
+        unique = [field for field in TABLES[name].load_fields if field.unique]
+        repeats = [repeated_values(rows, field, exported.table(name)) for field in unique]
+        return union_all([bad_values(name, rows), *repeats])
+
+    return stack({f"legacy_{name}": found(name) for name in LEGACY_TABLES}, "table_name")

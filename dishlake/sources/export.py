@@ -16,6 +16,8 @@ from dishlake.schema import LOAD_RECORD_STRUCT, LOAD_RECORDS, TABLES
 
 FOLDED_TABLES = ("categories", "categories_to_targets", "discount_to_targets")
 EXPORTED_TABLES = tuple(name for name in TABLES if name not in FOLDED_TABLES)
+# These may come with a ``legacy_<table>.parquet``: rows that an earlier system stored unchecked.
+LEGACY_TABLES = ("users", "suppliers", "discounts")
 
 _ID = T.LongType()
 _CATEGORY_LINK = T.StructType().add("link_id", _ID).add("category_id", _ID).add("name", "string")
@@ -62,6 +64,10 @@ class Export:
                 rows = self._file(name)
         return rows.select(*TABLES[name].columns)
 
+    def legacy_table(self, name: str) -> DataFrame:
+        """The earlier system's rows for one of the ``LEGACY_TABLES``, with ids of their own."""
+        return self.spark.read.schema(TABLES[name].struct).parquet(self._path(f"legacy_{name}"))
+
     def dish_links(self) -> DataFrame:
         """The category links of the dishes, from their file alone; see ``plans.items``."""
         dishes = self._file("dishes").select(F.col("id").alias("dish_id"), "cost", "categories")

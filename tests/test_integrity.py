@@ -1,6 +1,7 @@
 """Audits, deletes, repairs and purges."""
 
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,16 @@ from dishlake.integrity import audits, deletes, purge, repair
 from dishlake.schema import TABLES
 from dishlake.sources.store import Store
 from dishlake.sources.tables import open_tables
-from tests.support import assert_matches_sql, file_contents, make_tables, values, write_export
+from tests.support import (
+    assert_matches_sql,
+    file_contents,
+    make_tables,
+    read_column,
+    read_rows,
+    settings,
+    values,
+    write_export,
+)
 
 each_job = pytest.mark.parametrize(
     "job",
@@ -52,6 +62,39 @@ def test_stored_values_audit_finds_exactly_the_planted_faults(spark):
     ]
 
 
+def is_standard_json(text: str) -> bool:
+    try:
+        json.loads(text, parse_constant=int)
+    except ValueError:
+        return False
+    return True
+
+
+def test_legacy_audit_agrees_with_a_reading_of_every_value(spark, export, no_broadcast):
+    emails = Counter(e for t in ("users", "legacy_users") for e in read_column(export, t, "email"))
+
+    def broken(field, value) -> list[str]:
+        if value is None:
+            return ["not_null"] * field.required
+        bad_time = field.name.startswith("work_time") and not 0 <= value <= 86400
+        rules = {
+            "too_long": field.max_length and len(value) > field.max_length,
+            "bad_value": bad_time or (field.name == "terms" and not is_standard_json(value)),
+            "unique": field.name == "email" and emails[value] > 1,
+        }
+        return [rule for rule, fails in rules.items() if fails]
+
+    expected = sorted(
+        (f"legacy_{table}", field.name, rule, row["id"])
+        for table in ("users", "suppliers", "discounts")
+        for row in read_rows(export, f"legacy_{table}")
+        for field in TABLES[table].fields
+        for rule in broken(field, row[field.name])
+    )
+    assert {rule for _, _, rule, _ in expected} == {"not_null", "too_long", "bad_value", "unique"}
+    assert values(audits.check_legacy_values(spark, export)) == expected
+
+
 @pytest.fixture
 def two_customers(tmp_path):
     """User 1 is a guest. User 2 paid with user 1's card, and order 3 has an unknown user."""
@@ -77,6 +120,12 @@ def test_erasing_a_user_writes_a_whole_new_store(spark, two_customers, tmp_path)
     assert deletes.delete_users_cascade(spark, tmp_path / "after").isEmpty()
 
 
+def test_a_delete_reads_the_lines_once(spark, two_customers, no_broadcast, written_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        deletes.delete_users_cascade(spark, two_customers)
+    assert sum(plan.count("orders_composition.parquet") for plan in written_plans) == 1
+
+
 def test_a_null_condition_keeps_its_row_and_ids_are_not_reused(spark, two_customers):
     store = deletes.delete_rows(spark, two_customers, {"users": "name = 'kept'"})
     assert values(store.table("users"), "id") == [1]
@@ -91,12 +140,12 @@ def test_deleting_categories_and_discounts_takes_their_links(spark, odd_export):
 
 
 def test_a_delete_that_would_leave_orphans_is_refused(spark, two_customers, tmp_path, monkeypatch):
-    apply_changes = deletes.apply_changes
+    survivors = deletes.survivors
 
-    def forgetting_lines(rows, table, changes):
-        return rows if table == "orders_composition" else apply_changes(rows, table, changes)
+    def forgetting_lines(rows, table, marks):
+        return rows if table == "orders_composition" else survivors(rows, table, marks)
 
-    monkeypatch.setattr(deletes, "apply_changes", forgetting_lines)
+    monkeypatch.setattr(deletes, "survivors", forgetting_lines)
     with pytest.raises(deletes.OrphansLeft, match="orders_composition.order_id"):
         deletes.delete_users_cascade(spark, two_customers, tmp_path / "after")
     assert Store(spark, tmp_path / "after").version == 0
