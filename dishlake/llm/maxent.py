@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ from dishlake.llm.arrays import (
     lists,
     owners_of,
     ranges,
+    run_bounds,
     scramble,
     split_words,
     word_hashes,
@@ -58,8 +60,11 @@ TOKENS_PER_TASK = 2_500_000
 # Imagined sightings of every weight, which hold back those with little evidence.
 _PRIOR_COUNT = 6.0
 _GRADIENT_BLOCKS = 128
-_BATCH_TOKENS = 8192
+_BATCH_TOKENS = 3072
+_BATCHES_PER_SORT = 32
 _CACHE_LINE = 64
+# Tasks spend their time fetching weights, so they get each as one byte, in steps of this size.
+_WEIGHT_STEP = np.float32(1 / 32)
 
 
 class _Choices(NamedTuple):
@@ -74,7 +79,10 @@ class _Choices(NamedTuple):
 
 @dataclass(frozen=True)
 class Predictor:
-    """The part of a model that every task gets. Its size does not depend on the corpus."""
+    """The part of a model that every task gets. Its size does not depend on the corpus.
+
+    ``weights`` are whole numbers of ``_WEIGHT_STEP``.
+    """
 
     words: pa.Array
     counts: np.ndarray
@@ -100,22 +108,24 @@ class Predictor:
             position, depth = at - bounds[texts[some]], depths[outcomes[some]].astype(np.int64)
             earlier = {d: hashes.take(at - d, mode="clip") * (position >= d) for d in distances}
             token = np.arange(len(at)).repeat(depth)
-            path = self.tree.choices[ranges(self.tree.bounds[outcomes[some]], depth)]
+            path = self.tree.choices.take(ranges(self.tree.bounds.take(outcomes[some]), depth))
             classes = (path // BRANCHES).astype(np.int64)
-            salt, seed = salts[classes], hashes[some] + position.view(np.uint64)
-            logits, rows = self.tree.priors.take(classes, axis=0), []
+            salt, seed = salts.take(classes), hashes[some] + position.view(np.uint64)
+            steps, rows = np.zeros((len(path), BRANCHES), np.int16), []
             for number, feature in enumerate(self.features, 1):
                 history = np.uint64(number)
                 for back in feature:
                     history = scramble(history + earlier[back])
                 seed ^= history
-                rows.append(((history[token] ^ salt) * GOLDEN >> shift).view(np.int64))
-                logits += self.weights.take(rows[-1], axis=0)
+                rows.append(((history.take(token) ^ salt) * GOLDEN >> shift).view(np.int64))
+                steps += self.weights.take(rows[-1], axis=0)
+            logits = steps * _WEIGHT_STEP
+            logits += self.tree.priors.take(classes, axis=0)
             odds, branch = np.exp(logits, out=logits), path - classes * BRANCHES
-            yield _Choices(texts[some][token], branch, rows, odds, seed[token] + salt)
+            yield _Choices(texts[some].take(token), branch, rows, odds, seed.take(token) + salt)
 
     def aligned(self) -> Predictor:
-        """A copy in which every row of weights is one cache line, rather than parts of two."""
+        """A copy in which no row of weights or priors is divided between two cache lines."""
         tree = self.tree._replace(priors=_aligned(self.tree.priors))
         return replace(self, tree=tree, weights=_aligned(self.weights))
 
@@ -155,7 +165,7 @@ def train_language_model(
     rest = total + distinct + 1 - (counts + 1).sum()
     weights = np.zeros((1 << hash_bits, BRANCHES), np.float32)
     tree = class_tree(np.append(counts + 1, rest))
-    predictor = Predictor(words, counts, tree, features, weights)
+    predictor = Predictor(words, counts, tree, features, _in_steps(weights))
 
     evidence = np.full_like(weights, _PRIOR_COUNT)
     for update in range(updates if total else 0):
@@ -164,9 +174,9 @@ def train_language_model(
         observed, expected = _gradient(share, predictor)
         # The gradient is observed - expected. As a log-ratio, it is scaled by each weight's
         # evidence so far, and it is damped because the features of a token overlap.
-        step = np.log((observed + evidence) / (expected + evidence)) / math.sqrt(len(features))
+        weights += np.log((observed + evidence) / (expected + evidence)) / math.sqrt(len(features))
         evidence += (observed + expected) / 4
-        predictor = replace(predictor, weights=predictor.weights + step)
+        predictor = replace(predictor, weights=_in_steps(weights))
     return LanguageModel(predictor, vocabulary, total, distinct)
 
 
@@ -205,6 +215,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _in_steps(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights / _WEIGHT_STEP).clip(-127, 127).astype(np.int8)
+
+
 def _aligned(table: np.ndarray) -> np.ndarray:
     memory = np.empty(table.nbytes + _CACHE_LINE, np.uint8)
     start = -memory.ctypes.data % _CACHE_LINE
@@ -244,32 +258,47 @@ def _gradient(texts: DataFrame, predictor: Predictor) -> np.ndarray:
     parts = texts.mapInArrow(partial(_count_choices, predictor=predictor), ddl)
     with freeing_shuffles(texts.sparkSession):
         sums = parts.repartition("block").mapInArrow(_add_blocks, ddl).toArrow()
-    counts = np.zeros((2, *predictor.weights.shape), np.float32)
+    counts = np.zeros((len(predictor.weights), 2, BRANCHES), np.float32)
     for block, data in zip(sums["block"], sums["counts"]):
         counts.reshape(_GRADIENT_BLOCKS, -1)[block.as_py()] = np.frombuffer(data.as_py(), "<f4")
-    return counts
+    return counts.swapaxes(0, 1)
 
 
 def _count_choices(
     batches: Iterator[pa.RecordBatch], predictor: Predictor
 ) -> Iterator[pa.RecordBatch]:
-    """The expectation is estimated without bias by one draw from the model for each choice."""
+    """For each row of weights, the observed and then the expected count of every branch."""
     predictor = predictor.aligned()
-    counts = np.zeros((2, predictor.weights.size), np.uint32)
-    running_sum = np.tril(np.ones((BRANCHES, BRANCHES), np.float32))
+    counts = np.zeros(2 * predictor.weights.size, np.uint32)
+    code_type = np.min_scalar_type(counts.size * BRANCHES)
     for batch in batches:
         tokens, bounds = _tokens(batch["text"])
-        for made in predictor.choices(tokens, bounds, predictor.outcomes(tokens)):
-            ladder = running_sum @ made.odds.T
-            uniform = (scramble(made.seed) >> np.uint64(41)).astype(np.float32) / np.float32(2**23)
-            drawn = (ladder[:-1] <= uniform * ladder[-1]).sum(axis=0, dtype=np.uint8)
-            for rows in made.rows:
-                np.add.at(counts[0], rows * BRANCHES + made.branch, np.uint32(1))
-                np.add.at(counts[1], rows * BRANCHES + drawn, np.uint32(1))
+        choices = predictor.choices(tokens, bounds, predictor.outcomes(tokens))
+        while seen := [_sightings(made, code_type) for made in islice(choices, _BATCHES_PER_SORT)]:
+            # Sorting is much quicker than adding to a large table in random order.
+            codes = np.concatenate(seen)
+            codes.sort()
+            runs = run_bounds(codes)
+            codes, times = codes.take(runs[:-1]), np.diff(runs).astype(np.uint32)
+            first = codes // BRANCHES**2 * (2 * BRANCHES)
+            np.add.at(counts, first + (codes // BRANCHES & BRANCHES - 1), times)
+            np.add.at(counts, first + BRANCHES + (codes & BRANCHES - 1), times)
     for block, values in enumerate(counts.reshape(_GRADIENT_BLOCKS, -1)):
         yield _block_row(block, values)
 
 
+def _sightings(made: _Choices, code_type: np.dtype) -> np.ndarray:
+    """For each feature of each choice: its row, the branch taken and a drawn one, as one number.
+
+    One draw from the model for each choice estimates the expected counts without bias.
+    """
+    ladder = np.tri(BRANCHES, dtype=np.float32) @ made.odds.T
+    uniform = (scramble(made.seed) >> np.uint64(41)).astype(np.float32) / np.float32(2**23)
+    drawn = (ladder[:-1] <= uniform * ladder[-1]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    branches = (made.branch * BRANCHES + drawn).astype(code_type)
+    return (np.array(made.rows, code_type) * BRANCHES**2 + branches).ravel()
+
+
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = {}
     for batch in batches:
