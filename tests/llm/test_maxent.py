@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dishlake.llm.maxent import END, score_documents, train_language_model
+from dishlake.llm.maxent import END, _count_choices, score_documents, train_language_model
 from dishlake.llm.queries import language_model_scores
-from dishlake.llm.word_classes import class_tree
+from dishlake.llm.word_classes import BRANCHES, class_tree
 from tests.llm.corpora import (
     ODD_DOCS,
     ascii_lower,
@@ -92,6 +92,20 @@ def test_next_word_probabilities_add_up_to_one(model):
     assert candidates[following.argmax()] == "w3"
 
 
+def test_gradient_counts_every_choice_once_for_each_feature(model):
+    predictor, text = model.predictor, " ".join(map(counting_text, range(3000)))
+    blocks = _count_choices(iter([pa.record_batch({"text": [text]})]), predictor)
+    counts = np.frombuffer(b"".join(block["counts"][0].as_py() for block in blocks), "<u4")
+    observed, expected = counts.reshape(-1, 2, BRANCHES).swapaxes(0, 1)
+
+    tokens, taken = pa.array([*text.split(), END]), np.zeros_like(observed)
+    for made in predictor.choices(tokens, np.array([0, len(tokens)]), predictor.outcomes(tokens)):
+        for rows in made.rows:
+            np.add.at(taken, (rows, made.branch), 1)
+    assert np.array_equal(observed, taken)
+    assert np.array_equal(expected.sum(axis=1), taken.sum(axis=1))
+
+
 def test_training_does_not_depend_on_partitioning(spark, model, training_docs, monkeypatch):
     monkeypatch.setattr("dishlake.llm.maxent.TOKENS_PER_TASK", 100)
     other = train_language_model(documents(spark, training_docs, partitions=5), **SMALL)
