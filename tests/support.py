@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dishlake.schema import LOAD_RECORD_STRUCT, LOAD_RECORDS, TABLES, Kind
-from dishlake.sources.export import EXPORTED_TABLES, exported_struct
+from dishlake.sources.export import EXPORTED_TABLES, LEGACY_TABLES, exported_struct
 from dishlake.sources.tables import Tables
 from dishlake.sql_equivalents import sql_for
 
@@ -65,6 +65,9 @@ def write_export(folder: Path, **rows: list[dict]) -> str:
     """An export in which each table is a folder, and all tables not given are empty."""
     for name in (*EXPORTED_TABLES, LOAD_RECORDS):
         add_file(folder, name, rows.get(name, []))
+    for name in LEGACY_TABLES:
+        legacy = f"legacy_{name}"
+        add_file(folder, legacy, arrow_table(name, rows.get(legacy, []), TABLES[name].struct))
     return str(folder)
 
 
