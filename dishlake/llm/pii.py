@@ -8,7 +8,8 @@ and sanitization", 2016), a term t discloses the share
     PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
 of the information in an entity e. The probabilities are shares of all documents, and e and t
-co-occur where they stand near each other. All of it is built-in Spark functions.
+co-occur in every document that holds both, however far apart. All of it is built-in Spark
+functions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.functions.arrays import running
 from dishlake.functions.evaluation import let
 from dishlake.llm.corpus import KEY, attach, keyed, stage
 from dishlake.llm.spans import Detector, matches, placeholder, replace_spans, span
@@ -74,13 +76,12 @@ DETECTORS = (
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term co-occurs with an entity within ``reach`` characters of it. Its disclosure counts only
-    if they co-occur in ``min_texts`` different texts, since one meeting proves nothing.
+    A term's disclosure of an entity counts only if they co-occur in ``min_texts`` different texts,
+    since one meeting proves nothing.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    reach: int = 200
     min_texts: int = 3
 
 
@@ -88,8 +89,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "sp
     """Every row with its ``text`` sanitised, and the ``spans`` of the input that were replaced.
 
     An entity becomes a placeholder such as ``[EMAIL]``. A term that discloses too much of an
-    entity near it is cut to its stem throughout that document, or becomes ``[REDACTED]`` if even
-    the stem discloses too much. Documents without an entity stay as they are.
+    entity in the same document is cut to its stem throughout that document, or becomes
+    ``[REDACTED]`` if even the stem discloses too much. Documents without an entity do not change.
 
     A null text stays null. Ids may be null or repeated, and every row counts in the statistics.
     Other columns pass through, except one named like ``spans_column``.
@@ -110,29 +111,44 @@ def _stem(term: Column) -> Column:
     return F.concat(F.left(term, F.lit(STEM_LETTERS)), F.lit("…"))
 
 
-def _forms(terms: Column) -> Column:
-    """The distinct terms and their stems."""
+def _forms(text: Column) -> Column:
+    """The distinct terms of a text and their stems."""
 
     def with_stems(distinct: Column) -> Column:
         return F.concat(distinct, F.array_distinct(F.transform(distinct, _stem)))
 
+    terms = F.transform(F.array_distinct(_TERM.matched_texts(text)), lambda term: F.lower(term))
     return let(F.array_distinct(terms), with_stems)
 
 
 def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     marked = stage(_with_mentions(docs, policy.detectors), "marked")
-    mentions = marked.select(*KEY, "copies", F.inline("mentions"))
-    near = stage(_terms_near_mentions(marked, mentions, policy.reach), "contexts")
-    disclosing = stage(_disclosing_forms(docs, mentions, near, policy), "disclosing")
-    risky = stage(_risky_terms(near, disclosing), "risky")
+    texts = marked.groupBy("text_hash", "text").agg(F.sum("copies").alias("copies"))
+    named = stage(_recurring_entities(marked, policy.min_texts), "named")
+    risky = _risky_terms(docs, texts.join(named, "text_hash", "left_semi"), named, policy)
+    risky = stage(risky, "risky")
 
-    affected = marked.join(risky, list(KEY), "left_semi")
-    terms = _terms(affected).join(risky, [*KEY, "term"])
-    ranked = terms.withColumn("rank", F.lit(len(policy.detectors)))
-    fields = (*KEY, "start", "rank", "end", "kind")
-    both = mentions.select(*fields).unionByName(ranked.select(*fields))
-    entry = span(*map(F.col, fields[len(KEY) :]))
-    return both.groupBy(*KEY).agg(F.sort_array(F.collect_list(entry)).alias("spans"))
+    terms = _terms(texts.join(risky, "text_hash", "left_semi")).join(risky, ["text_hash", "term"])
+    entry = span(F.col("start"), F.lit(len(policy.detectors)), F.col("end"), F.col("kind"))
+    placed = stage(terms.groupBy("text_hash").agg(F.collect_list(entry).alias("terms")), "placed")
+    both = lookup(marked.select(*KEY, "mentions"), placed, "text_hash", "left", spread_by="doc_id")
+    entities = F.transform("mentions", lambda mention: mention.dropFields("entity"))
+    ordered = F.sort_array(F.concat(entities, F.coalesce("terms", F.array())))
+    return both.select(*KEY, let(ordered, _without_terms_in_entities).alias("spans"))
+
+
+def _without_terms_in_entities(ordered: Column) -> Column:
+    """Terms never overlap each other, so one that overlaps another span is part of an entity."""
+
+    def kept(reached: Column) -> Column:
+        def stays(this: Column, i: Column) -> Column:
+            following = F.coalesce(F.get(ordered, i + 1).start, this.end)
+            apart = (F.get(reached, i) <= this.start) & (this.end <= following)
+            return apart | ~this.kind.isin(GENERALISED, REDACTED)
+
+        return F.filter(ordered, stays)
+
+    return let(running(ordered.end, lambda a, b: F.greatest(a, b)), kept)
 
 
 def _with_mentions(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -154,61 +170,77 @@ def _with_mentions(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     return distinct.withColumn("mentions", F.concat(*(of(*pair) for pair in enumerate(detectors))))
 
 
-def _terms(docs: DataFrame) -> DataFrame:
-    placed = docs.select(*KEY, F.inline(matches(F.col("text"), _TERM)))
-    return placed.select(*KEY, "start", "end", F.lower("value").alias("term"))
+def _terms(texts: DataFrame) -> DataFrame:
+    placed = texts.select("text_hash", F.inline(matches(F.col("text"), _TERM)))
+    return placed.select("text_hash", "start", "end", F.lower("value").alias("term"))
 
 
-def _terms_near_mentions(marked: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Each document's distinct pairs of an ``entity`` and a ``term`` within reach, outside it."""
+def _recurring_entities(marked: DataFrame, min_texts: int) -> DataFrame:
+    """Each text with each ``entity`` that is in enough texts, and ``n_entity``, its documents.
 
-    def zone(position: Column) -> Column:
-        return F.floor(position / max(reach, 1))
+    Entities that are in the very same texts are disclosed by the same terms, so one stands for
+    all of them. A long list of addresses thus costs no more pairs than a single address.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    named = marked.select("text_hash", "copies", entity).groupBy("text_hash", "entity")
+    named = stage(named.agg(F.sum("copies").alias("copies")), "entities")
+    recurring = (
+        named.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("n_entity"),
+            F.count("*").alias("texts"),
+            F.bit_xor("text_hash").alias("texts_hash"),
+        )
+        .where(F.col("texts") >= min_texts)
+        .groupBy("texts_hash", "texts", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    found = lookup(named, recurring, "entity", spread_by="text_hash")
+    return found.select("text_hash", "entity", "n_entity")
 
-    start, end = F.col("start"), F.col("end")
-    zones = F.explode(F.sequence(zone(start - reach), zone(end + reach))).alias("zone")
-    around = mentions.select(*KEY, "copies", "entity", start.alias("from"), end.alias("to"), zones)
-    terms = _terms(marked).withColumn("zone", zone(start))
-    within_reach = start.between(F.col("from") - reach, F.col("to") + reach)
-    outside = (end <= F.col("from")) | (start >= F.col("to"))
-    pairs = terms.join(around, [*KEY, "zone"]).where(within_reach & outside)
-    return pairs.select(*KEY, "copies", "entity", "term").distinct()
 
+def _recurring_forms(docs: DataFrame, texts: DataFrame, min_texts: int) -> DataFrame:
+    """Each of the ``texts`` with each term or stem, its ``form``, that is in enough of them.
 
-def _disclosing_forms(
-    docs: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy
-) -> DataFrame:
-    """Each ``entity`` with each term or stem, its ``form``, that discloses too much of it."""
-    form = F.explode(F.array("term", _stem(F.col("term")))).alias("form")
-    together = (
-        near.select(*KEY, "copies", "entity", form)
-        .distinct()
-        .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("n_both"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+    ``n_form`` counts the form's documents among all ``docs``, and ``n_held`` among the ``texts``.
+    """
+    form = F.explode(_forms(F.col("text"))).alias("form")
+    held = stage(texts.select("text_hash", "copies", form), "held")
+    held = held.withColumn("form_hash", F.xxhash64("form"))
+    recurring = (
+        held.groupBy("form_hash")
+        .agg(F.sum("copies").alias("n_held"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= min_texts)
+        .drop("texts")
     )
-    together = stage(together, "co-occurrences")
-    named = mentions.select(*KEY, "copies", "entity").distinct()
-    entities = named.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    used = docs.select(F.explode(_forms(_TERM.matched_texts(F.lower("text")))).alias("form"))
-    forms = used.groupBy(F.xxhash64("form").alias("form_hash")).agg(F.count("*").alias("n_form"))
-
-    counts = together.withColumn("form_hash", F.xxhash64("form"))
-    counts = lookup(counts, forms, "form_hash", spread_by="entity")
-    counts = lookup(counts, entities, "entity", spread_by="form", key_source=together)
+    used = docs.select(form).groupBy(F.xxhash64("form").alias("form_hash"))
+    forms = stage(recurring.join(used.agg(F.count("*").alias("n_form")), "form_hash"), "forms")
+    return lookup(held, forms, "form_hash", spread_by="text_hash").drop("form_hash")
+
+
+def _risky_terms(docs: DataFrame, texts: DataFrame, named: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's disclosing terms, and as ``kind`` what is to become of them."""
     information = F.log(docs.count() / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_both") / F.col("n_form"))
-    too_much = F.try_divide(mutual, information) > policy.max_disclosure
-    return counts.where(too_much).select("entity", "form")
 
+    def too_much(n_both: Column) -> Column:
+        mutual = information + F.log(n_both / F.col("n_form"))
+        return F.try_divide(mutual, information) > policy.max_disclosure
+
+    # A pair that is harmless even if the two meet as often as they possibly can needs no count.
+    forms = _recurring_forms(docs, texts, policy.min_texts)
+    pairs = forms.join(named, "text_hash").where(too_much(F.least("n_entity", "n_held")))
+    pairs = stage(pairs.drop("n_held"), "pairs")
+    disclosing = (
+        pairs.groupBy("entity", "form", "n_entity", "n_form")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= policy.min_texts) & too_much(F.col("n_both")))
+    )
+    disclosing = stage(disclosing.select("entity", "form"), "disclosing")
 
-def _risky_terms(near: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """Each document's disclosing terms, and as ``kind`` what is to become of them."""
-    terms = disclosing.withColumnRenamed("form", "term")
-    risky = lookup(near, terms, ["entity", "term"], spread_by=KEY)
+    terms = pairs.withColumn("stem", _stem(F.col("form"))).where(~F.col("form").endswith("…"))
+    risky = lookup(terms, disclosing, ["entity", "form"], spread_by="text_hash")
     stems = disclosing.selectExpr("entity", "form AS stem", "true AS stem_discloses")
-    stemmed = risky.withColumn("stem", _stem(F.col("term")))
-    judged = lookup(stemmed, stems, ["entity", "stem"], "left", spread_by=KEY)
-    in_vain = F.col("stem_discloses").isNotNull() | (F.length("term") <= STEM_LETTERS)
+    judged = lookup(risky, stems, ["entity", "stem"], "left", spread_by="text_hash")
+    in_vain = F.col("stem_discloses").isNotNull() | (F.length("form") <= STEM_LETTERS)
     kind = F.when(F.bool_or(in_vain), REDACTED).otherwise(GENERALISED)
-    return judged.groupBy(*KEY, "term").agg(kind.alias("kind"))
+    return judged.groupBy("text_hash", F.col("form").alias("term")).agg(kind.alias("kind"))

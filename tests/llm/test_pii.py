@@ -1,10 +1,11 @@
 """Sanitisation of personal data. Every address, number and name here is made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
 
-from dishlake.llm.pii import sanitise
+from dishlake.llm.pii import Policy, sanitise
 from dishlake.llm.queries import personal_data
 from tests.llm.corpora import (
     ODD_DOCS,
@@ -83,3 +84,55 @@ def test_revealing_terms_are_generalised_or_removed(spark, no_broadcast):
     expected += untouched + [(doc_id, text) for (doc_id, _), text in changed.items()] * 3
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(expected)
     assert all(row.text_hash == row.start == "mine" for row in rows)
+
+
+def test_revealing_terms_are_found_at_any_distance(spark):
+    far = prose("far", 80)
+    letters = [(i, f"Dear Bakerly, {n} {far} b@example.org") for n, i in enumerate([1, 1, None])]
+    notes = [(10 + n, f"Quist {n} q@example.org") for n in range(3)]
+    notes += [(13, f"Quist {far} q@example.org")]
+    others = [(100 + n, f"Dear bar, quite {n} {far}") for n in range(100)]
+    rows = sanitise(documents(spark, [*letters, *notes, *others])).collect()
+
+    def cleaned(text: str) -> str:
+        return re.sub(r".@\S+", "[EMAIL]", text).replace("Bakerly", "Ba…").replace("Quist", "Qu…")
+
+    expected = Counter((i, cleaned(text)) for i, text in [*letters, *notes, *others])
+    assert Counter((row.doc_id, row.text) for row in rows) == expected
+
+
+def test_revealing_terms_match_brute_force(spark, no_broadcast):
+    dice, policy = random.Random(0), Policy()
+
+    def letter(number: int) -> str:
+        people = dice.sample(range(40), dice.randint(0, 2))
+        names = [f"{chr(97 + n % 26)}yname{n}" for n in people if dice.random() < 0.8]
+        addresses = [f"p{n}@example.org 192.0.2.{n // 2}x 198.51.100.{n}" for n in people]
+        return " ".join([*names, prose(number, 60), *addresses])
+
+    texts = [letter(number) for number in range(150)]
+    texts += texts[:20]
+    named = {text: {text[start:end] for _, start, end in entities(text)} for text in texts}
+    forms = {t: {f for w in re.findall(r"\w+", t) for f in (w, f"{w[:2]}…")} for t in texts}
+
+    def discloses(entity: str, form: str) -> bool:
+        naming = [text for text in texts if entity in named[text]]
+        both = [text for text in naming if form in forms[text]]
+        share = len(both) / sum(form in forms[text] for text in texts)
+        disclosure = 1 + math.log(share) / math.log(len(texts) / len(naming))
+        return len(set(both)) >= policy.min_texts and disclosure > policy.max_disclosure
+
+    def expected(text: str) -> list[tuple[str, int, int]]:
+        found, terms = entities(text), []
+        for term in re.finditer(r"\w+", text):
+            revealed = [entity for entity in named[text] if discloses(entity, term[0])]
+            if revealed and all(term.end() <= a or b <= term.start() for _, a, b in found):
+                stem = term[0][:2]
+                in_vain = stem == term[0] or any(discloses(e, f"{stem}…") for e in revealed)
+                terms.append(("redacted" if in_vain else "generalised", *term.span()))
+        return sorted(found + terms)
+
+    rows = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    spans = [sorted((span.kind, span.start, span.end) for span in row.spans) for row in rows]
+    assert spans == [expected(text) for text in texts]
+    assert {"generalised", "redacted"} <= {kind for own in spans for kind, _, _ in own}
