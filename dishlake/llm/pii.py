@@ -82,7 +82,7 @@ class Policy:
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "spans") -> DataFrame:

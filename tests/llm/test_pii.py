@@ -136,3 +136,12 @@ def test_revealing_terms_match_brute_force(spark, no_broadcast):
     spans = [sorted((span.kind, span.start, span.end) for span in row.spans) for row in rows]
     assert spans == [expected(text) for text in texts]
     assert {"generalised", "redacted"} <= {kind for own in spans for kind, _, _ in own}
+
+
+def test_two_texts_are_enough_to_reveal_and_two_copies_are_not(spark):
+    twice = [(n, f"Bakerly {n} b@example.org") for n in range(2)]
+    copies = [(10 + n, "Quist q@example.org") for n in range(2)]
+    others = [(100 + n, f"A bar, quite {n}") for n in range(20)]
+    rows = sanitise(documents(spark, [*twice, *copies, *others])).where("doc_id < 100").collect()
+    expected = ["Ba… 0 [EMAIL]", "Ba… 1 [EMAIL]", "Quist [EMAIL]", "Quist [EMAIL]"]
+    assert sorted(row.text for row in rows) == expected
