@@ -35,8 +35,8 @@ _COUNTED = {
     "n_capitals": r"\p{Lu}",
     "n_non_letters": r"[^\s\p{L}\p{M}]",
     "n_odd_words": r"""(?:[^\s\p{L}\p{M}.,;:!?'"’“”«»()-]|[,;:!?]{2})\S*""",
-    "n_sentence_lines": r"""[.!?。]["'”»)]?[^\S\n]*+(?:\n|\z)""",
 }
+_SENTENCE_LINE_END = r"""[.!?。]["'”»)]?[^\S\n]*+(?:\n|\z)"""
 
 
 class Rule(NamedTuple):
@@ -108,6 +108,8 @@ def text_signals(text: Column) -> Column:
             "n_stop_words": F.size(F.array_intersect(words, F.lit(stop_words))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            # How a line ends depends on its lower-case words too, which ``marked`` leaves out.
+            "n_sentence_lines": F.regexp_count(text, F.lit(_SENTENCE_LINE_END)),
         } | {name: F.regexp_count(marked, F.lit(pattern)) for name, pattern in _COUNTED.items()}
         return F.struct(*(value.cast("bigint").alias(name) for name, value in signals.items()))
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from dishlake.llm.label_model import fit_label_model
-from dishlake.llm.quality import filter_quality, judge_quality
+from dishlake.llm.quality import RULES, filter_quality, judge_quality
 from dishlake.llm.queries import quality_verdicts
 from dishlake.sources.literals import literal_frame
 from tests.llm.corpora import (
@@ -48,6 +48,13 @@ def test_signals_match_brute_force(spark, small_export, tmp_path):
     assert verdicts.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_only_lines_that_end_in_a_sentence_count_as_such(spark):
+    texts = ["Hello. click here\nSale! buy now\nWhy? read on", 'it ends.\r\n"so?" \nno. not\nyes!']
+    rows = judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    rule = [rule.name for rule in RULES].index("sentences")
+    assert [(row.n_sentence_lines, row.votes[rule]) for row in rows] == [(0, -1), (3, 0)]
+
+
 def test_verdicts_agree_with_unseen_labels(spark, large_export):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, large_export).collect()}
     labelled = [(r["quality"], verdicts[r["doc_id"]]) for r in read_rows(large_export, "labels")]
