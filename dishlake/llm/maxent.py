@@ -6,9 +6,10 @@ training", 2001). The logits of each choice are the class's unigram priors plus
 for each n-gram or skip feature of the history, found by hashing the feature with the class
 (Mikolov and others, "Strategies for training large scale neural network language models", 2011).
 
-The most frequent words have an outcome each. All others, unknown ones included, share a last
-outcome in proportion to their counts plus one. So the model has a fixed size, while the counts of
-all words stay in a table. With all weights zero, it is the add-one unigram model.
+The most frequent words have an outcome each. All others, unknown ones included, are hashed to
+further outcomes, so that the history bears on them too, and share those in proportion to their
+counts plus one. So the model has a fixed size, while the counts of all words stay in a table. With
+all weights zero, it is the add-one unigram model with one unknown word for each hashed outcome.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ END = "END"
 # Each feature is the words at these distances back: a bigram, a trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 SHORTLIST_WORDS = 1 << 17
+RARE_OUTCOMES = 1 << 12
 HASH_BITS = 18
 UPDATES = 4
 TOKENS_PER_TASK = 2_500_000
@@ -81,17 +83,22 @@ class _Choices(NamedTuple):
 class Predictor:
     """The part of a model that every task gets. Its size does not depend on the corpus.
 
+    ``rare_masses`` has, for each hashed outcome, the sum of its words' counts plus one each.
     ``weights`` are whole numbers of ``_WEIGHT_STEP``.
     """
 
     words: pa.Array
     counts: np.ndarray
+    rare_masses: np.ndarray
     tree: ClassTree
     features: Sequence[Sequence[int]]
     weights: np.ndarray
 
     def outcomes(self, tokens: pa.Array) -> np.ndarray:
-        return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
+        outcomes = pc.index_in(tokens, self.words).fill_null(-1).to_numpy().copy()
+        if (rare := outcomes < 0).any():
+            outcomes[rare] = len(self.words) + _hashed(tokens.filter(rare), len(self.rare_masses))
+        return outcomes
 
     def choices(
         self, tokens: pa.Array, bounds: np.ndarray, outcomes: np.ndarray
@@ -162,10 +169,10 @@ def train_language_model(
     total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).na.fill(0).first()
 
     words, counts = _shortlist(vocabulary, shortlist_words)
-    rest = total + distinct + 1 - (counts + 1).sum()
+    rest = _rare_masses(vocabulary, words, counts, min(distinct - len(words), RARE_OUTCOMES) or 1)
     weights = np.zeros((1 << hash_bits, BRANCHES), np.float32)
     tree = class_tree(np.append(counts + 1, rest))
-    predictor = Predictor(words, counts, tree, features, _in_steps(weights))
+    predictor = Predictor(words, counts, rest, tree, features, _in_steps(weights))
 
     evidence = np.full_like(weights, _PRIOR_COUNT)
     for update in range(updates if total else 0):
@@ -238,20 +245,49 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _shortlist(vocabulary: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
-    """Up to ``size`` of the most frequent words, with their counts.
+    """The ``size`` most frequent words, or all if there are fewer, with their counts.
 
     They are in alphabetical order, so that words with the same beginning share their classes.
     """
     band = F.floor(16 * F.log2("count"))
     taken, lowest = 0, math.inf
     for level, words in sorted(vocabulary.groupBy(band).count().collect(), reverse=True):
-        taken += words
-        if taken <= size:
-            lowest = level
-    table = vocabulary.where(band >= lowest).toArrow().sort_by("word")
+        if taken < size:
+            taken, lowest = taken + words, level
+    commonest = vocabulary.where(band >= lowest).orderBy(F.desc("count"), "word").limit(size)
+    table = commonest.toArrow().sort_by("word")
     return table["word"].combine_chunks().cast(pa.string()), table["count"].to_numpy()
 
 
+def _hashed(words: pa.Array, size: int) -> np.ndarray:
+    return (word_hashes(words) % np.uint64(size)).view(np.int64)
+
+
+def _hashed_masses(words: pa.Array, counts: np.ndarray, size: int) -> np.ndarray:
+    masses = np.zeros(size, np.int64)
+    if len(words):
+        np.add.at(masses, _hashed(words.cast(pa.string()), size), counts + 1)
+    return masses
+
+
+def _rare_masses(
+    vocabulary: DataFrame, words: pa.Array, counts: np.ndarray, size: int
+) -> np.ndarray:
+    """The masses of ``size`` hashed outcomes: all but the given words, and an unknown one each."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        masses = np.zeros(size, np.int64)
+        for batch in batches:
+            masses += _hashed_masses(batch["word"], batch["count"].to_numpy(), size)
+        yield pa.record_batch({"outcome": masses.nonzero()[0], "mass": masses[masses > 0]})
+
+    parts = vocabulary.mapInArrow(summed, "outcome bigint, mass bigint")
+    rare = 1 - _hashed_masses(words, counts, size)
+    for outcome, mass in parts.groupBy("outcome").sum("mass").collect():
+        rare[outcome] += mass
+    return rare
+
+
 def _gradient(texts: DataFrame, predictor: Predictor) -> np.ndarray:
     """How often each weight's branch was observed in the texts, and how often it was expected."""
     ddl = "block int, counts binary"
@@ -317,15 +353,15 @@ def _score(
     batches: Iterator[pa.RecordBatch], predictor: Predictor, mass: int
 ) -> Iterator[pa.RecordBatch]:
     predictor = predictor.aligned()
-    unigram = np.log10(np.append(predictor.counts + 1, 1) / mass)
-    unknown_among_rest = -math.log10(mass - (predictor.counts + 1).sum())
+    unigram = np.log10(np.append(predictor.counts + 1, np.ones_like(predictor.rare_masses)) / mass)
+    within_outcome = np.append(np.zeros(len(predictor.words)), -np.log10(predictor.rare_masses))
     ones = np.ones(BRANCHES, np.float32)
     for batch in batches:
         tokens, bounds = _tokens(batch["text"])
         outcomes = predictor.outcomes(tokens)
-        rare = outcomes == len(predictor.words)
+        rare = outcomes >= len(predictor.words)
         rare_bounds = bounds_of(rare)[bounds]
-        score = np.diff(rare_bounds) * unknown_among_rest
+        score = np.add.reduceat(within_outcome[outcomes], bounds[:-1])
         for made in predictor.choices(tokens, bounds, outcomes):
             chances = made.odds[np.arange(len(made.branch)), made.branch] / (made.odds @ ones)
             score += np.bincount(made.text, np.log10(chances), len(score))

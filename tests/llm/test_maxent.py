@@ -76,9 +76,29 @@ def test_word_order_is_learnt_and_rare_words_are_counted(spark, model, training_
     assert rows[0].score > rows[0].base_score / 3 and rows[1].score < rows[1].base_score
 
 
+def test_history_tells_words_beyond_the_shortlist_apart(spark):
+    docs = [(n, f"{'so ' * (n % 7 + 1)}cue{n % 4} cue{n % 4} rare{n % 4}") for n in range(400)]
+    docs += [(1000 + n, f"other{n}") for n in range(100)]
+    model = train_language_model(documents(spark, docs), shortlist_words=6, hash_bits=14)
+    assert not any(word.startswith("rare") for word in model.predictor.words.to_pylist())
+    texts = [f"so cue0 cue0 rare{n}" for n in range(4)]
+    fitting, *others = sorted(score_documents(documents(spark, enumerate(texts)), model).collect())
+    assert all(fitting.score > other.score + 0.5 for other in others)
+
+
+def test_the_shortlist_is_full_and_every_other_word_weighs_on_its_outcome(model):
+    predictor, table = model.predictor, model.vocabulary.toArrow()
+    assert len(predictor.words) == SMALL["shortlist_words"]
+    masses = np.append(predictor.counts + 1, predictor.rare_masses - 1)
+    outcomes = predictor.outcomes(table["word"].combine_chunks())
+    assert np.array_equal(np.bincount(outcomes, table["count"].to_numpy() + 1, len(masses)), masses)
+
+
 def test_next_word_probabilities_add_up_to_one(model):
     predictor = model.predictor
-    candidates = [*predictor.words.to_pylist(), "unheard"]
+    unheard = [f"unheard{number}" for number in range(2000)]
+    one_per_outcome = dict(zip(predictor.outcomes(pa.array(unheard)), unheard))
+    candidates = [*predictor.words.to_pylist(), *one_per_outcome.values()]
     tokens = pa.array([token for word in candidates for token in ("w1", "w2", word)])
     bounds, outcomes = np.arange(0, len(tokens) + 1, 3), predictor.outcomes(tokens)
 
