@@ -66,15 +66,19 @@ def local_joins(
 def tile_link_counts(
     batches: Iterator[pa.RecordBatch], threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """For each node of a tile, the ``copies`` of the nodes on the other side that it links to."""
+    """For each node of a tile, the ``others`` on the other side that it links to.
+
+    ``links`` counts them with all their ``copies``.
+    """
     for batch in whole_groups(batches, "tile"):
         sides, copies = batch["side"].to_numpy(), batch["copies"].to_numpy()
-        counts = np.zeros(batch.num_rows, np.int64)
+        counts, others = np.zeros((2, batch.num_rows), np.int64)
         for first, cosines in _tile_cosines(batch):
             tile = slice(first, first + len(cosines))
             facing = sides[tile, None] == -sides[None, tile]
-            counts[tile] = ((cosines >= threshold) & facing) @ copies[tile]
-        yield pa.record_batch({"node": batch["node"], "links": counts})
+            linked = (cosines >= threshold) & facing
+            counts[tile], others[tile] = linked @ copies[tile], linked.sum(axis=1)
+        yield pa.record_batch({"node": batch["node"], "links": counts, "others": others})
 
 
 def probe_link_counts(

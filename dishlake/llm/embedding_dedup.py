@@ -8,12 +8,14 @@ settling early. Passes end when they find next to nothing new and an audit confi
 
 A list that holds nothing but links is saturated, and is doubled. At its largest size the node is
 in a crowd, whose links are too many to list. They are counted exactly instead, tile by tile.
+The audit covers these links too, so the search goes on if it has left linked crowds apart.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,7 +67,8 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
     - ``n_links``: the other rows that it is linked to directly. No link is below the threshold.
     - ``component_id``: the lowest ``vec_id`` that links lead to, its own included.
     - ``kept``: whether that is its own.
-    - ``audited_recall``: the share of the audited vectors' links that the search found.
+    - ``audited_recall``: the share of all the audited vectors' links that the search found, with
+      equal vectors counted once.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths do not link. Equal rows link with
@@ -102,31 +105,51 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
 
 def _linked_nodes(nodes: DataFrame, descent: Descent) -> DataFrame:
     """The distinct vectors with their ``n_links``, ``component_id`` and the audited ``recall``."""
-    graph, connections, recall = _descend(nodes, descent)
+    truth = _audit_truth(nodes, descent)
+    for graph, connections in _descend(nodes, truth, descent):
+        linked = stage(_counted_links(nodes, graph, connections, descent), "counted")
+        audited = linked.join(truth, "node")
+        found, due = audited.agg(F.sum(F.least("others", "due")), F.sum("due")).first()
+        recall = found / due if due else 1.0
+        if recall >= descent.min_recall:
+            break
+    else:
+        log.warning("stopped after %d passes at a recall of %.4f", descent.max_passes, recall)
+    return linked.drop("others").withColumn("recall", F.lit(recall))
+
+
+def _counted_links(
+    nodes: DataFrame, graph: DataFrame, connections: DataFrame, descent: Descent
+) -> DataFrame:
+    """Each node's ``component_id``, its ``n_links`` to rows, and the ``others`` it links to."""
     links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other")
     edges = connections.toDF("a", "b")
     crowded = F.coalesce(F.col("listed") >= descent.max_neighbours, F.lit(False))
     members = with_components(nodes, edges).join(_lists(graph, descent), "node", "left")
     members = stage(members.withColumn("crowded", crowded), "members")
     counts = _listed_link_counts(members, links).unionByName(_crowd_link_counts(members, descent))
-    totals = counts.groupBy("node").agg(F.sum("links").alias("links"))
+    totals = counts.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("links", "others")))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    others = F.coalesce("others", F.lit(0))
     return members.join(totals, "node", "left").select(
-        "space", "node", "component_id", n_links.alias("n_links"), F.lit(recall).alias("recall")
+        "space", "node", "component_id", n_links.alias("n_links"), others.alias("others")
     )
 
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The neighbour graph, all connections found on the way, and the audited recall."""
+def _descend(
+    nodes: DataFrame, truth: DataFrame, descent: Descent
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The neighbour graph and all connections so far, whenever the lists settle and at the end."""
     graph = literal_frame(nodes.sparkSession, [], _OFFERS)
     connections = graph.drop("cosine")
     depth = F.greatest(F.ceil(F.log2(F.count("*") / descent.leaf_size)), F.lit(0))
     depths = stage(nodes.groupBy("space").agg(depth.alias("depth")), "depths")
     deepest = depths.agg(F.max("depth")).first()[0]
     if deepest is None:
-        return graph, connections, 1.0
+        yield graph, connections
+        return
     planted = lookup(nodes, depths, "space", spread_by="node")
-    trees, truth = _tree_count(deepest, descent.threshold), _audit_truth(nodes, descent)
+    trees = _tree_count(deepest, descent.threshold)
 
     links = 0
     for number in range(descent.max_passes):
@@ -137,13 +160,12 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         connected = F.col("cosine").isNull() | (F.col("cosine") >= descent.threshold)
         connections = connections.unionByName(offers.where(connected).drop("cosine"))
         graph = stage(_best(graph.unionByName(offers.dropna()), descent), "graph")
-        before, (links, recall) = links, _audit(graph, truth, descent)
-        log.info("pass %d: %d listed links, audited recall %.4f", number + 1, links, recall)
-        if number and recall >= descent.min_recall and links - before <= descent.min_gain * links:
-            break
-    else:
-        log.warning("stopped after %d passes at a recall of %.4f", descent.max_passes, recall)
-    return graph, connections, recall
+        before, (links, filled) = links, _audit_lists(graph, truth, descent)
+        log.info("pass %d: %d listed links, audited lists %.4f full", number + 1, links, filled)
+        settled = filled >= descent.min_recall and links - before <= descent.min_gain * links
+        if settled and 0 < number < descent.max_passes - 1:
+            yield graph, connections
+    yield graph, connections
 
 
 def _tree_count(depth: int, threshold: float) -> int:
@@ -201,9 +223,11 @@ def _best(offers: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _audit_truth(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """How many links the list of each audited node is ``due`` to hold."""
+    """How many other nodes each audited node is ``due`` to link to."""
     chosen = nodes.select("node").orderBy("node").limit(descent.audit_size)
     last = chosen.agg(F.max("node")).first()[0]
+    if last is None:
+        return literal_frame(nodes.sparkSession, [], "node bigint, due bigint")
     probes = nodes.where(F.col("node") <= last).select("node", "space", "vector").toArrow()
     count = partial(
         probe_link_counts,
@@ -211,13 +235,16 @@ def _audit_truth(nodes: DataFrame, descent: Descent) -> DataFrame:
         threshold=descent.threshold,
     )
     counts = nodes.select(*probes.column_names).mapInArrow(count, "node bigint, links bigint")
-    due = F.least(F.sum("links"), F.lit(descent.max_neighbours))
-    return stage(counts.groupBy("node").agg(due.alias("due")), "audit")
+    return stage(counts.groupBy("node").agg(F.sum("links").alias("due")), "audit")
 
 
-def _audit(graph: DataFrame, truth: DataFrame, descent: Descent) -> tuple[int, float]:
-    """The number of listed links, and the recall. Listed links are true, so counts suffice."""
-    lists = _lists(graph, descent).join(truth, "node", "full").na.fill(0, ["listed", "due"])
+def _audit_lists(graph: DataFrame, truth: DataFrame, descent: Descent) -> tuple[int, float]:
+    """The number of listed links, and the share that the audited lists hold of what fits them.
+
+    Listed links are true, so counts suffice.
+    """
+    fitting = truth.withColumn("due", F.least("due", F.lit(descent.max_neighbours)))
+    lists = _lists(graph, descent).join(fitting, "node", "full").na.fill(0, ["listed", "due"])
     links, found, due = lists.agg(
         F.sum("listed"), F.sum(F.least("listed", "due")), F.sum("due")
     ).first()
@@ -232,11 +259,11 @@ def _listed_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
     listed = links.selectExpr("other", "other AS node")
     facing = lookup(both_ways, others, "other", spread_by="node", key_source=listed)
     pairs = lookup(facing, ends, "node", spread_by="other", key_source=listed)
-    return pairs.where("NOT (crowded AND other_crowded)").select("node", "links")
+    return pairs.where("NOT (crowded AND other_crowded)").selectExpr("node", "links", "1L others")
 
 
 def _crowd_link_counts(members: DataFrame, descent: Descent) -> DataFrame:
     crowds = members.where("crowded").select("component", "node", "space", "vector", "copies")
     tiles = gathered(in_tiles(crowds, "component", "node", descent.tile_size), "tile")
     count = partial(tile_link_counts, threshold=descent.threshold)
-    return tiles.mapInArrow(count, "node bigint, links bigint")
+    return tiles.mapInArrow(count, "node bigint, links bigint, others bigint")

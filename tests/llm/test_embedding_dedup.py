@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dishlake.llm.embedding_dedup import Descent, near_duplicate_vectors
@@ -67,3 +68,26 @@ def test_descent_finds_what_poor_seeds_miss(spark, monkeypatch):
 
     assert recall(1) < 0.8
     assert recall(3) > 0.97
+
+
+def test_links_missed_between_crowds_lower_the_recall_and_are_sought(spark, monkeypatch):
+    random, angles = np.random.default_rng(2), [0.0] * 40 + [0.1] * 40
+    centres = np.array([[math.cos(angle), math.sin(angle)] + [0.0] * 30 for angle in angles])
+    vectors = (centres + 1e-3 * random.standard_normal(centres.shape)).tolist()
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+
+    def parted_twice(batches, seed, trees):
+        for batch in batches:
+            groups = [int(seed[1] < 2 and v[1] > 0.05) for v in batch["vector"].to_pylist()]
+            yield pa.record_batch({"group": pa.array(groups, pa.int64()), "node": batch["node"]})
+
+    monkeypatch.setattr("dishlake.llm.embedding_dedup.random_leaves", parted_twice)
+    frame = literal_frame(spark, rows, DDL)
+    split = near_duplicate_vectors(frame, Descent(max_passes=1))
+    assert set(counted(split, "n_links", "audited_recall")) == {(39, 39 / 79)}
+    assert counted(near_duplicate_vectors(frame), *RESULT) == brute_force(rows)
+
+
+def test_a_table_without_a_usable_vector_has_full_recall(spark):
+    result = near_duplicate_vectors(literal_frame(spark, [(1, None, 0)], DDL))
+    assert counted(result, *RESULT, "audited_recall") == {(1, 0, 1, True, 1.0): 1}
