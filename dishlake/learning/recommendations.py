@@ -12,6 +12,7 @@ of those rankings. That gives the exact top ``k`` without pairing all customers
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from dishlake.defaults import TRAINING_END
 from dishlake.functions.calendar import instant
 from dishlake.operators.joins import lookup
+from dishlake.operators.partitions import bounded_tasks, tasks_for
 from dishlake.operators.serial_ids import assign_serial_ids
 from dishlake.plans import sales
-from dishlake.sources.scratch import materialize
+from dishlake.sources.scratch import materialize, materialize_outcome
 from dishlake.sources.tables import Source, Tables, open_tables
 
 # The market at large weighs as much as this many of a customer's own orders.
@@ -33,7 +35,18 @@ def dish_recommendations(
     spark: SparkSession, source: Source, before: date = TRAINING_END, k: int = 10
 ) -> DataFrame:
     """For each user who ordered dishes ``before`` a day, ``k`` new ones by ``place`` and score."""
-    history = materialize(_history(open_tables(spark, source), before), "history")
+    t = open_tables(spark, source)
+    with bounded_tasks(spark, sales.lines(t).count() + sales.orders(t).count()):
+        history = materialize(_history(t, before), "history")
+    # A row of history opens at most k + 1 positions in each of the two kinds of ranking.
+    had = history.count()
+    positions = had * (k + 1)
+    with bounded_tasks(spark, had + 2 * positions):
+        choose = partial(_best_new_dishes, history, k, tasks_for(positions))
+        return materialize_outcome(spark, choose, "recommendations")
+
+
+def _best_new_dishes(history: DataFrame, k: int, tasks: int) -> DataFrame:
     dishes = materialize(history.groupBy("supplier_id", "dish_id").count(), "popularity")
     market_share = F.col("count") / dishes.agg(F.sum("count")).scalar()
     dishes = dishes.withColumn("market_score", MARKET_WEIGHT * market_share)
@@ -42,9 +55,11 @@ def dish_recommendations(
     had = history.select("user_id", "dish_id", F.lit(None).alias("score"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "dish_id")
     return (
-        _from_known_suppliers(history, dishes, k)
-        .unionByName(_from_market(history, dishes, k))
+        _from_known_suppliers(history, dishes, k, tasks)
+        .unionByName(_from_market(history, dishes, k, tasks))
         .unionByName(had)
+        # No source repeats a pair, so grouping before the shuffle would hold all and merge none.
+        .repartition("user_id", "dish_id")
         .groupBy("user_id", "dish_id")
         .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
         .where("is_new")
@@ -65,7 +80,7 @@ def _history(t: Tables, before: date) -> DataFrame:
     )
 
 
-def _from_known_suppliers(history: DataFrame, dishes: DataFrame, k: int) -> DataFrame:
+def _from_known_suppliers(history: DataFrame, dishes: DataFrame, k: int, tasks: int) -> DataFrame:
     order = ["supplier_id", F.desc("count"), "dish_id"]
     ranked = assign_serial_ids(dishes, order, name="position").rows
     menus = ranked.groupBy("supplier_id").agg(
@@ -77,30 +92,32 @@ def _from_known_suppliers(history: DataFrame, dishes: DataFrame, k: int) -> Data
         F.count("*").alias("had"), F.sum("orders").alias("orders")
     )
     known = lookup(visits, menus, "supplier_id", spread_by="user_id", key_source=history)
-    wanted = _leading_positions(known.withColumn("weight", F.expr("orders / menu_count")), k)
+    wanted = _leading_positions(known.withColumn("weight", F.expr("orders / menu_count")), k, tasks)
     score = F.col("weight") * F.col("count") + F.col("market_score")
     found = lookup(wanted, ranked.drop("supplier_id"), "position", spread_by="user_id")
     return found.select("user_id", "dish_id", score.alias("score"))
 
 
-def _from_market(history: DataFrame, dishes: DataFrame, k: int) -> DataFrame:
+def _from_market(history: DataFrame, dishes: DataFrame, k: int, tasks: int) -> DataFrame:
     ranked, size = assign_serial_ids(dishes, [F.desc("count"), "dish_id"], name="position")
     users = history.groupBy("user_id").agg(F.count("*").alias("had"))
-    wanted = _leading_positions(users.withColumns({"first": F.lit(1), "last": F.lit(size)}), k)
+    readers = users.withColumns({"first": F.lit(1), "last": F.lit(size)})
+    wanted = _leading_positions(readers, k, tasks)
     found = lookup(wanted, ranked.drop("supplier_id", "count"), "position", spread_by="user_id")
     return found.selectExpr("user_id", "dish_id", "market_score AS score")
 
 
-def _leading_positions(readers: DataFrame, k: int) -> DataFrame:
+def _leading_positions(readers: DataFrame, k: int, tasks: int) -> DataFrame:
     """One row for each ``position`` of a ranking that can hold one of a user's ``k`` new dishes.
 
     The ranking runs from ``first`` to ``last``. A user who ``had`` nearly all of it reads nearly
-    all of it, so the positions are cut into chunks that different tasks expand.
+    all of it, so the positions are cut into chunks that different tasks expand. The number of
+    ``tasks`` is given because Spark would size them by the chunks, not by what those expand to.
     """
     return (
         readers.withColumn("deepest", F.least("last", F.col("first") + F.col("had") + k - 1))
         .withColumn("chunk", F.explode(F.sequence("first", "deepest", F.lit(POSITIONS_PER_CHUNK))))
-        .repartition("user_id", "chunk")
+        .repartition(tasks, "user_id", "chunk")
         .withColumn("end", F.least("deepest", F.col("chunk") + POSITIONS_PER_CHUNK - 1))
         .withColumn("position", F.explode(F.sequence("chunk", "end")))
     )
