@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -84,6 +85,24 @@ def prefilter(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
     return in_range
 
 
+@contextmanager
+def shuffled_once(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A table that all joins of the block on its unique ``key`` can use without shuffling it.
+
+    One that is too large to broadcast is partitioned by the key and cached until the block ends.
+    """
+    if _fits_broadcast(table):
+        yield table
+        return
+    placed = table.repartition(shuffle_partitions(table), key).sortWithinPartitions(key).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, ...]:
     """The hashes of the keys that alone would fill half a shuffle partition, null included.
 

@@ -64,7 +64,6 @@ def units_per_dish(t: Tables) -> DataFrame:
     return lines_naming_dish(t).groupBy("dish_id").agg(F.count("*").alias("units"))
 
 
-@shareable
 def dish_orders(t: Tables) -> DataFrame:
     """Each ``order_id`` with an existing dish, and the ``lowest`` and ``highest`` supplier id."""
     return (
@@ -74,6 +73,23 @@ def dish_orders(t: Tables) -> DataFrame:
     )
 
 
+@shareable
+def dish_buyers(t: Tables) -> DataFrame:
+    """Each ``user_id`` of the ``dish_orders``, with the ``lowest`` and ``highest`` supplier id."""
+    return (
+        orders(t)
+        .join(dish_orders(t), "order_id")
+        .groupBy("user_id")
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    )
+
+
+@shareable
+def delivery_addresses(t: Tables) -> DataFrame:
+    """The distinct pairs of ``user_id`` and ``target_address`` on the orders."""
+    return orders(t).select("user_id", "target_address").distinct()
+
+
 def item_lines(t: Tables, items: DataFrame, how: str = "inner") -> DataFrame:
     """One row for each line and item that it names, with the columns of ``items``.
 
@@ -112,7 +128,6 @@ def supplier_orders(t: Tables, order_rows: DataFrame) -> DataFrame:
     return join_orders(t, sums, order_rows, spread_by="supplier_id")
 
 
-@shareable
 def order_totals(t: Tables) -> DataFrame:
     """``line_count`` and ``total`` of each ``order_id`` that has lines. Unknown items cost 0."""
     return (
@@ -127,15 +142,20 @@ def priced_orders(t: Tables) -> DataFrame:
     return orders(t).join(order_totals(t), "order_id", "left").fillna(0, ["line_count", "total"])
 
 
+@shareable
+def customer_totals(t: Tables) -> DataFrame:
+    """``order_count``, ``line_count`` and ``total_spent`` by user, empty orders included."""
+    return _summed_by_user(priced_orders(t))
+
+
 def spend_per_user(t: Tables) -> DataFrame:
     """``order_count``, ``line_count`` and ``total_spent`` by user, over orders that have lines."""
-    return (
-        orders(t)
-        .join(order_totals(t), "order_id")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("total").alias("total_spent"),
-        )
+    return _summed_by_user(orders(t).join(order_totals(t), "order_id"))
+
+
+def _summed_by_user(priced: DataFrame) -> DataFrame:
+    return priced.groupBy("user_id").agg(
+        F.count("*").alias("order_count"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("total").alias("total_spent"),
     )

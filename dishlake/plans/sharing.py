@@ -15,10 +15,13 @@ Fragment = Callable[[Tables], DataFrame]
 
 
 class SharingTables(Tables):
-    """Tables for a run of many jobs, in which each ``shareable`` fragment is written down once."""
+    """Tables for a run of many jobs, in which each ``shareable`` fragment is written down once.
 
-    def __init__(self, tables: Tables):
-        super().__init__(tables.__getitem__, tables.export)
+    ``prepared`` gives tables whose rows are the same, but laid out for the run.
+    """
+
+    def __init__(self, tables: Tables, **prepared: DataFrame):
+        super().__init__(tables.replacing(**prepared).__getitem__, tables.export)
         self._fragments: dict[Fragment, DataFrame] = {}
         self._locks: dict[Fragment, threading.Lock] = {}
 

@@ -74,7 +74,7 @@ def users_without_dish_orders(
 ) -> DataFrame:
     """The users who never ordered an existing dish, those without any order included."""
     t = open_tables(spark, source)
-    buyers = sales.orders(t).join(sales.dish_orders(t), "order_id", "left_semi").select("user_id")
+    buyers = sales.dish_buyers(t).select("user_id")
     return without_matches(t["users"], buyers, method)
 
 

@@ -13,8 +13,8 @@ from dishlake.sources.tables import Source, open_tables
 def single_supplier_users(spark: SparkSession, source: Source) -> DataFrame:
     """The users whose dishes all came from one supplier. Commodities are ignored."""
     t = open_tables(spark, source)
-    orders = sales.orders(t).join(sales.dish_orders(t), "order_id")
-    return with_figures(t, "users", _with_one_supplier(orders, "user_id", "lowest", "highest"))
+    buyers = sales.dish_buyers(t)
+    return with_figures(t, "users", _with_one_supplier(buyers, "user_id", "lowest", "highest"))
 
 
 def exclusive_dishes(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,8 +26,8 @@ def exclusive_dishes(spark: SparkSession, source: Source) -> DataFrame:
 def single_address_users(spark: SparkSession, source: Source) -> DataFrame:
     """The users whose orders all went to one address. Orders without an address are ignored."""
     t = open_tables(spark, source)
-    addresses = F.countDistinct("target_address").alias("delivery_addresses")
-    per_user = t["delivery_orders"].groupBy("user_id").agg(addresses)
+    addresses = F.count("target_address").alias("delivery_addresses")
+    per_user = sales.delivery_addresses(t).groupBy("user_id").agg(addresses)
     return with_figures(t, "users", per_user.where(F.col("delivery_addresses") == 1))
 
 

@@ -26,7 +26,7 @@ def top_spender(spark: SparkSession, source: Source) -> DataFrame:
     Orders without a known user compete too. If they win, there is no row.
     """
     t = open_tables(spark, source)
-    spend = sales.priced_orders(t).groupBy("user_id").agg(F.sum("total").alias("total_spent"))
+    spend = sales.customer_totals(t).select("user_id", "total_spent")
     winner = spend.orderBy(F.desc("total_spent"), F.asc_nulls_last("user_id")).limit(1)
     return with_figures(t, "users", winner)
 
@@ -34,7 +34,7 @@ def top_spender(spark: SparkSession, source: Source) -> DataFrame:
 def top_users_by_spend(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The ``k`` known users with the largest ``total_spent``, among those with an order line."""
     t = open_tables(spark, source)
-    spend = sales.spend_per_user(t).select("user_id", "total_spent")
+    spend = sales.customer_totals(t).where("line_count > 0").select("user_id", "total_spent")
     return with_figures(t, "users", spend).orderBy(F.desc("total_spent"), "id").limit(k)
 
 

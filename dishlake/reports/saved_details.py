@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlake.plans import sales
 from dishlake.plans.entities import count_by, with_figures
 from dishlake.sources.tables import Source, Tables, open_tables
 
@@ -45,11 +46,11 @@ def users_with_unused_addresses_intent(spark: SparkSession, source: Source) -> D
 def _address_use(t: Tables) -> DataFrame:
     """Per user with saved addresses, whether their orders went to all or to any of them.
 
-    Grouping the union of both tables shuffles each address once and collapses repeats on the map
-    side, however often one customer orders to it.
+    Grouping the union of saved and used addresses needs no join, and repeats collapse on the map
+    side, however often one customer orders to an address.
     """
     saved = t["user_addresses"].select("user_id", "address", F.lit(True).alias("is_saved"))
-    targets = t["delivery_orders"].select("user_id", "target_address", F.lit(False))
+    targets = sales.delivery_addresses(t).select("user_id", "target_address", F.lit(False))
     return (
         saved.union(targets)
         .groupBy("user_id", "address")

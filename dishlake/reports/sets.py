@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dishlake.defaults import AS_OF
+from dishlake.operators.joins import shuffled_once
 from dishlake.parallel import run_each
 from dishlake.plans.sharing import SharingTables
 from dishlake.reports import (
@@ -25,7 +26,7 @@ from dishlake.reports import (
 from dishlake.sources.literals import literal_frame
 from dishlake.sources.scratch import scratch_scope
 from dishlake.sources.table_set import Staged, output_tables
-from dishlake.sources.tables import Source, open_tables
+from dishlake.sources.tables import Source, Tables, open_tables
 
 REPORT_SETS: dict[int, tuple[Callable[..., DataFrame], ...]] = {
     1: (
@@ -95,21 +96,23 @@ def run_report_sets(
     All reports read one version of the source and replace their earlier results together, so a
     run that stops leaves the previous results in place. Read them with ``TableSet(output)``.
     """
-    t = SharingTables(open_tables(spark, source))
+    tables = open_tables(spark, source)
     results = output_tables(spark, output, "reports")
     chosen = {report.__name__: (report, n) for n in sets for report in REPORT_SETS[n]}
     period, parameters = {"as_of": as_of, "year": as_of.year}, parameters or {}
     if unknown := parameters.keys() - chosen.keys():
         raise ValueError(f"parameters for reports that are not run: {sorted(unknown)}")
 
-    def write(name: str) -> Staged:
+    def write(t: Tables, name: str) -> Staged:
         report, _ = chosen[name]
         accepted = inspect.signature(report).parameters
         given = {key: value for key, value in period.items() if key in accepted}
         return results.stage(name, report(spark, t, **{**given, **parameters.get(name, {})}))
 
-    with scratch_scope(spark):
-        written = run_each(spark, write, chosen)
+    # A dozen reports end by joining their figures to the wide rows of the users.
+    with scratch_scope(spark), shuffled_once(tables["users"], "id") as users:
+        shared = SharingTables(tables, users=users)
+        written = run_each(spark, lambda name: write(shared, name), chosen)
     results.commit(replace=written.values())
     counts = run_each(spark, lambda name: results.read(name).count(), chosen)
     return literal_frame(
