@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from dishlake.integrity.repair import repair_store
 from dishlake.learning.recommendations import dish_recommendations
 from dishlake.operators import partitions
 from tests.support import make_tables, settings, values
@@ -56,3 +57,9 @@ def test_candidates_are_dealt_out_before_they_are_grouped(spark, ten_rows_per_ta
     assert shuffle_widths(written_plans[-1]) == {4, 10}
     assert len(re.findall(r"chunk#\d+L, 4\), REPARTITION_BY_NUM", written_plans[-1])) == 2
     assert re.search(r"partial_max\(score.*\n.*Exchange hashpartitioning", written_plans[-1])
+
+
+def test_a_repair_has_tasks_in_proportion_to_its_rows(spark, ten_rows_per_task, written_plans):
+    t = make_tables(spark, users=[{}] * 49, user_cards=[{"user_id": n} for n in range(1, 51)])
+    assert values(repair_store(spark, t)) == [("user_cards", 50, "orphan")]
+    assert shuffle_widths(*written_plans) == {10}
