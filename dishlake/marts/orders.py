@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from dishlake.functions import calendar
 from dishlake.operators.joins import lookup
+from dishlake.operators.partitions import bounded_tasks
 from dishlake.plans import sales
 from dishlake.plans.entities import count_by
 from dishlake.plans.items import all_items
 from dishlake.plans.payments import payment_outcomes
+from dishlake.sources.scratch import materialize
 from dishlake.sources.table_set import publish
 from dishlake.sources.tables import Source, open_tables
 
@@ -82,4 +84,6 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .join(claims, "payment_id", "left_anti")
         .select(F.lit("unclaimed_payment").alias("finding"), "payment_id")
     )
-    return on_orders.unionByName(unclaimed, allowMissingColumns=True)
+    mismatches = on_orders.unionByName(unclaimed, allowMissingColumns=True)
+    with bounded_tasks(spark, orders.count() + payments.count() + owners.count()):
+        return materialize(mismatches, "mismatches")

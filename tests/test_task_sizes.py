@@ -6,6 +6,7 @@ import pytest
 
 from dishlake.integrity.repair import repair_store
 from dishlake.learning.recommendations import dish_recommendations
+from dishlake.marts.orders import payment_reconciliation
 from dishlake.operators import partitions
 from tests.support import make_tables, settings, values
 
@@ -63,3 +64,14 @@ def test_a_repair_has_tasks_in_proportion_to_its_rows(spark, ten_rows_per_task,
     t = make_tables(spark, users=[{}] * 49, user_cards=[{"user_id": n} for n in range(1, 51)])
     assert values(repair_store(spark, t)) == [("user_cards", 50, "orphan")]
     assert shuffle_widths(*written_plans) == {10}
+
+
+def test_reconciling_has_tasks_in_proportion_to_its_rows(spark, ten_rows_per_task, written_plans):
+    t = make_tables(
+        spark,
+        payments=[{"status": "successful"}] * 60,
+        delivery_orders=[{"payment_id": n} for n in range(2, 62)],
+    )
+    found = values(payment_reconciliation(spark, t))
+    assert found == [("unclaimed_payment", None, 1), ("unpaid_order", 60, 61)]
+    assert shuffle_widths(*written_plans) == {12}
